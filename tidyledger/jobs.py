@@ -481,3 +481,32 @@ def load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     added = plain_load_into(wh, spark.read.parquet(root))
     inc = spark.createDataFrame([(t, added[t]) for t in REPORT_ORDER], "table_name string, added_rows bigint")
     return base.join(inc, "table_name")
+
+
+# ---------------------------------------------------------------- streams
+
+def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyledger.streaming.exports import export_file_stream
+    return export_file_stream(spark, f"{tables_dir.rstrip('/')}/export_files*.parquet")
+
+
+def stream_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the export files as a stream until all delivered files are processed."""
+    from tidyledger.streaming.exports import read_ingested, stream_exports as _stream
+    root = scratch_path(spark, "stream-ingest")
+    _stream(_export_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return read_ingested(spark, f"{root}/out")
+
+
+def stream_load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base load of the landed lines, then export files loaded micro-batch by micro-batch."""
+    from tidyledger.streaming.exports import stream_load
+    lines = _materialized_staging(spark, tables_dir, "staged")
+    wh = new_warehouse(spark, tables_dir, "stream-load")
+    plain_load_into(wh, lines)
+    base = freeze(quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "base_rows"))
+    root = scratch_path(spark, "stream-load")
+    stream_load(_export_stream(spark, tables_dir), wh, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    after = quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "rows")
+    return base.join(after, "table_name").select(
+        "table_name", "base_rows", (F.col("rows") - F.col("base_rows")).alias("added_rows"))

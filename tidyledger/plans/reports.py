@@ -330,9 +330,11 @@ def round_trip_diff(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFrame
     staged = lines.select(*key[:-1], F.coalesce(F.col("waiver"), F.lit(0.0)).alias("waiver"))
     staged = staged.groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("staged_lines"))
     loaded = (new["service_details"].join(new["visits"].select("visit_id", "patient_id"), "visit_id")
-              .groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("loaded_lines")))
-    df = staged.join(loaded, [staged[c].eqNullSafe(loaded[c]) for c in key], "left").select(
-        *[staged[c] for c in key], "staged_lines", F.coalesce("loaded_lines", F.lit(0)).cast("long").alias("loaded_lines"))
+              .groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("loaded_lines"))
+              .select(*[F.col(c).alias(f"_l_{c}") for c in key], "loaded_lines"))
+    cond = [staged[c].eqNullSafe(loaded[f"_l_{c}"]) for c in key]
+    df = staged.join(loaded, cond, "left").select(
+        *key, "staged_lines", F.coalesce("loaded_lines", F.lit(0)).cast("long").alias("loaded_lines"))
     status = (F.when(F.col("loaded_lines") == 0, F.lit("lost"))
               .when(F.col("loaded_lines") < F.col("staged_lines"), F.lit("collapsed"))
               .when(F.col("loaded_lines") > F.col("staged_lines"), F.lit("duplicated")))
