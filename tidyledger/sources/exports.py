@@ -10,7 +10,8 @@ Parsing uses ``from_json`` on the JVM. Plain JSON readers stop after the first c
 or drop records silently on these files, so the document is parsed inside a wrapper object
 ``{"rows": <document>, "end": true}``: only a document that is exactly one JSON value leaves
 ``end`` set. Every field is read as text first and then checked, so that a value that does not
-convert rejects its whole file instead of becoming NULL.
+convert rejects its whole file instead of becoming NULL. Numeric fields are read as VARIANT,
+which keeps the JSON type of each value, so a quoted number can be told from a number.
 """
 
 from __future__ import annotations
@@ -32,12 +33,17 @@ BROKEN_ENVELOPE = "one outer bracket missing"
 NOT_AN_ARRAY = "not exactly one JSON array of objects"
 BAD_VALUE = "a field value does not convert to its type"
 
-_OBJECT_SCHEMA = T.StructType([T.StructField(key, T.StringType(), True) for key, _, _, _ in EXPORT_FIELDS])
+_OBJECT_SCHEMA = T.StructType([
+    T.StructField(key, T.StringType() if typ == "string" else T.VariantType(), True)
+    for key, _, typ, _ in EXPORT_FIELDS
+])
 _TYPED_DOC = T.StructType([T.StructField("rows", T.ArrayType(_OBJECT_SCHEMA, True), True),
                            T.StructField("end", T.BooleanType(), True)])
 _LOOSE_DOC = T.StructType([T.StructField("rows", T.ArrayType(T.StringType(), True), True),
                            T.StructField("end", T.BooleanType(), True)])
 _INTEGER_TEXT = r"^-?[0-9]+\z"
+_JSON_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_JSON_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -95,13 +101,21 @@ def parse_loose(text: Column) -> Column:
 
 
 def _value_converts(row: Column) -> Column:
+    """Int and bigint fields take JSON integers or quoted integer text; doubles take numbers."""
     ok = F.lit(True)
     for key, _, typ, _ in EXPORT_FIELDS:
+        if typ == "string":
+            continue
         v = row[key]
+        kind = F.schema_of_variant(v)
+        absent = v.isNull() | F.is_variant_null(v)
         if typ in ("int", "bigint"):
-            ok = ok & (v.isNull() | (v.rlike(_INTEGER_TEXT) & v.try_cast(typ).isNotNull()))
-        elif typ == "double":
-            ok = ok & (v.isNull() | v.try_cast("double").isNotNull())
+            as_text = F.try_variant_get(v, "$", "string")
+            fits = F.try_variant_get(v, "$", typ).isNotNull()
+            integral = kind.rlike(_JSON_INTEGER) | ((kind == "STRING") & as_text.rlike(_INTEGER_TEXT))
+            ok = ok & (absent | (integral & fits))
+        else:
+            ok = ok & (absent | (kind.rlike(_JSON_NUMBER) & F.try_variant_get(v, "$", "double").isNotNull()))
     return ok
 
 
@@ -123,7 +137,7 @@ def _typed_field(row: Column, key: str, col: str, typ: str, max_len: int | None)
     v = row[key]
     if typ == "string":
         return cut_text(v, max_len).alias(col)
-    return v.cast(spark_type(typ)).alias(col)
+    return F.try_variant_get(v, "$", typ).alias(col)
 
 
 def shred_json(repaired: DataFrame, text: str = "text") -> DataFrame:
