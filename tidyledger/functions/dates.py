@@ -6,13 +6,12 @@ source system's DATETIME type.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day zero of spreadsheet serial dates.
-SERIAL_EPOCH = _dt.datetime(1899, 12, 30)
+# Day zero of spreadsheet serial dates, as zone-free text (a Python datetime literal would be
+# read in a time zone).
+SERIAL_EPOCH = "1899-12-30 00:00:00"
 MILLIS_PER_DAY = 86_400_000
 
 
@@ -43,14 +42,9 @@ def serial_to_timestamp(c: Column | str) -> Column:
 
 
 # Accepted payment time forms; the whole text must match (\z: no trailing line break either).
-ISO_FORM = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,3}))?)?\z"
-MONTH_FIRST_FORM = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    """A numeric group of a matched pattern; an absent optional group reads as 0."""
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
+ISO_FORM = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,3})?)?\z"
+MONTH_FIRST_FORM = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?\z"
+_SEPARATORS = r"[-/ T:.]"
 
 
 def parse_payment_time(c: Column | str) -> Column:
@@ -59,18 +53,24 @@ def parse_payment_time(c: Column | str) -> Column:
     Forms: ``yyyy-MM-dd`` alone or followed by a space or ``T`` and ``HH:mm:ss`` with an optional
     ``.f``, ``.ff`` or ``.fff`` fraction; or month-first ``M/d/yyyy`` alone or followed by a space and
     ``H:mm`` or ``H:mm:ss``. The date and time must exist; milliseconds are rounded to ticks.
+
+    Each form is checked by one anchored pattern; the matched text is then split on its
+    separators once, so the cost per value is two pattern tests and one split.
     """
-    text = _col(c)
+    text = F.col(c) if isinstance(c, str) else c
     is_iso = text.rlike(ISO_FORM)
-    is_us = text.rlike(MONTH_FIRST_FORM)
-    year = F.when(is_iso, _part(text, ISO_FORM, 1)).otherwise(_part(text, MONTH_FIRST_FORM, 3))
-    month = F.when(is_iso, _part(text, ISO_FORM, 2)).otherwise(_part(text, MONTH_FIRST_FORM, 1))
-    day = F.when(is_iso, _part(text, ISO_FORM, 3)).otherwise(_part(text, MONTH_FIRST_FORM, 2))
-    hour = F.when(is_iso, _part(text, ISO_FORM, 4)).otherwise(_part(text, MONTH_FIRST_FORM, 4))
-    minute = F.when(is_iso, _part(text, ISO_FORM, 5)).otherwise(_part(text, MONTH_FIRST_FORM, 5))
-    second = F.when(is_iso, _part(text, ISO_FORM, 6)).otherwise(_part(text, MONTH_FIRST_FORM, 6))
-    fraction = F.when(is_iso, F.regexp_extract(text, ISO_FORM, 7)).otherwise(F.lit(""))
-    millis = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 3, "0").cast("int"))
+    is_us = ~is_iso & text.rlike(MONTH_FIRST_FORM)
+    parts = F.split(text, _SEPARATORS)
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
+
+    year = F.when(is_iso, part(0)).otherwise(part(2))
+    month = F.when(is_iso, part(1)).otherwise(part(0))
+    day = F.when(is_iso, part(2)).otherwise(part(1))
+    hour, minute, second = part(3), part(4), part(5)
+    fraction = F.when(is_iso, F.get(parts, 6))
+    millis = F.coalesce(F.rpad(fraction, 3, "0").cast("int"), F.lit(0))
     # make_timestamp_ntz would roll second 60 into the next minute, so it is excluded here.
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     base = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))

@@ -70,15 +70,21 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
-def approx_distinct_profile(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """(column_name, approx_distinct) from HyperLogLog++ sketches, all columns in one scan.
+# HLL sketch size: 2^14 buckets, a relative standard error of about 0.8%, so estimates stay well
+# inside a 3% bound. Sketches are built per partition and merged, so only sketches are shuffled.
+HLL_LG_K = 14
 
-    ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps estimates well
-    inside a 3% bound.
-    """
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+
+def approx_distinct(c: str, lg_k: int = HLL_LG_K):
+    """Estimated distinct non-NULL values of a column (mergeable HyperLogLog sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double")
+
+
+def approx_distinct_profile(df: DataFrame, cols: Sequence[str], lg_k: int = HLL_LG_K) -> DataFrame:
+    """(column_name, approx_distinct) for every column, all sketches built in one scan."""
+    agg = df.agg(*[approx_distinct(c, lg_k).alias(c) for c in cols])
     stacked = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct")) for c in cols
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct")) for c in cols
     ])).alias("r"))
     return stacked.select("r.column_name", "r.approx_distinct")
 

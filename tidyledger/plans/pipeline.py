@@ -36,7 +36,9 @@ def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFA
     them parents first only when no table has a violation. Otherwise nothing is written."""
     stored = wh.tables()
     new, after = loaders.plain_load(lines, stored, collation)
-    new = {name: freeze(df) for name, df in new.items()}
+    # Staff and the key-numbered tables are already frozen by the load; freeze the rest so that
+    # counting, checking and writing all see the same rows.
+    new = {name: freeze(df) if name in ("services", "patients", "receipts") else df for name, df in new.items()}
     counts = {name: df.count() for name, df in new.items()}
     bad = {t.name: violating_rows(t, new[t.name], stored[t.name], after).count() for t in LOAD_ORDER}
     written = all(v == 0 for v in bad.values())

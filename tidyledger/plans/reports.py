@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import parse_payment_time, serial_to_timestamp
 from tidyledger.functions.text import DEFAULT_COLLATION, code_points, name_key
+from tidyledger.operators.quality import approx_distinct
 from tidyledger.operators.relational import distinct_rows, require_values, union_roles
 from tidyledger.plans.loaders import VISIT_MATCH, billed_lines
 from tidyledger.plans.schema import LANDED_SCHEMA, PATIENTS, SERVICES, STAFF_ROLES, TEXT_LIMITS
@@ -112,10 +113,11 @@ def receipt_header_conflicts(landed: DataFrame) -> DataFrame:
     return headers.filter("headers >= 2").join(files, "receipt_no")
 
 
-def approx_patients_by_facility(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_patients_by_facility(landed: DataFrame) -> DataFrame:
+    """Per facility code (NULL its own group): exact line count and estimated distinct patients."""
     return landed.groupBy("facility_code").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
+        approx_distinct("patient_id").alias("approx_patients"))
 
 
 def new_patient_ids(landed: DataFrame, patients: DataFrame) -> DataFrame:

@@ -34,11 +34,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used wherever a result must not change between two uses (key numbering, rows counted and
-    then written, rows computed from a table that is appended to next). A reliable checkpoint
-    survives the loss of executors, unlike a cache.
+    then written, rows computed from a table that is appended to next). The written table cuts
+    the lineage, survives the loss of executors (unlike a cache), is computed in one pass, and
+    later reads prune its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

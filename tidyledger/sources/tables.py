@@ -14,6 +14,11 @@ class SchemaMismatch(ValueError):
     """A stored table's files disagree with its declared schema."""
 
 
+# (paths, schema) pairs already checked in this process, so repeated reads of one table in a job
+# merge the footers once.
+_CHECKED: set[tuple[tuple[str, ...], str]] = set()
+
+
 def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet files with a declared schema, failing when their columns disagree with it.
 
@@ -22,6 +27,15 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
     Extra columns are ignored. Columns come back in declared order.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    token = (tuple(paths), schema.json())
+    if token not in _CHECKED:
+        check_schema(spark, paths, schema)
+        _CHECKED.add(token)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def check_schema(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
+    """Raise SchemaMismatch unless every declared column is present with its declared type."""
     found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     have = {f.name: f.dataType for f in found.fields}
     problems = []
@@ -32,7 +46,6 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
             problems.append(f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{', '.join(paths)}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def append_rows(df: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -55,6 +68,8 @@ class Warehouse:
         self.base = dict(base or {})
         self.specs = dict(specs)
         self.create()
+        for name, path in self.base.items():
+            check_schema(spark, [path], self.specs[name].schema)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -70,9 +85,11 @@ class Warehouse:
             self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        """The table as stored now: base files (checked once) plus appended files, which this
+        class writes with the declared columns only."""
         spec = self.specs[name]
         paths = ([self.base[name]] if name in self.base else []) + [self.path(name)]
-        return read_table(self.spark, paths, spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.column_names)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.specs}
