@@ -24,6 +24,9 @@ from tidyledger.plans.schema import EXPORT_FILE_SCHEMA
 from tidyledger.sources.exports import ingest_exports
 from tidyledger.sources.tables import Warehouse
 
+# The fixed layout of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def export_file_stream(spark: SparkSession, source: str, source_format: str = "parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +35,8 @@ def export_file_stream(spark: SparkSession, source: str, source_format: str = "p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source_format == "binaryFile":
-        files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+        files = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                 .option("recursiveFileLookup", "true").load(source))
         return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                             F.col("content").alias("payload"))
     return reader.schema(EXPORT_FILE_SCHEMA).format(source_format).load(source)
@@ -47,14 +51,14 @@ def _ingest_batch(output_root: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def stream_exports(files: DataFrame, output_root: str, checkpoint: str, available_now: bool = True,
-                   once: bool = False) -> StreamingQuery:
+def stream_exports(files: DataFrame, output_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start ingesting a stream of export files into ``output_root/lines`` (staged lines) and
-    ``output_root/files`` (per-file status, rejected files with their reason)."""
+    ``output_root/files`` (per-file status, rejected files with their reason).
+
+    ``available_now`` processes what has landed and stops (a scheduled run); otherwise the
+    query keeps running and picks up files as they land."""
     writer = files.writeStream.foreachBatch(_ingest_batch(output_root)).option("checkpointLocation", checkpoint)
-    if once:
-        writer = writer.trigger(once=True)
-    elif available_now:
+    if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
