@@ -51,6 +51,13 @@ CASES = {
     "row_counts": (jobs.row_counts, R.SOURCE_ROW_COUNTS),
     "non_null_profile": (jobs.non_null_profile, R.LANDED_NON_NULL_PROFILE),
     "read_stored_table": (jobs.read_stored_table, R.STORED_PATIENTS),
+    "normalize_export": (jobs.normalize_export, R.VALIDATED_LOAD_REPORT),
+    "load_clean_lines": (jobs.load_clean_lines, R.CLEAN_LOAD_REPORT),
+    "quarantine_bad_lines": (jobs.quarantine_bad_lines, R.QUARANTINE_REASON_COUNTS),
+    "rerun_after_stop": (jobs.rerun_after_stop, R.TABLE_ROW_COUNTS),
+    "batched_load_by_receipt": (jobs.batched_load_by_receipt, R.BATCHED_LOAD_COUNTS),
+    "billing_lines_view": (jobs.billing_lines_view, R.BILLING_LINES),
+    "round_trip_diff": (jobs.round_trip_diff, R.ROUND_TRIP_DIFFERENCES),
 }
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import parse_payment_time
 from tidyledger.operators import quality
+from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.plans.reports import RECEIPT_HEADER, patient_rows, service_variants
 from tidyledger.plans.schema import LOAD_ORDER, PATIENTS, REPORT_ORDER, SERVICES, TABLES
+from tidyledger.session import freeze
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -39,13 +41,16 @@ QUARANTINE_REASONS = ["paid_at", "no_cashier", "no_name", "patient_conflict", "s
 def flag_lines(lines: DataFrame, patients: DataFrame, services: DataFrame) -> DataFrame:
     """Add ``reasons`` (array of the reasons a line would break the load; empty when clean).
 
-    Line-level rules are column expressions; key-level rules (conflicting patients, services,
-    receipt headers) are found by grouped counts over distinct rows and joined back by key.
+    Line-level rules are column expressions. Key-level rules are decided once per distinct key
+    (patient, service code, receipt) by grouped counts over distinct rows, and the resulting
+    flag tables join back to the lines, by a checked broadcast when they are small enough.
     """
-    stored_ids = patients.select("patient_id").distinct().withColumn("_stored_patient", F.lit(True))
-    new_rows = patient_rows(lines).join(stored_ids.select("patient_id"), "patient_id", "left_anti")
-    patient_bad = (new_rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
-                   .select("patient_id", F.lit(True).alias("_patient_conflict")))
+    stored_ids = patients.select("patient_id").distinct()
+    rows = patient_rows(lines)
+    patient_flags = (rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_variants"))
+                     .join(stored_ids.withColumn("_stored_patient", F.lit(True)), "patient_id", "left")
+                     .select("patient_id", "_stored_patient",
+                             (F.col("_stored_patient").isNull() & (F.col("_variants") >= 2)).alias("_patient_conflict")))
 
     variants = service_variants(lines).drop("_lines")
     stored = services.select(*SERVICES.column_names)
@@ -53,32 +58,30 @@ def flag_lines(lines: DataFrame, patients: DataFrame, services: DataFrame) -> Da
     differs = F.lit(False)
     for c in SERVICES.column_names[1:]:
         differs = differs | ~F.col(f"v.{c}").eqNullSafe(F.col(f"s.{c}"))
-    catalog_bad = (v.join(s, F.col("v.service_code") == F.col("s.service_code")).filter(differs)
-                   .select(F.col("v.service_code").alias("service_code")).distinct())
-    new_bad = (variants.join(stored.select("service_code"), "service_code", "left_anti")
-               .groupBy("service_code").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("service_code"))
-    service_bad = catalog_bad.unionByName(new_bad).distinct().withColumn("_service_conflict", F.lit(True))
-
-    receipt_bad = (lines.filter(F.col("receipt_no").isNotNull()).select("receipt_no", *RECEIPT_HEADER).distinct()
-                   .groupBy("receipt_no").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
-                   .select("receipt_no", F.lit(True).alias("_receipt_conflict")))
-
-    df = (lines.join(stored_ids, "patient_id", "left")
-          .join(patient_bad, "patient_id", "left")
-          .join(service_bad, "service_code", "left")
-          .join(receipt_bad, "receipt_no", "left"))
+    per_code = (v.join(s, F.col("v.service_code") == F.col("s.service_code"), "left")
+                .groupBy(F.col("v.service_code").alias("service_code"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("s.service_code").isNotNull()).alias("_in_catalog"),
+                     F.max(F.col("s.service_code").isNotNull() & differs).alias("_differs")))
+    service_flags = per_code.select(
+        "service_code", (F.col("_differs") | (~F.col("_in_catalog") & (F.col("_n") >= 2))).alias("_service_conflict"))
+
+    receipt_flags = (lines.filter(F.col("receipt_no").isNotNull()).select("receipt_no", *RECEIPT_HEADER).distinct()
+                     .groupBy("receipt_no").agg((F.count(F.lit(1)) >= 2).alias("_receipt_conflict")))
+
+    df = (lines.join(bounded_broadcast(freeze(patient_flags)), "patient_id", "left")
+          .join(bounded_broadcast(freeze(service_flags)), "service_code", "left")
+          .join(bounded_broadcast(freeze(receipt_flags)), "receipt_no", "left"))
     has_receipt = F.col("receipt_no").isNotNull()
     rules = {
         "paid_at": has_receipt & parse_payment_time("paid_at_text").isNull(),
         "no_cashier": has_receipt & F.col("cashier").isNull(),
         "no_name": F.col("patient_id").isNotNull() & F.col("full_name").isNull() & F.col("_stored_patient").isNull(),
-        "patient_conflict": F.col("_patient_conflict").isNotNull(),
-        "service_conflict": F.col("_service_conflict").isNotNull(),
-        "receipt_conflict": F.col("_receipt_conflict").isNotNull(),
+        "patient_conflict": F.coalesce(F.col("_patient_conflict"), F.lit(False)),
+        "service_conflict": F.coalesce(F.col("_service_conflict"), F.lit(False)),
+        "receipt_conflict": F.coalesce(F.col("_receipt_conflict"), F.lit(False)),
     }
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull())
-    out_cols = [c for c in lines.columns]
-    return df.select(*out_cols, reasons.alias("reasons"))
+    return df.select(*lines.columns, reasons.alias("reasons"))
 
 
 def quarantine_counts(flagged: DataFrame) -> DataFrame:

@@ -117,7 +117,9 @@ def load_visits(lines: DataFrame, names: DataFrame, visits: DataFrame) -> DataFr
         "patient_id", "receipt_no", *[r for r in STAFF_ROLES if r != "cashier"], "department", "payer_class",
     ).distinct()
     rows = resolve_roles(base, names).select(*VISITS.value_columns).distinct()
-    fresh = except_existing(rows, visits.select(*VISITS.value_columns))
+    # A new visit can only equal a stored visit of the same (patient, receipt).
+    stored = visits.join(base.select(*VISIT_MATCH).distinct(), VISIT_MATCH, "left_semi")
+    fresh = except_existing(rows, stored.select(*VISITS.value_columns))
     return assign_keys(fresh, "visit_id", VISITS.value_columns, max_key(visits, "visit_id")).select(
         *VISITS.column_names)
 

@@ -55,7 +55,8 @@ def _staged_columns() -> str:
 
 STAGED = f"staged AS (SELECT\n  {_staged_columns()}\nFROM charge_lines)"
 
-STAFF_CTES = f"""{STAGED},
+def _staff_ctes(staged: str) -> str:
+    return f"""{staged},
 spellings AS (
   SELECT DISTINCT name FROM (
     SELECT cashier AS name FROM staged UNION ALL SELECT ordering_doctor FROM staged
@@ -75,7 +76,9 @@ spell_map AS (
   SELECT s.name AS spelling, a.staff_id, a.stored FROM spellings s
   JOIN all_staff a ON {_key('s.name')} = {_key('a.staff_name')})"""
 
-LOAD_CTES = f"""{STAFF_CTES},
+
+def _load_ctes(staged: str) -> str:
+    return f"""{_staff_ctes(staged)},
 new_services AS (
   SELECT DISTINCT service_code, service_name, unit, fee_type, fee_group, base_price, purchase_price, sale_price
   FROM staged WHERE service_code IS NOT NULL
@@ -124,6 +127,10 @@ t_visits AS (SELECT * FROM new_visits),
 t_diagnoses AS (SELECT * FROM new_diagnoses),
 t_details AS (SELECT * FROM new_details)"""
 
+
+STAFF_CTES = _staff_ctes(STAGED)
+LOAD_CTES = _load_ctes(STAGED)
+
 NEW_STAFF = f"WITH {STAFF_CTES}\nSELECT staff_id, staff_name FROM new_staff"
 NEW_SERVICES = f"WITH {LOAD_CTES}\nSELECT * FROM new_services"
 NEW_PATIENTS = f"WITH {LOAD_CTES}\nSELECT * FROM new_patients"
@@ -353,3 +360,152 @@ LANDED_NON_NULL_PROFILE = """SELECT count(*) AS total_rows, count(patient_id) AS
 STORED_PATIENTS = """SELECT patient_id, full_name, birth_year, sex, address, phone, card_no, facility_code FROM patient_registry"""
 
 STAGED_LINES = f"WITH {STAGED}\nSELECT * FROM staged"
+
+
+def _quarantine_ctes(staged: str) -> str:
+    return f"""{staged},
+pv AS (SELECT DISTINCT patient_id, full_name, birth_year, sex, address, phone, card_no, facility_code
+       FROM staged WHERE patient_id IS NOT NULL),
+pc AS (SELECT patient_id FROM pv WHERE patient_id NOT IN (SELECT patient_id FROM patient_registry)
+       GROUP BY 1 HAVING count(*) >= 2),
+sv AS (SELECT DISTINCT service_code, service_name, unit, fee_type, fee_group, base_price, purchase_price, sale_price
+       FROM staged WHERE service_code IS NOT NULL),
+sc AS (SELECT v.service_code FROM sv v JOIN service_catalog c USING (service_code)
+       WHERE (v.service_name, v.unit, v.fee_type, v.fee_group, v.base_price, v.purchase_price, v.sale_price)
+         IS DISTINCT FROM (c.service_name, c.unit, c.fee_type, c.fee_group, c.base_price, c.purchase_price, c.sale_price)
+       UNION SELECT service_code FROM sv WHERE service_code NOT IN (SELECT service_code FROM service_catalog)
+       GROUP BY 1 HAVING count(*) >= 2),
+rc AS (SELECT receipt_no FROM (SELECT DISTINCT receipt_no, paid_at_text, cashier, admitted_at, discharged_at
+                               FROM staged WHERE receipt_no IS NOT NULL) GROUP BY 1 HAVING count(*) >= 2),
+flags AS (SELECT *,
+    receipt_no IS NOT NULL AND {_paid('paid_at_text')} IS NULL AS r_paid_at,
+    receipt_no IS NOT NULL AND cashier IS NULL AS r_no_cashier,
+    patient_id IS NOT NULL AND full_name IS NULL
+      AND patient_id NOT IN (SELECT patient_id FROM patient_registry) AS r_no_name,
+    coalesce(patient_id IN (SELECT patient_id FROM pc), false) AS r_patient_conflict,
+    coalesce(service_code IN (SELECT service_code FROM sc), false) AS r_service_conflict,
+    coalesce(receipt_no IN (SELECT receipt_no FROM rc), false) AS r_receipt_conflict
+  FROM staged)"""
+
+
+QUARANTINE_REASON_COUNTS = f"""WITH {_quarantine_ctes(STAGED)}
+SELECT 'paid_at' AS reason, count(*) FILTER (WHERE r_paid_at) AS lines FROM flags
+UNION ALL SELECT 'no_cashier', count(*) FILTER (WHERE r_no_cashier) FROM flags
+UNION ALL SELECT 'no_name', count(*) FILTER (WHERE r_no_name) FROM flags
+UNION ALL SELECT 'patient_conflict', count(*) FILTER (WHERE r_patient_conflict) FROM flags
+UNION ALL SELECT 'service_conflict', count(*) FILTER (WHERE r_service_conflict) FROM flags
+UNION ALL SELECT 'receipt_conflict', count(*) FILTER (WHERE r_receipt_conflict) FROM flags
+UNION ALL SELECT 'clean', count(*) FILTER (WHERE NOT (r_paid_at OR r_no_cashier OR r_no_name OR r_patient_conflict
+                                                      OR r_service_conflict OR r_receipt_conflict)) FROM flags"""
+
+
+def _in(x: str, table: str, key: str) -> str:
+    return f"coalesce({x} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL), false)"
+
+
+def _orphan(x: str, table: str, key: str) -> str:
+    return f"({x} IS NOT NULL AND NOT {_in(x, table, key)})"
+
+
+def _violations(table: str, new: str, key: str, stored: str | None, required: list[str],
+                refs: list[tuple[str, str, str]]) -> str:
+    bad = [f"{key} IS NULL", f"count(*) OVER (PARTITION BY {key}) > 1"]
+    if stored:
+        bad.append(_in(key, stored, key))
+    bad += [f"{c} IS NULL" for c in required]
+    bad += [_orphan(c, parent, pk) for c, parent, pk in refs]
+    return (f"SELECT '{table}' AS table_name, count(*) AS new_rows, count(*) FILTER (WHERE bad) AS violations "
+            f"FROM (SELECT {' OR '.join(bad)} AS bad FROM {new})")
+
+
+def _validated_report(staged: str) -> str:
+    return f"""WITH {_load_ctes(staged)},
+report AS (
+  {_violations('patients', 'new_patients', 'patient_id', 'patient_registry', ['full_name'], [])}
+  UNION ALL {_violations('staff', 'new_staff', 'staff_id', 'staff_registry', ['staff_name'], [])}
+  UNION ALL {_violations('services', 'new_services', 'service_code', 'service_catalog', ['service_name'], [])}
+  UNION ALL {_violations('receipts', 'new_receipts', 'receipt_no', None, ['paid_at', 'cashier_id'],
+                         [('cashier_id', 't_staff', 'staff_id')])}
+  UNION ALL {_violations('visits', 'new_visits', 'visit_id', None, ['patient_id', 'receipt_no'],
+                         [('patient_id', 't_patients', 'patient_id'), ('receipt_no', 't_receipts', 'receipt_no'),
+                          ('ordering_doctor_id', 't_staff', 'staff_id'), ('performing_doctor_id', 't_staff', 'staff_id'),
+                          ('receptionist_id', 't_staff', 'staff_id')])}
+  UNION ALL {_violations('diagnoses', 'new_diagnoses', 'diagnosis_id', None, ['visit_id'],
+                         [('visit_id', 't_visits', 'visit_id')])}
+  UNION ALL {_violations('service_details', 'new_details', 'detail_id', None,
+                         ['visit_id', 'service_code', 'receipt_no'],
+                         [('visit_id', 't_visits', 'visit_id'), ('service_code', 't_services', 'service_code')])})"""
+
+
+VALIDATED_LOAD_REPORT = f"""{_validated_report(STAGED)}
+SELECT table_name, new_rows, violations, (SELECT sum(violations) FROM report) = 0 AS written FROM report"""
+
+_CLEAN_STAGED = f"""{_quarantine_ctes(STAGED.replace('staged AS', 'staged_all AS', 1)).replace('FROM staged', 'FROM staged_all')},
+staged AS (SELECT * EXCLUDE (r_paid_at, r_no_cashier, r_no_name, r_patient_conflict, r_service_conflict,
+                             r_receipt_conflict)
+           FROM flags WHERE NOT (r_paid_at OR r_no_cashier OR r_no_name OR r_patient_conflict
+                                 OR r_service_conflict OR r_receipt_conflict))"""
+
+CLEAN_LOAD_REPORT = f"""{_validated_report(_CLEAN_STAGED)}
+SELECT table_name, new_rows, violations FROM report"""
+
+_TABLE_COUNTS_SELECT = """SELECT 'patients' AS table_name, count(*) AS row_count FROM t_patients
+UNION ALL SELECT 'staff', count(*) FROM t_staff
+UNION ALL SELECT 'services', count(*) FROM t_services
+UNION ALL SELECT 'receipts', count(*) FROM t_receipts
+UNION ALL SELECT 'visits', count(*) FROM t_visits
+UNION ALL SELECT 'diagnoses', count(*) FROM t_diagnoses
+UNION ALL SELECT 'service_details', count(*) FROM t_details"""
+
+TABLE_ROW_COUNTS = f"WITH {LOAD_CTES}\n{_TABLE_COUNTS_SELECT}"
+
+# Two loads split by receipt: only patients can differ from one load, because a new patient id
+# stored by the first batch is skipped by the second, even when the second shows other attributes.
+BATCHED_LOAD_COUNTS = f"""WITH {LOAD_CTES},
+pa AS (SELECT DISTINCT patient_id, full_name, birth_year, sex, address, phone, card_no, facility_code
+       FROM staged WHERE patient_id IS NOT NULL AND receipt_no % 2 = 0
+         AND patient_id NOT IN (SELECT patient_id FROM patient_registry)),
+pb AS (SELECT DISTINCT patient_id, full_name, birth_year, sex, address, phone, card_no, facility_code
+       FROM staged WHERE patient_id IS NOT NULL AND (receipt_no IS NULL OR receipt_no % 2 <> 0)
+         AND patient_id NOT IN (SELECT patient_id FROM patient_registry)
+         AND patient_id NOT IN (SELECT patient_id FROM pa)),
+one AS ({_TABLE_COUNTS_SELECT})
+SELECT table_name,
+       CASE WHEN table_name = 'patients'
+            THEN (SELECT count(*) FROM patient_registry) + (SELECT count(*) FROM pa) + (SELECT count(*) FROM pb)
+            ELSE row_count END AS two_batches,
+       row_count AS one_batch
+FROM one"""
+
+BILLING_LINES = f"""WITH {LOAD_CTES},
+pn AS (SELECT patient_id, coalesce(min(r.full_name), min(n.full_name)) AS full_name
+       FROM (SELECT patient_id FROM patient_registry UNION SELECT patient_id FROM new_patients) ids
+       LEFT JOIN patient_registry r USING (patient_id) LEFT JOIN new_patients n USING (patient_id) GROUP BY 1),
+sn AS (SELECT service_code, coalesce(min(c.service_name), min(n.service_name)) AS service_name
+       FROM (SELECT service_code FROM service_catalog UNION SELECT service_code FROM new_services) codes
+       LEFT JOIN service_catalog c USING (service_code) LEFT JOIN new_services n USING (service_code) GROUP BY 1),
+rc AS (SELECT receipt_no, min(paid_at) AS paid_at, min(cashier_id) AS cashier_id FROM new_receipts GROUP BY 1)
+SELECT d.detail_id, d.visit_id, d.receipt_no, d.service_code, d.quantity, d.amount, d.collected, d.waiver,
+       v.patient_id, v.department, v.payer_class, pn.full_name, sn.service_name, rc.paid_at,
+       cs.staff_name AS cashier_name, od.staff_name AS ordering_doctor_name
+FROM new_details d LEFT JOIN new_visits v USING (visit_id)
+LEFT JOIN pn ON pn.patient_id = v.patient_id
+LEFT JOIN sn ON sn.service_code = d.service_code
+LEFT JOIN rc ON rc.receipt_no = d.receipt_no
+LEFT JOIN t_staff cs ON cs.staff_id = rc.cashier_id
+LEFT JOIN t_staff od ON od.staff_id = v.ordering_doctor_id"""
+
+ROUND_TRIP_DIFFERENCES = f"""WITH {LOAD_CTES},
+s AS (SELECT patient_id, receipt_no, service_code, quantity, amount, collected, coalesce(waiver, 0) AS waiver,
+             count(*) AS staged_lines FROM staged GROUP BY ALL),
+l AS (SELECT v.patient_id, d.receipt_no, d.service_code, d.quantity, d.amount, d.collected, d.waiver,
+             count(*) AS loaded_lines
+      FROM new_details d JOIN new_visits v USING (visit_id) GROUP BY ALL),
+j AS (SELECT s.*, coalesce(l.loaded_lines, 0) AS loaded_lines FROM s LEFT JOIN l
+      ON s.patient_id IS NOT DISTINCT FROM l.patient_id AND s.receipt_no IS NOT DISTINCT FROM l.receipt_no
+     AND s.service_code IS NOT DISTINCT FROM l.service_code AND s.quantity IS NOT DISTINCT FROM l.quantity
+     AND s.amount IS NOT DISTINCT FROM l.amount AND s.collected IS NOT DISTINCT FROM l.collected
+     AND s.waiver IS NOT DISTINCT FROM l.waiver)
+SELECT *, CASE WHEN loaded_lines = 0 THEN 'lost' WHEN loaded_lines < staged_lines THEN 'collapsed'
+               ELSE 'duplicated' END AS status
+FROM j WHERE loaded_lines <> staged_lines"""

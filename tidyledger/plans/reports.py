@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidyledger.functions.dates import parse_payment_time, serial_to_timestamp
 from tidyledger.functions.text import DEFAULT_COLLATION, code_points, name_key
 from tidyledger.operators.quality import approx_distinct
-from tidyledger.operators.relational import distinct_rows, require_values, union_roles
+from tidyledger.operators.relational import bounded_broadcast, distinct_rows, require_values, union_roles
 from tidyledger.plans.loaders import VISIT_MATCH, billed_lines
 from tidyledger.plans.schema import LANDED_SCHEMA, PATIENTS, SERVICES, STAFF_ROLES, TEXT_LIMITS
 
@@ -291,7 +291,12 @@ def reconcile_receipts(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFr
 
 
 def billing_lines_view(new: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
-    """One readable row per loaded service line, names joined back from the other tables."""
+    """One readable row per loaded service line, names joined back from the other tables.
+
+    Visits are enriched first (patient name, receipt payment time and cashier, ordering doctor);
+    a line's receipt is its visit's receipt, so the large lines table is shuffled once, on
+    visit_id, and the service names (one row per code) join by a checked broadcast.
+    """
     details, visits = new["service_details"], new["visits"]
     patient_names = (stored["patients"].select("patient_id", F.col("full_name").alias("_stored_name"))
                      .join(new["patients"].groupBy("patient_id").agg(F.min("full_name").alias("_new_name")),
@@ -301,20 +306,19 @@ def billing_lines_view(new: Mapping[str, DataFrame], stored: Mapping[str, DataFr
                      .join(new["services"].groupBy("service_code").agg(F.min("service_name").alias("_n")),
                            "service_code", "full_outer")
                      .select("service_code", F.coalesce("_s", "_n").alias("service_name")))
-    staff = stored["staff"].unionByName(new["staff"])
+    staff = bounded_broadcast(stored["staff"].unionByName(new["staff"]))
     receipts = new["receipts"].groupBy("receipt_no").agg(F.min("paid_at").alias("paid_at"),
                                                          F.min("cashier_id").alias("_cashier_id"))
-    receipts = receipts.join(F.broadcast(staff.select(F.col("staff_id").alias("_cashier_id"),
-                                                      F.col("staff_name").alias("cashier_name"))),
-                             "_cashier_id", "left").drop("_cashier_id")
-    v = visits.select("visit_id", "patient_id", "department", "payer_class", "ordering_doctor_id")
-    df = (details.join(v, "visit_id", "left")
-          .join(patient_names, "patient_id", "left")
-          .join(service_names, "service_code", "left")
-          .join(receipts, "receipt_no", "left")
-          .join(F.broadcast(staff.select(F.col("staff_id").alias("ordering_doctor_id"),
-                                         F.col("staff_name").alias("ordering_doctor_name"))),
-                "ordering_doctor_id", "left"))
+    cashiers = staff.select(F.col("staff_id").alias("_cashier_id"), F.col("staff_name").alias("cashier_name"))
+    doctors = staff.select(F.col("staff_id").alias("ordering_doctor_id"),
+                           F.col("staff_name").alias("ordering_doctor_name"))
+    enriched = (visits.select("visit_id", "patient_id", "receipt_no", "department", "payer_class", "ordering_doctor_id")
+                .join(patient_names, "patient_id", "left")
+                .join(receipts, "receipt_no", "left")
+                .join(cashiers, "_cashier_id", "left")
+                .join(doctors, "ordering_doctor_id", "left")
+                .drop("receipt_no", "_cashier_id", "ordering_doctor_id"))
+    df = details.join(enriched, "visit_id", "left").join(service_names, "service_code", "left")
     return df.select("detail_id", "visit_id", "receipt_no", "service_code", "quantity", "amount", "collected",
                      "waiver", "patient_id", "department", "payer_class", "full_name", "service_name", "paid_at",
                      "cashier_name", "ordering_doctor_name")
