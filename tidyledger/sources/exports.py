@@ -57,6 +57,20 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread files over at least as many tasks as the cluster has cores.
+
+    A landing table can pack many whole files into one row group, which would parse them one
+    after another in a single task. Files are hashed by path (a deterministic placement, so a
+    retried stage rebuilds the same partitions); input that is already spread is left as it is.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
+
+
 def has_bom(payload: Column | str) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     return F.substring(p, 1, 2) == F.lit(BOM_BYTES)
@@ -152,7 +166,7 @@ def shred_json(repaired: DataFrame, text: str = "text") -> DataFrame:
 
 def file_status(files: DataFrame, payload: str = "payload") -> DataFrame:
     """Per file: path, has_bom, envelope, accepted, reason, records (NULL unless accepted)."""
-    docs = repair_envelope(decode_exports(files.withColumn("has_bom", has_bom(payload)), payload))
+    docs = repair_envelope(decode_exports(spread_files(files).withColumn("has_bom", has_bom(payload)), payload))
     return classify_documents(docs).drop("_doc", "text")
 
 
@@ -163,7 +177,7 @@ def ingest_exports(files: DataFrame, payload: str = "payload") -> tuple[DataFram
     object of each accepted file, repeats kept. Status: one row per file with accepted, reason
     and records, so rejected files are listed with why.
     """
-    docs = repair_envelope(decode_exports(files, payload))
+    docs = repair_envelope(decode_exports(spread_files(files), payload))
     shredded = shred_json(docs)
     lines = shredded.select(
         "path",
