@@ -38,8 +38,17 @@ def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def except_existing(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Set difference with NULLs equal and the result deduplicated (``EXCEPT``)."""
-    return source.subtract(target.select(*source.columns))
+    """Set difference with NULLs equal and the result deduplicated (``EXCEPT``).
+
+    Both sides are tagged, unioned and grouped on all columns; a group is kept when only the
+    source contributes. One shuffle does both the deduplication and the difference (grouping
+    treats NULLs as equal), with map-side partial aggregation, instead of a distinct followed by
+    a null-safe anti-join on the same columns.
+    """
+    cols = source.columns
+    tagged = source.select(*cols, F.lit(1).alias("_side")).unionByName(
+        target.select(*cols, F.lit(0).alias("_side")))
+    return tagged.groupBy(*cols).agg(F.min("_side").alias("_side")).filter(F.col("_side") == 1).select(*cols)
 
 
 def new_keys(source: DataFrame, target: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -83,7 +83,7 @@ def _resolve(df: DataFrame, names: DataFrame, role: str, alias: str, how: str) -
 def load_services(lines: DataFrame, services: DataFrame) -> DataFrame:
     """Distinct service rows with a code, minus rows equal in all eight columns to a stored one.
     A changed price for a stored code stays in the result (a key violation for the checks)."""
-    rows = require_values(lines, ["service_code"]).select(*SERVICES.column_names).distinct()
+    rows = require_values(lines, ["service_code"]).select(*SERVICES.column_names)
     return except_existing(rows, services)
 
 
@@ -116,7 +116,7 @@ def load_visits(lines: DataFrame, names: DataFrame, visits: DataFrame) -> DataFr
     base = require_values(lines, VISIT_MATCH).select(
         "patient_id", "receipt_no", *[r for r in STAFF_ROLES if r != "cashier"], "department", "payer_class",
     ).distinct()
-    rows = resolve_roles(base, names).select(*VISITS.value_columns).distinct()
+    rows = resolve_roles(base, names).select(*VISITS.value_columns)
     # A new visit can only equal a stored visit of the same (patient, receipt).
     stored = visits.join(base.select(*VISIT_MATCH).distinct(), VISIT_MATCH, "left_semi")
     fresh = except_existing(rows, stored.select(*VISITS.value_columns))
@@ -127,7 +127,7 @@ def load_visits(lines: DataFrame, names: DataFrame, visits: DataFrame) -> DataFr
 def load_diagnoses(lines: DataFrame, visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Diagnosis rows per visit, matched by (patient_id, receipt_no); blank diagnoses load too."""
     base = require_values(lines, VISIT_MATCH).select(*VISIT_MATCH, *DIAGNOSIS_FIELDS).distinct()
-    rows = attach_parent(base, visits, VISIT_MATCH, "visit_id").select(*DIAGNOSES.value_columns).distinct()
+    rows = attach_parent(base, visits, VISIT_MATCH, "visit_id").select(*DIAGNOSES.value_columns)
     stored = scope_to_batch(diagnoses, visits, lines, "visit_id", VISIT_MATCH)
     fresh = except_existing(rows, stored.select(*DIAGNOSES.value_columns))
     return assign_keys(fresh, "diagnosis_id", DIAGNOSES.value_columns, max_key(diagnoses, "diagnosis_id")).select(
@@ -145,7 +145,7 @@ def billed_lines(lines: DataFrame) -> DataFrame:
 def load_service_details(lines: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
     """Billed lines per visit, matched by (patient_id, receipt_no), compared as a set."""
     rows = attach_parent(billed_lines(lines), visits, VISIT_MATCH, "visit_id").select(
-        *SERVICE_DETAILS.value_columns).distinct()
+        *SERVICE_DETAILS.value_columns)
     stored = scope_to_batch(details, visits, lines, "visit_id", VISIT_MATCH)
     fresh = except_existing(rows, stored.select(*SERVICE_DETAILS.value_columns))
     return assign_keys(fresh, "detail_id", SERVICE_DETAILS.value_columns, max_key(details, "detail_id")).select(
