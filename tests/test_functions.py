@@ -84,3 +84,19 @@ def test_name_equality(spark):
     assert sizes == [1, 1, 4]
     lone = sorted(g.names[0] for g in groups if len(g.names) == 1)
     assert lone == [" Lê", "Le"]
+
+
+def test_day_first_option(spark):
+    df = spark.createDataFrame([("01/02/2023",), ("13/02/2023 8:05",), ("02/13/2023",)], "s string")
+    got = [r.t for r in df.select(parse_payment_time("s", day_first=True).alias("t")).collect()]
+    assert got == [dt.datetime(2023, 2, 1), dt.datetime(2023, 2, 13, 8, 5), None]
+
+
+def test_sql_functions_match_columns(spark, session_zone):
+    from tidyledger.functions import register_sql_functions
+    register_sql_functions(spark)
+    df = spark.createDataFrame([(s, t) for (s, _), (t, _) in zip(SERIALS * 3, PAYMENT_TEXTS)], "s double, t string")
+    df.createOrReplaceTempView("conversions")
+    got = spark.sql("SELECT serial_to_timestamp(s) AS a, parse_payment_time(t) AS b FROM conversions").collect()
+    want = df.select(serial_to_timestamp("s").alias("a"), parse_payment_time("t").alias("b")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]

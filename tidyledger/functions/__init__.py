@@ -1,6 +1,11 @@
 """Column expressions. All are built-in Spark expressions, so they stay inside whole-stage codegen."""
 
-from tidyledger.functions.dates import parse_payment_time, round_to_ticks, serial_to_timestamp
+from tidyledger.functions.dates import (
+    parse_payment_time,
+    register_sql_functions,
+    round_to_ticks,
+    serial_to_timestamp,
+)
 from tidyledger.functions.text import (
     DEFAULT_COLLATION,
     code_points,
@@ -18,6 +23,7 @@ __all__ = [
     "lacks_brackets",
     "name_key",
     "parse_payment_time",
+    "register_sql_functions",
     "round_to_ticks",
     "serial_to_timestamp",
     "trim_envelope",

@@ -47,12 +47,13 @@ MONTH_FIRST_FORM = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?\z"
 _SEPARATORS = r"[-/ T:.]"
 
 
-def parse_payment_time(c: Column | str) -> Column:
+def parse_payment_time(c: Column | str, day_first: bool = False) -> Column:
     """Parse typed payment text to timestamp_ntz with explicit forms; NULL when it fits none.
 
     Forms: ``yyyy-MM-dd`` alone or followed by a space or ``T`` and ``HH:mm:ss`` with an optional
     ``.f``, ``.ff`` or ``.fff`` fraction; or month-first ``M/d/yyyy`` alone or followed by a space and
     ``H:mm`` or ``H:mm:ss``. The date and time must exist; milliseconds are rounded to ticks.
+    ``day_first=True`` reads the slashed form as ``d/M/yyyy`` instead, for sources that type it so.
 
     Each form is checked by one anchored pattern; the matched text is then split on its
     separators once, so the cost per value is two pattern tests and one split.
@@ -65,9 +66,10 @@ def parse_payment_time(c: Column | str) -> Column:
     def part(i: int) -> Column:
         return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
 
+    first, second_part = (1, 0) if day_first else (0, 1)
     year = F.when(is_iso, part(0)).otherwise(part(2))
-    month = F.when(is_iso, part(1)).otherwise(part(0))
-    day = F.when(is_iso, part(2)).otherwise(part(1))
+    month = F.when(is_iso, part(1)).otherwise(part(first))
+    day = F.when(is_iso, part(2)).otherwise(part(second_part))
     hour, minute, second = part(3), part(4), part(5)
     fraction = F.when(is_iso, F.get(parts, 6))
     millis = F.coalesce(F.rpad(fraction, 3, "0").cast("int"), F.lit(0))
@@ -76,3 +78,36 @@ def parse_payment_time(c: Column | str) -> Column:
     base = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
     parsed = F.timestamp_add("MILLISECOND", round_to_ticks(millis), base)
     return F.when((is_iso | is_us) & in_range, parsed).otherwise(F.lit(None).cast("timestamp_ntz"))
+
+
+def register_sql_functions(spark) -> None:
+    """Make the conversions callable from SQL as temporary functions:
+    ``serial_to_timestamp(double)`` and ``parse_payment_time(string)``.
+
+    They are SQL functions (``CREATE TEMPORARY FUNCTION ... RETURN``), inlined into the plan like
+    any built-in expression, not Python UDFs.
+    """
+    ms = "CAST((((s - CAST(s AS BIGINT)) * 1000.0) * 60.0) * 60.0 * 24.0 AS BIGINT)"
+    ticks = f"FLOOR((10 * FLOOR((3 * {ms} + 5) / 10) + 1) / 3)"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION serial_to_timestamp(s DOUBLE) RETURNS TIMESTAMP_NTZ RETURN "
+        f"timestampadd(MILLISECOND, CAST(s AS BIGINT) * {MILLIS_PER_DAY} + {ticks}, "
+        f"CAST('{SERIAL_EPOCH}' AS TIMESTAMP_NTZ))"
+    )
+    parts = "split(t, '[-/ T:.]')"
+
+    def part(i: int) -> str:
+        return f"coalesce(CAST(get({parts}, {i}) AS INT), 0)"
+
+    iso = f"t RLIKE '{ISO_FORM.replace(chr(92), chr(92) * 2)}'"
+    us = f"(NOT {iso} AND t RLIKE '{MONTH_FIRST_FORM.replace(chr(92), chr(92) * 2)}')"
+    millis = f"coalesce(CAST(rpad(CASE WHEN {iso} THEN get({parts}, 6) END, 3, '0') AS INT), 0)"
+    ms_ticks = f"FLOOR((10 * FLOOR((3 * {millis} + 5) / 10) + 1) / 3)"
+    base = (f"try_make_timestamp_ntz(CASE WHEN {iso} THEN {part(0)} ELSE {part(2)} END, "
+            f"CASE WHEN {iso} THEN {part(1)} ELSE {part(0)} END, CASE WHEN {iso} THEN {part(2)} ELSE {part(1)} END, "
+            f"{part(3)}, {part(4)}, CAST({part(5)} AS DECIMAL(8,6)))")
+    in_range = f"{part(3)} <= 23 AND {part(4)} <= 59 AND {part(5)} <= 59"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION parse_payment_time(t STRING) RETURNS TIMESTAMP_NTZ RETURN "
+        f"CASE WHEN ({iso} OR {us}) AND {in_range} THEN timestampadd(MILLISECOND, {ms_ticks}, {base}) END"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """One projection renaming ``{old: new}`` columns, in mapping order (other columns dropped)."""
+    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in mapping.items()])
+
+
+def default_null(c: Column | str, value) -> Column:
+    """``c`` with NULL replaced by ``value`` (``ISNULL``)."""
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(value))
+
+
 def require_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows where every column in ``cols`` is not NULL (empty strings pass)."""
     cond = F.lit(True)
@@ -57,6 +67,13 @@ def new_keys(source: DataFrame, target: DataFrame, key: str | Sequence[str]) ->
     return source.join(target.select(*keys).distinct(), keys, "left_anti")
 
 
+def merge_insert_only(source: DataFrame, target: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Rows a ``MERGE ... WHEN NOT MATCHED THEN INSERT`` adds: distinct source rows whose key is not
+    in the target. Target rows are never updated; two distinct source rows of one new key both
+    come back (a key violation for the checks to report)."""
+    return new_keys(source.distinct(), target, key)
+
+
 def union_roles(df: DataFrame, roles: Sequence[str], alias: str = "staff_name") -> DataFrame:
     """Distinct non-NULL values pooled from several name columns, compared exactly.
 

@@ -28,7 +28,9 @@ from tidyledger.operators.keys import assign_keys, max_key
 from tidyledger.operators.relational import (
     attach_parent,
     bounded_broadcast,
+    default_null,
     except_existing,
+    merge_insert_only,
     new_keys,
     require_values,
     scope_to_batch,
@@ -89,8 +91,8 @@ def load_services(lines: DataFrame, services: DataFrame) -> DataFrame:
 
 def load_patients(lines: DataFrame, patients: DataFrame) -> DataFrame:
     """Distinct patient rows with an id whose id is not stored; stored patients are never updated."""
-    rows = require_values(lines, ["patient_id"]).select(*PATIENTS.column_names).distinct()
-    return new_keys(rows, patients, "patient_id")
+    rows = require_values(lines, ["patient_id"]).select(*PATIENTS.column_names)
+    return merge_insert_only(rows, patients, "patient_id")
 
 
 def load_receipts(lines: DataFrame, names: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def billed_lines(lines: DataFrame) -> DataFrame:
     """Distinct billed lines with a service code, a missing waiver read as 0."""
     return require_values(lines, [*VISIT_MATCH, "service_code"]).select(
         "patient_id", "receipt_no", "service_code", "quantity", "amount", "collected",
-        F.coalesce(F.col("waiver"), F.lit(0.0)).alias("waiver"),
+        default_null("waiver", 0.0).alias("waiver"),
     ).distinct()
 
 

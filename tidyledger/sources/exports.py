@@ -76,10 +76,10 @@ def has_bom(payload: Column | str) -> Column:
     return F.substring(p, 1, 2) == F.lit(BOM_BYTES)
 
 
-def decode_exports(files: DataFrame, payload: str = "payload") -> DataFrame:
-    """(path, text): payload decoded as UTF-16LE with one leading byte-order mark removed.
-    White space, line breaks and content are kept as they are."""
-    raw = F.decode(F.col(payload), "UTF-16LE")
+def decode_exports(files: DataFrame, payload: str = "payload", encoding: str = "UTF-16LE") -> DataFrame:
+    """(path, text): payload decoded (UTF-16 little-endian by default) with one leading byte-order
+    mark removed. White space, line breaks and content are kept as they are."""
+    raw = F.decode(F.col(payload), encoding)
     text = F.when(raw.startswith(BOM), F.expr("substring(_raw, 2)")).otherwise(F.col("_raw"))
     return (files.withColumn("_raw", raw)
             .withColumn("text", text)
