@@ -121,3 +121,13 @@ def test_shred_ordinals(spark, edge_files):
 def test_read_exports_keeps_text(spark, sf001):
     got = {r.path: r.text for r in jobs.read_exports(spark, sf001).collect()}
     assert got == {p: ref.decode(b) for p, b in _files(sf001)}
+
+
+def test_rejected_exports_point_at_resends(spark, sf001):
+    _, status = ref.ingest(_files(sf001))
+    rows = {r.path: r for r in jobs.rejected_exports(spark, sf001).collect()}
+    assert set(rows) == {p for p, s in status.items() if not s["accepted"]}
+    for path, r in rows.items():
+        resent = path.replace(".json", "_resent.json")
+        assert r.corrected_by == (resent if status.get(resent, {}).get("accepted") else None)
+        assert r.reason

@@ -58,6 +58,8 @@ CASES = {
     "batched_load_by_receipt": (jobs.batched_load_by_receipt, R.BATCHED_LOAD_COUNTS),
     "billing_lines_view": (jobs.billing_lines_view, R.BILLING_LINES),
     "round_trip_diff": (jobs.round_trip_diff, R.ROUND_TRIP_DIFFERENCES),
+    "department_revenue": (jobs.department_revenue, R.DEPARTMENT_REVENUE),
+    "staff_activity": (jobs.staff_activity, R.STAFF_ACTIVITY),
 }
 
 

@@ -510,3 +510,19 @@ def stream_load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "rows")
     return base.join(after, "table_name").select(
         "table_name", "base_rows", (F.col("rows") - F.col("base_rows")).alias("added_rows"))
+
+
+# ---------------------------------------------------------------- operational reports
+
+def rejected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export files with the reason and the corrected resend, if it has arrived."""
+    return reports.rejected_exports(exports.file_status(export_files(spark, tables_dir)))
+
+
+def department_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.department_revenue(staged_lines(spark, tables_dir))
+
+
+def staff_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = staged_lines(spark, tables_dir)
+    return reports.staff_activity(lines, bounded_broadcast(_staff_names(spark, tables_dir, lines)))

@@ -509,3 +509,18 @@ j AS (SELECT s.*, coalesce(l.loaded_lines, 0) AS loaded_lines FROM s LEFT JOIN l
 SELECT *, CASE WHEN loaded_lines = 0 THEN 'lost' WHEN loaded_lines < staged_lines THEN 'collapsed'
                ELSE 'duplicated' END AS status
 FROM j WHERE loaded_lines <> staged_lines"""
+
+DEPARTMENT_REVENUE = f"""WITH {STAGED}
+SELECT department, date_trunc('month', {_paid('paid_at_text')})::DATE AS month, count(*) AS lines,
+       coalesce(sum(amount), 0)::DOUBLE AS amount, coalesce(sum(collected), 0)::DOUBLE AS collected,
+       coalesce(sum(coalesce(waiver, 0)), 0)::DOUBLE AS waived
+FROM staged WHERE service_code IS NOT NULL GROUP BY 1, 2"""
+
+STAFF_ACTIVITY = f"""WITH {STAFF_CTES},
+roles AS (SELECT date_trunc('month', {_paid('paid_at_text')})::DATE AS month, r.role, r.spelling
+          FROM staged, LATERAL (VALUES ('cashier', cashier), ('ordering_doctor', ordering_doctor),
+                                       ('performing_doctor', performing_doctor), ('receptionist', receptionist))
+               r(role, spelling)
+          WHERE r.spelling IS NOT NULL)
+SELECT m.staff_id, roles.role, roles.month, count(*) AS lines
+FROM roles JOIN spell_map m ON roles.spelling = m.spelling GROUP BY 1, 2, 3"""

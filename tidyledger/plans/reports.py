@@ -345,3 +345,46 @@ def round_trip_diff(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFrame
               .when(F.col("loaded_lines") < F.col("staged_lines"), F.lit("collapsed"))
               .when(F.col("loaded_lines") > F.col("staged_lines"), F.lit("duplicated")))
     return df.withColumn("status", status).filter(F.col("status").isNotNull())
+
+
+# ---------------------------------------------------------------- operational reports
+
+def rejected_exports(status: DataFrame, resent_suffix: str = "_resent") -> DataFrame:
+    """Rejected export files with their reason, and the accepted file delivered later under the
+    same name plus ``resent_suffix`` (the corrected resend), NULL while none has arrived."""
+    rejected = status.filter(~F.col("accepted")).select("path", "modified_at", "envelope", "reason")
+    stem = F.regexp_replace("path", r"(\.[^./]*)$", "")
+    accepted = status.filter("accepted").select(F.col("path").alias("corrected_by"),
+                                                F.col("modified_at").alias("_at"))
+    expected = rejected.withColumn("_resent_path", F.concat(stem, F.lit(resent_suffix),
+                                                            F.regexp_extract("path", r"(\.[^./]*)$", 1)))
+    joined = expected.join(accepted, (F.col("_resent_path") == F.col("corrected_by"))
+                           & (F.col("_at") >= F.col("modified_at")), "left")
+    return joined.select("path", "modified_at", "envelope", "reason", "corrected_by")
+
+
+def department_revenue(lines: DataFrame) -> DataFrame:
+    """Per department and payment month (NULL when the payment time does not parse): billed lines
+    with a service code, and their amount, collected and waived sums (a missing waiver as 0)."""
+    billed = require_values(lines, ["service_code"]).select(
+        "department", F.date_trunc("month", parse_payment_time("paid_at_text")).cast("date").alias("month"),
+        "amount", "collected", F.coalesce(F.col("waiver"), F.lit(0.0)).alias("waiver"))
+    return billed.groupBy("department", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(F.sum("collected"), F.lit(0.0)).alias("collected"),
+        F.coalesce(F.sum("waiver"), F.lit(0.0)).alias("waived"))
+
+
+def staff_activity(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Lines per staff key, role and payment month, every spelling resolved by name equality.
+
+    ``names`` maps each spelling to its staff key (see ``loaders.spelling_map``); a staff key that
+    gathers many spellings, or namesakes, shows up as one busy row.
+    """
+    month = F.date_trunc("month", parse_payment_time("paid_at_text")).cast("date")
+    roles = lines.select(month.alias("month"), F.explode(F.array(*[
+        F.struct(F.lit(r).alias("role"), F.col(r).alias("spelling")) for r in STAFF_ROLES])).alias("_r"))
+    named = roles.select("month", "_r.role", "_r.spelling").filter(F.col("spelling").isNotNull())
+    keyed = named.join(names.select("spelling", "staff_id"), "spelling")
+    return keyed.groupBy("staff_id", "role", "month").agg(F.count(F.lit(1)).cast("long").alias("lines"))
