@@ -140,3 +140,21 @@ def test_assign_keys_ignores_order_and_partitioning(spark):
 def test_assign_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "a int")
     assert assign_keys(df, "k", ["a"], 5).count() == 0
+
+
+def test_increment_replay_adds_nothing(spark, data_root):
+    import os
+
+    from tidyledger import jobs
+    from tidyledger.sources.exports import ingest_exports
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    wh = jobs.new_warehouse(spark, tables_dir, "replay")
+    plain_load_into(wh, jobs.staged_lines(spark, tables_dir))
+    increment, _ = ingest_exports(jobs.export_files(spark, tables_dir))
+    first = plain_load_into(wh, increment)
+    after_first = _contents(wh)
+    again = plain_load_into(wh, increment)
+    assert sum(first.values()) > 0
+    assert all(v == 0 for v in again.values())
+    assert _contents(wh) == after_first

@@ -389,8 +389,11 @@ def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine bad lines, then run the validated load of the clean ones."""
     lines = _materialized_staging(spark, tables_dir, "staged")
     root = scratch_path(spark, "clean")
-    _flagged(spark, tables_dir, lines).filter(F.size("reasons") == 0).drop("reasons").write.parquet(root)
-    clean = spark.read.parquet(root)
+    _flagged(spark, tables_dir, lines).write.parquet(f"{root}/flagged")
+    flagged = spark.read.parquet(f"{root}/flagged")
+    flagged.filter(F.size("reasons") > 0).write.parquet(f"{root}/quarantined")
+    flagged.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{root}/clean")
+    clean = spark.read.parquet(f"{root}/clean")
     report = validated_load(new_warehouse(spark, tables_dir, "clean-load"), clean)
     return spark.createDataFrame([r[:3] for r in report.rows()], "table_name string, new_rows bigint, violations bigint")
 
