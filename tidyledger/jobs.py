@@ -114,12 +114,12 @@ def _staff_names(spark: SparkSession, tables_dir: str, lines: DataFrame) -> Data
 def load_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = staged_lines(spark, tables_dir)
     names = _staff_names(spark, tables_dir, lines)
-    return loaders.load_receipts(lines, F.broadcast(names), empty_table(spark, "receipts"))
+    return loaders.load_receipts(lines, bounded_broadcast(names), empty_table(spark, "receipts"))
 
 
 def _new_visits(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
     names = _staff_names(spark, tables_dir, lines)
-    return loaders.load_visits(lines, F.broadcast(names), empty_table(spark, "visits"))
+    return loaders.load_visits(lines, bounded_broadcast(names), empty_table(spark, "visits"))
 
 
 def load_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def lookup_optional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = staged_lines(spark, tables_dir)
-    names = F.broadcast(_staff_names(spark, tables_dir, lines))
+    names = bounded_broadcast(_staff_names(spark, tables_dir, lines))
     return loaders.resolve_roles(lines, names).select(
         "patient_id", "receipt_no", "ordering_doctor_id", "performing_doctor_id", "receptionist_id")
 

@@ -138,6 +138,7 @@ def dropped_visit_lines(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     reasons = spark.createDataFrame([(x,) for x in ["no_ordering_doctor", "no_receptionist", "neither", "kept"]],
                                     "reason string")
+    # ``got`` has at most one row per reason (four rows), so broadcasting it is always safe.
     return reasons.join(F.broadcast(got), "reason", "left").select(
         "reason", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"))
@@ -213,9 +214,9 @@ def staff_spelling_map(lines: DataFrame, registry: DataFrame, new_staff: DataFra
     """(spelling, staff_id, stored) for every distinct staff spelling of the lines."""
     staff = (registry.select("staff_id", "staff_name", F.lit(True).alias("stored"))
              .unionByName(new_staff.select("staff_id", "staff_name", F.lit(False).alias("stored"))))
-    keys = staff.select(name_key("staff_name", collation).alias("_k"), "staff_id", "stored")
+    keys = bounded_broadcast(staff.select(name_key("staff_name", collation).alias("_k"), "staff_id", "stored"))
     spellings = union_roles(lines, STAFF_ROLES, "spelling")
-    return spellings.join(F.broadcast(keys), name_key(spellings["spelling"], collation) == keys["_k"], "left").select(
+    return spellings.join(keys, name_key(spellings["spelling"], collation) == keys["_k"], "left").select(
         "spelling", "staff_id", "stored")
 
 
