@@ -26,7 +26,6 @@ from tidyledger.plans.schema import (
     LOAD_ORDER,
     PATIENTS,
     REPORT_ORDER,
-    SERVICES,
     STAFF,
     STAFF_ROLES,
     TABLES,

@@ -17,7 +17,7 @@ from tidyledger.functions.dates import parse_payment_time, serial_to_timestamp
 from tidyledger.functions.text import DEFAULT_COLLATION, code_points, name_key
 from tidyledger.operators.quality import approx_distinct
 from tidyledger.operators.relational import bounded_broadcast, distinct_rows, require_values, union_roles
-from tidyledger.plans.loaders import VISIT_MATCH, billed_lines
+from tidyledger.plans.loaders import VISIT_MATCH
 from tidyledger.plans.schema import LANDED_SCHEMA, PATIENTS, SERVICES, STAFF_ROLES, TEXT_LIMITS
 
 RECEIPT_HEADER = ["paid_at_text", "cashier", "admitted_at", "discharged_at"]

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidyledger.functions.dates import serial_to_timestamp
 from tidyledger.functions.text import cut_text, trim_envelope, wrap_text
-from tidyledger.plans.schema import EXPORT_FIELDS, SERIAL_DATE_COLUMNS, spark_type
+from tidyledger.plans.schema import EXPORT_FIELDS, SERIAL_DATE_COLUMNS
 
 BOM = "﻿"
 BOM_BYTES = b"\xff\xfe"
