@@ -16,7 +16,7 @@ from tidyledger.functions.text import DEFAULT_COLLATION
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.plans import loaders
 from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER
-from tidyledger.plans.validation import violating_rows
+from tidyledger.plans.validation import violation_counts
 from tidyledger.session import freeze
 from tidyledger.sources.tables import Warehouse
 
@@ -39,8 +39,9 @@ def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFA
     # Staff and the key-numbered tables are already frozen by the load; freeze the rest so that
     # counting, checking and writing all see the same rows.
     new = {name: freeze(df) if name in ("services", "patients", "receipts") else df for name, df in new.items()}
-    counts = {name: df.count() for name, df in new.items()}
-    bad = {t.name: violating_rows(t, new[t.name], stored[t.name], after).count() for t in LOAD_ORDER}
+    stats = {t.name: violation_counts(t, new[t.name], stored[t.name], after) for t in LOAD_ORDER}
+    counts = {name: n for name, (n, _) in stats.items()}
+    bad = {name: b for name, (_, b) in stats.items()}
     written = all(v == 0 for v in bad.values())
     if written:
         for t in LOAD_ORDER:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidyledger.plans.schema import TableSpec
 
 
-def violating_rows(spec: TableSpec, new: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """New rows that break the table's primary key (NULL, repeated among the new rows, or already
+def flag_violations(spec: TableSpec, new: DataFrame, stored: DataFrame,
+                    parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The new rows with a boolean ``violation`` column: true for rows that break the table's primary key (NULL, repeated among the new rows, or already
     stored), leave a required column NULL, or reference no parent row (``parents`` holds the
     parent tables as they will be after the load). A row breaking several rules appears once.
 
@@ -30,4 +31,17 @@ def violating_rows(spec: TableSpec, new: DataFrame, stored: DataFrame, parents:
               .withColumn(f"_ok{i}", F.lit(True)))
         df = df.join(pk, df[ref.column] == pk[f"_pk{i}"], "left")
         bad = bad | (F.col(ref.column).isNotNull() & F.col(f"_ok{i}").isNull())
-    return df.filter(bad).select(*spec.column_names)
+    return df.select(*spec.column_names, bad.alias("violation"))
+
+
+def violating_rows(spec: TableSpec, new: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """New rows that break a rule of ``flag_violations``."""
+    return flag_violations(spec, new, stored, parents).filter("violation").drop("violation")
+
+
+def violation_counts(spec: TableSpec, new: DataFrame, stored: DataFrame,
+                     parents: Mapping[str, DataFrame]) -> tuple[int, int]:
+    """(new rows, violating new rows) from one aggregate."""
+    row = flag_violations(spec, new, stored, parents).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("violation"), F.lit(1))).alias("bad")).first()
+    return int(row["rows"]), int(row["bad"])
