@@ -131,3 +131,33 @@ def test_rejected_exports_point_at_resends(spark, sf001):
         resent = path.replace(".json", "_resent.json")
         assert r.corrected_by == (resent if status.get(resent, {}).get("accepted") else None)
         assert r.reason
+
+
+def _staged_triples(tables_dir: str) -> set:
+    t = pq.read_table(f"{tables_dir}/charge_lines.parquet", columns=["receipt_no", "cashier", "paid_at_text"])
+    return {(r["receipt_no"], None if r["cashier"] is None else r["cashier"][:255],
+             None if r["paid_at_text"] is None else r["paid_at_text"][:255]) for r in t.to_pylist()}
+
+
+def test_except_existing_matches_brute_force(spark, sf001):
+    lines, _ = ref.ingest(_files(sf001))
+    cols = [c for _, c, _, _ in EXPORT_FIELDS]
+    left = {(r[1 + cols.index("receipt_no")], r[1 + cols.index("cashier")], r[1 + cols.index("paid_at_text")])
+            for r in lines}
+    expected = left - _staged_triples(sf001)
+    got = [tuple(r) for r in jobs.except_existing(spark, sf001).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
+
+
+def test_scope_to_batch_matches_brute_force(spark, sf001):
+    lines, _ = ref.ingest(_files(sf001))
+    cols = [c for _, c, _, _ in EXPORT_FIELDS]
+    pairs = {(r[1 + cols.index("patient_id")], r[1 + cols.index("receipt_no")]) for r in lines}
+    pairs = {p for p in pairs if None not in p}
+    visits = {r.visit_id: (r.patient_id, r.receipt_no) for r in jobs.load_visits(spark, sf001).collect()}
+    details = [tuple(r) for r in jobs.load_service_details(spark, sf001).collect()]
+    expected = [d for d in details if visits[d[1]] in pairs]
+    got = [tuple(r) for r in jobs.scope_to_batch(spark, sf001).collect()]
+    assert_same_rows(got, expected, "scope_to_batch")
+    assert expected

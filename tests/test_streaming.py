@@ -63,3 +63,13 @@ def test_binary_file_landing(spark, data_root):
     expected, _ = ingest_exports(files)
     got = read_ingested(spark, f"{root}/out").drop("path")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.drop("path").collect()], "raw")
+
+
+def test_stream_load_equals_batch_increment(spark, data_root):
+    from tidyledger import jobs
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    streamed = sorted(tuple(r) for r in jobs.stream_load_increment(spark, tables_dir).collect())
+    batch = sorted(tuple(r) for r in jobs.load_increment(spark, tables_dir).collect())
+    assert streamed == batch
+    assert any(added > 0 for _, _, added in batch)

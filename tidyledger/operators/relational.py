@@ -119,7 +119,7 @@ def scope_to_batch(child: DataFrame, parent: DataFrame, batch: DataFrame, key: s
     on = list(on)
     touched = require_values(batch.select(*on), on).distinct()
     parents = parent.select(key, *on).join(touched, on, "left_semi").select(key)
-    return child.join(parents, key, "left_semi")
+    return child.join(parents, key, "left_semi").select(*child.columns)
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
