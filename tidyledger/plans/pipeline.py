@@ -70,7 +70,13 @@ def plain_load_into(wh: Warehouse, lines: DataFrame, collation: str | None = DEF
                     stop_after: int | None = None) -> dict[str, int]:
     """The plain load with writes: the loaders run in load order, each appending its new rows
     before the next reads the tables. ``stop_after=k`` stops after the first k appends, as a
-    load interrupted between tables would. Returns rows appended per table."""
+    load interrupted between tables would. Returns rows appended per table.
+
+    Each append is one job that computes the new rows from the table as listed when the job was
+    planned, so it never sees its own output, and a retried task recomputes the same rows.
+    Surrogate keys are numbered from frozen rows, so retries keep them too. Rows added are the
+    table's row count after the append minus before (Parquet counts come from file metadata).
+    """
     added: dict[str, int] = {}
     names = None
     for i, spec in enumerate(LOAD_ORDER):
@@ -79,7 +85,7 @@ def plain_load_into(wh: Warehouse, lines: DataFrame, collation: str | None = DEF
         tables = wh.tables()
         if spec.name == "receipts":
             names = bounded_broadcast(freeze(loaders.spelling_map(lines, tables["staff"], collation)))
-        new = freeze(_new_rows(spec.name, lines, tables, collation, names))
-        added[spec.name] = new.count()
-        wh.append(spec.name, new)
+        before = tables[spec.name].count()
+        wh.append(spec.name, _new_rows(spec.name, lines, tables, collation, names))
+        added[spec.name] = wh.read(spec.name).count() - before
     return added
