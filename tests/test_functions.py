@@ -100,3 +100,15 @@ def test_sql_functions_match_columns(spark, session_zone):
     got = spark.sql("SELECT serial_to_timestamp(s) AS a, parse_payment_time(t) AS b FROM conversions").collect()
     want = df.select(serial_to_timestamp("s").alias("a"), parse_payment_time("t").alias("b")).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_dedupe_text_and_check_unique(spark):
+    from tidyledger.operators.quality import check_unique
+    from tidyledger.operators.relational import dedupe_text
+    # Made-up spellings of two names, one with a decomposed accent.
+    names = ["Lê", "LÊ ", unicodedata.normalize("NFD", "Lê"), "Le", "Le", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    kept = {r.n: r.kept for r in dedupe_text(df, "n").collect()}
+    smallest = min(["Lê", "LÊ ", unicodedata.normalize("NFD", "Lê")])
+    assert kept == {"Lê": smallest, "LÊ ": smallest, unicodedata.normalize("NFD", "Lê"): smallest, "Le": "Le"}
+    assert [tuple(r) for r in check_unique(df, "n").collect()] == [(smallest, 3)]

@@ -8,8 +8,6 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +47,7 @@ def _path(tables_dir: str, name: str) -> str:
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed export lines, read with their declared schema."""
     return read_table(spark, _path(tables_dir, "charge_lines"), LANDED_SCHEMA)
 
 
@@ -58,10 +57,12 @@ def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A stored registry (staff, services or patients) read with its declared schema."""
     return read_table(spark, _path(tables_dir, REGISTRIES[table]), TABLES[table].schema)
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """An empty table with the declared schema of ``table``."""
     return spark.createDataFrame([], TABLES[table].schema)
 
 
@@ -81,10 +82,6 @@ def _materialized_staging(spark: SparkSession, tables_dir: str, label: str) -> D
     return write_staging(staged_lines(spark, tables_dir), scratch_path(spark, label))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # ---------------------------------------------------------------- staging and loaders
 
 def stage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,14 +90,17 @@ def stage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New staff rows: spellings of the four roles grouped by name equality, minus stored names, keyed after the stored maximum."""
     return loaders.load_staff(staged_lines(spark, tables_dir), registry(spark, tables_dir, "staff"))
 
 
 def load_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service rows of the staged lines that differ in any column from every stored catalog row."""
     return loaders.load_services(staged_lines(spark, tables_dir), registry(spark, tables_dir, "services"))
 
 
 def load_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient rows of the staged lines whose id is not stored; stored patients are never updated."""
     return loaders.load_patients(staged_lines(spark, tables_dir), registry(spark, tables_dir, "patients"))
 
 
@@ -111,6 +111,7 @@ def _staff_names(spark: SparkSession, tables_dir: str, lines: DataFrame) -> Data
 
 
 def load_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt rows with the cashier resolved to a staff key and the payment text parsed; receipts without a cashier are left out."""
     lines = staged_lines(spark, tables_dir)
     names = _staff_names(spark, tables_dir, lines)
     return loaders.load_receipts(lines, bounded_broadcast(names), empty_table(spark, "receipts"))
@@ -122,15 +123,18 @@ def _new_visits(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataF
 
 
 def load_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit rows with three staff roles resolved to keys, numbered by a dense surrogate key."""
     return _new_visits(spark, tables_dir, staged_lines(spark, tables_dir))
 
 
 def load_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis rows per visit matched by (patient, receipt), numbered by a dense surrogate key."""
     lines = staged_lines(spark, tables_dir)
     return loaders.load_diagnoses(lines, _new_visits(spark, tables_dir, lines), empty_table(spark, "diagnoses"))
 
 
 def load_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed lines per visit with missing waivers read as 0, identical lines collapsed, numbered by a dense surrogate key."""
     lines = staged_lines(spark, tables_dir)
     return loaders.load_service_details(lines, _new_visits(spark, tables_dir, lines),
                                         empty_table(spark, "service_details"))
@@ -143,6 +147,7 @@ def assign_keys(spark: SparkSession, tables_dir: str, start: int = 1_000_000_000
 
 
 def union_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct staff name spellings used in any of the four staff roles, compared exactly."""
     return _union_roles(staged_lines(spark, tables_dir), STAFF_ROLES, "staff_name")
 
 
@@ -179,16 +184,19 @@ def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the five input tables, one labelled row each."""
     names = ["charge_lines", "export_files", "patient_registry", "service_catalog", "staff_registry"]
     return quality.row_counts({n: spark.read.parquet(_path(tables_dir, n)) for n in names})
 
 
 def non_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total landed lines and the non-NULL counts of the three keys and four staff roles."""
     return quality.non_null_profile(landed_lines(spark, tables_dir), PROFILED).select(
         *[F.col(c).cast("long").alias(c) for c in ["total_rows", *PROFILED]])
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any ten staged lines for a quick look (the limit is the purpose)."""
     return quality.preview(staged_lines(spark, tables_dir).select(
         "source_file", "exported_at", "patient_id", "receipt_no", "service_code", "amount"))
 
@@ -196,87 +204,107 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landed-line reports
 
 def convert_serial_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct admission or discharge serial with the timestamp it converts to."""
     return reports.convert_serial_dates(landed_lines(spark, tables_dir))
 
 
 def parse_payment_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct payment text with its parsed time, and whether it parsed."""
     return reports.parse_payment_times(landed_lines(spark, tables_dir))
 
 
 def coerce_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text field: how many values are longer than the declared length and get cut on staging."""
     return reports.coerce_fields(landed_lines(spark, tables_dir))
 
 
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: rows, distinct rows and exact repeats (lines or files landed twice)."""
     return reports.duplicate_landings(landed_lines(spark, tables_dir))
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: lines exported two or more months after their payment month."""
     return reports.late_lines(landed_lines(spark, tables_dir))
 
 
 def serial_date_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of missing, zero, negative and reversed admission and discharge serials."""
     return reports.serial_date_anomalies(landed_lines(spark, tables_dir))
 
 
 def receipt_header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts whose lines disagree on the header, which would give one number two receipts."""
     return reports.receipt_header_conflicts(landed_lines(spark, tables_dir))
 
 
 def approx_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct counts of the main keys and staff roles, from HLL sketches in one scan."""
     cols = ["patient_id", "receipt_no", "service_code", "full_name", *STAFF_ROLES]
     return quality.approx_distinct_profile(landed_lines(spark, tables_dir), cols)
 
 
 def approx_patients_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lines and estimated distinct patients per facility code."""
     return reports.approx_patients_by_facility(landed_lines(spark, tables_dir))
 
 
 def new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient ids of the landed lines that are not stored yet."""
     return reports.new_patient_ids(landed_lines(spark, tables_dir), registry(spark, tables_dir, "patients"))
 
 
 def read_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored patients read with their declared schema; missing or retyped columns fail."""
     return read_table(spark, _path(tables_dir, "patient_registry"), PATIENTS.schema)
 
 
 # ---------------------------------------------------------------- staged-line reports
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patient rows of the staged lines, NULLs equal, conflicting rows of one id kept."""
     return reports.patient_rows(staged_lines(spark, tables_dir))
 
 
 def dropped_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that never reach a visit because the ordering doctor or receptionist is missing."""
     return reports.dropped_visit_lines(staged_lines(spark, tables_dir))
 
 
 def patient_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose staged rows disagree among themselves (new) or with the stored row (stored)."""
     return reports.patient_conflicts(staged_lines(spark, tables_dir), registry(spark, tables_dir, "patients"))
 
 
 def service_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service codes whose staged rows disagree with the catalog or among themselves."""
     return reports.service_conflicts(staged_lines(spark, tables_dir), registry(spark, tables_dir, "services"))
 
 
 def collapsed_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts whose identical billed lines collapse into one stored line."""
     return reports.collapsed_duplicate_lines(staged_lines(spark, tables_dir))
 
 
 def staff_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staff spelling with the staff key it loads under and whether that key is stored."""
     lines = staged_lines(spark, tables_dir)
     staff = registry(spark, tables_dir, "staff")
     return reports.staff_spelling_map(lines, staff, freeze(loaders.load_staff(lines, staff)))
 
 
 def dedupe_staff_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of staff spellings under name equality, with the name kept for each."""
     return reports.dedupe_staff_names(staged_lines(spark, tables_dir), registry(spark, tables_dir, "staff"))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that would break the unique-name rule if staff were deduplicated by exact text."""
     return reports.naive_name_collisions(staged_lines(spark, tables_dir), registry(spark, tables_dir, "staff"))
 
 
 def lookup_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cashier names replaced by stored staff keys; lines with a missing or unknown cashier dropped."""
     lines = staged_lines(spark, tables_dir).select("receipt_no", "cashier")
     staff = bounded_broadcast(registry(spark, tables_dir, "staff"))
     return relational.lookup_required(lines, staff, "cashier", "staff_name", "staff_id", "cashier_id",
@@ -284,6 +312,7 @@ def lookup_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_optional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Performing doctors' stored staff keys attached, NULL when missing or unknown."""
     lines = staged_lines(spark, tables_dir).select("receipt_no", "service_code", "performing_doctor")
     staff = bounded_broadcast(registry(spark, tables_dir, "staff"))
     return relational.lookup_optional(lines, staff, "performing_doctor", "staff_name", "staff_id",
@@ -291,6 +320,7 @@ def lookup_optional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordering doctor, performing doctor and receptionist resolved to staff keys in one pass."""
     lines = staged_lines(spark, tables_dir)
     names = bounded_broadcast(_staff_names(spark, tables_dir, lines))
     return loaders.resolve_roles(lines, names).select(
@@ -298,6 +328,7 @@ def lookup_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed lines with the key of every visit of their (patient, receipt): a many-to-many match."""
     lines = staged_lines(spark, tables_dir)
     billed = lines.filter(F.col("service_code").isNotNull()).select("patient_id", "receipt_no", "service_code")
     return relational.attach_parent(billed, _new_visits(spark, tables_dir, lines), loaders.VISIT_MATCH, "visit_id")
@@ -312,37 +343,45 @@ def _loaded(spark: SparkSession, tables_dir: str):
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values of the loaded tables that are NULL or held by several rows."""
     return checks.primary_key_violations(_loaded(spark, tables_dir)[2])
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required column of the loaded tables."""
     return checks.not_null_violations(_loaded(spark, tables_dir)[2])
 
 
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan counts of the nine references between the loaded tables."""
     return checks.foreign_key_violations(_loaded(spark, tables_dir)[2])
 
 
 def orphan_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits whose receipt is never loaded because none of its lines has a cashier."""
     return reports.orphan_visits(_loaded(spark, tables_dir)[1])
 
 
 def inflated_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts with several visits, whose billed lines are copied to each visit."""
     lines, new, _ = _loaded(spark, tables_dir)
     return reports.inflated_receipts(lines, new)
 
 
 def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receipt: staged billing totals against the loaded service lines."""
     lines, new, _ = _loaded(spark, tables_dir)
     return reports.reconcile_receipts(lines, new)
 
 
 def billing_lines_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One readable row per loaded service line with patient, service, receipt and staff names."""
     _, new, _ = _loaded(spark, tables_dir)
     return reports.billing_lines_view(new, initial_state(spark, tables_dir))
 
 
 def round_trip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged billed lines lost, collapsed or duplicated by the load."""
     lines, new, _ = _loaded(spark, tables_dir)
     return reports.round_trip_diff(lines, new)
 
@@ -421,18 +460,22 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str, stopped_after: int =
 # ---------------------------------------------------------------- export files
 
 def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered export files read with their declared schema."""
     return read_table(spark, _path(tables_dir, "export_files"), EXPORT_FILE_SCHEMA)
 
 
 def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export file decoded to text, byte-order mark removed, nothing else changed."""
     return exports.decode_exports(export_files(spark, tables_dir)).select("path", "text")
 
 
 def repair_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decoded export with its envelope classified and repaired into one JSON array."""
     return exports.repair_envelope(read_exports(spark, tables_dir)).select("path", "envelope", "text")
 
 
 def shred_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per object of each export that parses whole."""
     return exports.shred_json(repair_envelope(spark, tables_dir))
 
 
@@ -450,15 +493,18 @@ def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: byte-order mark, envelope, accepted or not, and record count."""
     files = export_files(spark, tables_dir)
     return exports.file_status(files).select("path", "modified_at", "has_bom", "envelope", "accepted", "records")
 
 
 def export_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object keys of parseable exports that match none of the declared export keys."""
     return exports.unknown_keys(repair_envelope(spark, tables_dir))
 
 
 def except_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt headers of the new exports that the landed lines do not hold yet (NULLs equal)."""
     header = ["receipt_no", "cashier", "paid_at_text"]
     left = _ingested(spark, tables_dir).select(*header).distinct()
     right = staged_lines(spark, tables_dir).select(*header)
@@ -466,6 +512,7 @@ def except_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scope_to_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored service lines of the visits a new batch of exports touches."""
     lines = staged_lines(spark, tables_dir)
     visits = _new_visits(spark, tables_dir, lines)
     details = loaders.load_service_details(lines, visits, empty_table(spark, "service_details"))
@@ -522,9 +569,11 @@ def rejected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed lines and amounts per department and payment month."""
     return reports.department_revenue(staged_lines(spark, tables_dir))
 
 
 def staff_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per staff key, role and payment month after name equality."""
     lines = staged_lines(spark, tables_dir)
     return reports.staff_activity(lines, bounded_broadcast(_staff_names(spark, tables_dir, lines)))

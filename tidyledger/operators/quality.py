@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyledger.functions.text import DEFAULT_COLLATION, name_key
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -28,6 +30,15 @@ def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
+def check_unique(df: DataFrame, col: str, collation: str | None = DEFAULT_COLLATION) -> DataFrame:
+    """Groups of distinct values of ``col`` that are equal under ``collation`` and so break a
+    uniqueness rule: (col, values), ``col`` the code-point-smallest value of the group."""
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    groups = values.groupBy(name_key(col, collation).alias("_k")).agg(
+        F.min(col).alias(col), F.count(F.lit(1)).cast("long").alias("values"))
+    return groups.filter(F.col("values") >= 2).select(col, "values")
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
     """One row per required column: (table_name, column_name, null_rows), 0 when none. One scan."""
     agg = df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in cols])

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.functions.text import name_key
+from tidyledger.functions.text import DEFAULT_COLLATION, name_key
 
 # Small sides are broadcast only when their row count is checked to be at most this.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -74,6 +74,19 @@ def merge_insert_only(source: DataFrame, target: DataFrame, key: str | Sequence[
     return new_keys(source.distinct(), target, key)
 
 
+def dedupe_text(df: DataFrame, col: str, collation: str | None = DEFAULT_COLLATION) -> DataFrame:
+    """(col, kept): every distinct non-NULL value with the value kept for its group, the
+    code-point-smallest of the values equal to it under ``collation``.
+
+    Exact duplicates are removed first by a hash aggregate; only distinct values reach the
+    collated grouping, which is sort-based. Hashes are never used as text keys.
+    """
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    keyed = values.withColumn("_k", name_key(col, collation))
+    kept = keyed.groupBy("_k").agg(F.min(col).alias("kept"))
+    return keyed.join(kept, "_k").select(col, "kept")
+
+
 def union_roles(df: DataFrame, roles: Sequence[str], alias: str = "staff_name") -> DataFrame:
     """Distinct non-NULL values pooled from several name columns, compared exactly.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import parse_payment_time, serial_to_timestamp
 from tidyledger.functions.text import DEFAULT_COLLATION, code_points, name_key
-from tidyledger.operators.quality import approx_distinct
+from tidyledger.operators.quality import approx_distinct, check_unique
 from tidyledger.operators.relational import bounded_broadcast, distinct_rows, require_values, union_roles
 from tidyledger.plans.loaders import VISIT_MATCH
 from tidyledger.plans.schema import LANDED_SCHEMA, PATIENTS, SERVICES, STAFF_ROLES, TEXT_LIMITS
@@ -235,10 +235,9 @@ def naive_name_collisions(lines: DataFrame, registry: DataFrame, collation: str
     registry names plus spellings not exactly in the registry, grouped under name equality."""
     reg = registry.select(F.col("staff_name").alias("name"))
     spellings = union_roles(lines, STAFF_ROLES, "name").join(reg, "name", "left_anti")
-    naive = reg.unionByName(spellings).distinct()
-    groups = naive.groupBy(name_key("name", collation).alias("_k")).agg(
-        F.min("name").alias("staff_name"), F.count(F.lit(1)).cast("long").alias("names"))
-    return groups.filter("names >= 2").select("staff_name", "names")
+    naive = reg.unionByName(spellings)
+    return check_unique(naive, "name", collation).select(F.col("name").alias("staff_name"),
+                                                         F.col("values").alias("names"))
 
 
 # ---------------------------------------------------------------- loaded tables
