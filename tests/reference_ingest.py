@@ -75,7 +75,7 @@ def parse(text: str | None) -> list[list] | None:
 
 
 def serial(s: float | None) -> dt.datetime | None:
-    if s is None:
+    if s is None or math.isnan(s) or not -693_593 <= s < 2_958_466:
         return None
     d = math.trunc(s)
     ms = math.trunc((s - d) * 1000.0 * 60.0 * 60.0 * 24.0)

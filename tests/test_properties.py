@@ -64,7 +64,7 @@ def test_payment_time_matches_statement(spark, values):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.floats(min_value=-600_000, max_value=2_900_000, allow_nan=False), min_size=1, max_size=60))
+@given(st.lists(st.floats(min_value=-693_593, max_value=2_958_465.99, allow_nan=False), min_size=1, max_size=60))
 def test_serial_dates_match_statement(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s double")
     got = [r.t for r in df.select(serial_to_timestamp("s").alias("t")).collect()]

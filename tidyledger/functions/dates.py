@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # read in a time zone).
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 MILLIS_PER_DAY = 86_400_000
+# Serial day numbers of 0001-01-01 and of the day after 9999-12-31.
+SERIAL_MIN_DAYS = -693_593.0
+SERIAL_MAX_DAYS = 2_958_466.0
 
 
 def _col(c: Column | str) -> Column:
@@ -35,6 +38,10 @@ def serial_to_timestamp(c: Column | str) -> Column:
     order days -> ms -> s -> min -> h, then milliseconds are rounded to ticks. NULL stays NULL.
     """
     s = _col(c)
+    # Serials outside years 1-9999 (and NaN or infinities) give NULL instead of failing the job
+    # or producing timestamps other systems cannot read.
+    representable = (s >= F.lit(SERIAL_MIN_DAYS)) & (s < F.lit(SERIAL_MAX_DAYS))
+    s = F.when(representable, s)
     days = s.cast("long")
     ms = ((((s - days) * F.lit(1000.0)) * F.lit(60.0)) * F.lit(60.0) * F.lit(24.0)).cast("long")
     total_ms = days * F.lit(MILLIS_PER_DAY) + round_to_ticks(ms)
@@ -64,7 +71,7 @@ def parse_payment_time(c: Column | str, day_first: bool = False) -> Column:
     parts = F.split(text, _SEPARATORS)
 
     def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
+        return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 
     first, second_part = (1, 0) if day_first else (0, 1)
     year = F.when(is_iso, part(0)).otherwise(part(2))
@@ -72,7 +79,7 @@ def parse_payment_time(c: Column | str, day_first: bool = False) -> Column:
     day = F.when(is_iso, part(2)).otherwise(part(second_part))
     hour, minute, second = part(3), part(4), part(5)
     fraction = F.when(is_iso, F.get(parts, 6))
-    millis = F.coalesce(F.rpad(fraction, 3, "0").cast("int"), F.lit(0))
+    millis = F.coalesce(F.rpad(fraction, 3, "0").try_cast("int"), F.lit(0))
     # make_timestamp_ntz would roll second 60 into the next minute, so it is excluded here.
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     base = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
@@ -88,20 +95,21 @@ def register_sql_functions(spark) -> None:
     any built-in expression, not Python UDFs.
     """
     ms = "CAST((((s - CAST(s AS BIGINT)) * 1000.0) * 60.0) * 60.0 * 24.0 AS BIGINT)"
+    representable = f"s >= {SERIAL_MIN_DAYS} AND s < {SERIAL_MAX_DAYS}"
     ticks = f"FLOOR((10 * FLOOR((3 * {ms} + 5) / 10) + 1) / 3)"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION serial_to_timestamp(s DOUBLE) RETURNS TIMESTAMP_NTZ RETURN "
-        f"timestampadd(MILLISECOND, CAST(s AS BIGINT) * {MILLIS_PER_DAY} + {ticks}, "
-        f"CAST('{SERIAL_EPOCH}' AS TIMESTAMP_NTZ))"
+        f"CASE WHEN {representable} THEN timestampadd(MILLISECOND, CAST(s AS BIGINT) * {MILLIS_PER_DAY} + {ticks}, "
+        f"CAST('{SERIAL_EPOCH}' AS TIMESTAMP_NTZ)) END"
     )
     parts = "split(t, '[-/ T:.]')"
 
     def part(i: int) -> str:
-        return f"coalesce(CAST(get({parts}, {i}) AS INT), 0)"
+        return f"coalesce(TRY_CAST(get({parts}, {i}) AS INT), 0)"
 
     iso = f"t RLIKE '{ISO_FORM.replace(chr(92), chr(92) * 2)}'"
     us = f"(NOT {iso} AND t RLIKE '{MONTH_FIRST_FORM.replace(chr(92), chr(92) * 2)}')"
-    millis = f"coalesce(CAST(rpad(CASE WHEN {iso} THEN get({parts}, 6) END, 3, '0') AS INT), 0)"
+    millis = f"coalesce(TRY_CAST(rpad(CASE WHEN {iso} THEN get({parts}, 6) END, 3, '0') AS INT), 0)"
     ms_ticks = f"FLOOR((10 * FLOOR((3 * {millis} + 5) / 10) + 1) / 3)"
     base = (f"try_make_timestamp_ntz(CASE WHEN {iso} THEN {part(0)} ELSE {part(2)} END, "
             f"CASE WHEN {iso} THEN {part(1)} ELSE {part(0)} END, CASE WHEN {iso} THEN {part(2)} ELSE {part(1)} END, "

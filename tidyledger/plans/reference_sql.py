@@ -15,7 +15,8 @@ def _serial(x: str) -> str:
     """Serial date to timestamp: truncated days and milliseconds, milliseconds rounded to ticks."""
     ms = f"trunc(({x} - trunc({x})) * 1000 * 60 * 60 * 24)::BIGINT"
     ms2 = f"floor((10 * floor((3 * {ms} + 5) / 10) + 1) / 3)::BIGINT"
-    return f"(TIMESTAMP '1899-12-30' + to_milliseconds(trunc({x})::BIGINT * 86400000 + {ms2}))"
+    ts = f"TIMESTAMP '1899-12-30' + to_milliseconds(trunc({x})::BIGINT * 86400000 + {ms2})"
+    return f"(CASE WHEN {x} >= -693593 AND {x} < 2958466 THEN {ts} END)"
 
 
 def _paid(t: str) -> str:
