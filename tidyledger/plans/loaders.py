@@ -159,13 +159,14 @@ def plain_load(lines: DataFrame, stored: Mapping[str, DataFrame],
     """Run the seven loaders in load order, each seeing the rows the earlier ones added.
 
     Returns (new rows per table, table contents afterwards). Nothing is written: the tables
-    afterwards are the stored rows plus the new rows. New-row sets that later steps read more
-    than once are frozen, so every later step sees the same keys.
+    afterwards are the stored rows plus the new rows. Key-numbered rows come from frozen tables
+    and the staff name map is frozen, so every later step sees the same keys.
     """
     new: dict[str, DataFrame] = {}
     after = dict(stored)
 
-    new["staff"] = freeze(load_staff(lines, stored["staff"], collation))
+    # Numbered from frozen rows inside assign_keys, so every later read sees the same keys.
+    new["staff"] = load_staff(lines, stored["staff"], collation)
     after["staff"] = stored["staff"].unionByName(new["staff"])
     new["services"] = load_services(lines, stored["services"])
     after["services"] = stored["services"].unionByName(new["services"])
