@@ -161,3 +161,12 @@ def test_scope_to_batch_matches_brute_force(spark, sf001):
     got = [tuple(r) for r in jobs.scope_to_batch(spark, sf001).collect()]
     assert_same_rows(got, expected, "scope_to_batch")
     assert expected
+
+
+def test_shred_json_matches_reference(spark, sf001):
+    expected = []
+    for path, payload in _files(sf001):
+        _, text = ref.envelope(ref.decode(payload))
+        for i, row in enumerate(ref.parse(text) or []):
+            expected.append((path, i, *row))
+    assert_same_rows([tuple(r) for r in jobs.shred_json(spark, sf001).collect()], expected, "shred_json")
