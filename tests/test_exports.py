@@ -170,3 +170,10 @@ def test_shred_json_matches_reference(spark, sf001):
         for i, row in enumerate(ref.parse(text) or []):
             expected.append((path, i, *row))
     assert_same_rows([tuple(r) for r in jobs.shred_json(spark, sf001).collect()], expected, "shred_json")
+
+
+def test_unknown_keys_on_edge_documents(spark, edge_files):
+    docs = exports.repair_envelope(exports.decode_exports(edge_files))
+    got = [tuple(r) for r in exports.unknown_keys(docs).collect()]
+    assert_same_rows(got, ref.unknown_keys(list(EDGE_DOCS.items())), "edge unknown keys")
+    assert ("wrong_case_key.json", "mã dv", 1) in got

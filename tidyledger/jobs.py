@@ -90,7 +90,8 @@ def stage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New staff rows: spellings of the four roles grouped by name equality, minus stored names, keyed after the stored maximum."""
+    """New staff rows: spellings of the four roles grouped by name equality, minus stored names, keyed
+    after the stored maximum."""
     return loaders.load_staff(staged_lines(spark, tables_dir), registry(spark, tables_dir, "staff"))
 
 
@@ -111,7 +112,8 @@ def _staff_names(spark: SparkSession, tables_dir: str, lines: DataFrame) -> Data
 
 
 def load_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Receipt rows with the cashier resolved to a staff key and the payment text parsed; receipts without a cashier are left out."""
+    """Receipt rows with the cashier resolved to a staff key and the payment text parsed; receipts without
+    a cashier are left out."""
     lines = staged_lines(spark, tables_dir)
     names = _staff_names(spark, tables_dir, lines)
     return loaders.load_receipts(lines, bounded_broadcast(names), empty_table(spark, "receipts"))
@@ -134,7 +136,8 @@ def load_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_service_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Billed lines per visit with missing waivers read as 0, identical lines collapsed, numbered by a dense surrogate key."""
+    """Billed lines per visit with missing waivers read as 0, identical lines collapsed, numbered by a
+    dense surrogate key."""
     lines = staged_lines(spark, tables_dir)
     return loaders.load_service_details(lines, _new_visits(spark, tables_dir, lines),
                                         empty_table(spark, "service_details"))

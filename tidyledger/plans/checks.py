@@ -12,7 +12,7 @@ from tidyledger.functions.dates import parse_payment_time
 from tidyledger.operators import quality
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.plans.reports import RECEIPT_HEADER, patient_rows, service_variants
-from tidyledger.plans.schema import LOAD_ORDER, PATIENTS, REPORT_ORDER, SERVICES, TABLES
+from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER, SERVICES, TABLES
 from tidyledger.session import freeze
 
 
@@ -92,5 +92,3 @@ def quarantine_counts(flagged: DataFrame) -> DataFrame:
     return one.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("reason"), F.col(n).cast("long").alias("lines")) for n in names])).alias("_r")).select("_r.*")
 
-
-PATIENT_COLUMNS = PATIENTS.column_names
