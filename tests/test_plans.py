@@ -35,3 +35,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_staff_lookup_is_broadcast(spark, sf001):
     plan = _plan(jobs.lookup_roles(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["load_visits", "load_service_details", "billing_lines_view", "check_primary_key"])
+def test_only_windows_are_over_partition_counts(spark, sf001, name):
+    """Key numbering uses one window over one row per partition; no window spans a whole table."""
+    blocks = _plan(getattr(jobs, name)(spark, sf001)).split("\n\n")
+    windows = [b for b in blocks if b.lstrip().startswith("(") and b.split("\n", 1)[0].strip().endswith(" Window")]
+    assert windows, name
+    for block in windows:
+        assert "Input [2]: [_part" in block, block
