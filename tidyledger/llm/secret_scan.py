@@ -33,8 +33,8 @@ WORD_COST = {w: log10(i + 2) for i, w in enumerate(dict.fromkeys(WORDS))}
 LONGEST = max(map(len, WORD_COST))
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEY = {a + b for row in ROWS for way in (row, row[::-1]) for a, b in zip(way, way[1:], strict=False)}
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01]))?"
-                  r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|[12]\d|3[01])[-/.](?:19|20)?\d\d")
+DAY, MONTH = "(?:[12][0-9]|3[01]|0?[1-9])", "(?:1[0-2]|0?[1-9])"
+DATE = re.compile(rf"(?:19|20)[0-9]{{2}}(?:[-/.]?{MONTH}[-/.]?{DAY})?|{DAY}[-/.]{DAY}[-/.](?:19|20)?[0-9]{{2}}")
 
 
 def _char_cost(c: str) -> float:
