@@ -103,8 +103,8 @@ def train_finder(examples: int = 4000, seed: int = 7) -> dict[str, BoostedTrees]
     rng, models = random.Random(seed), {}
     for kind, forms in FORMS.items():
         rows, labels = [], []
-        for i in range(examples):
-            personal = i % 8 < 3
+        for _ in range(examples):
+            personal = rng.random() < 0.4
             span = "".join(rng.choice("0123456789") if c == "#" else rng.choice("etaoinshrdlu") if c == "@" else c
                            for c in rng.choice(forms[not personal]).replace(" @ ", "\0")).replace("\0", " @ ")
             lead = rng.choice(["lorem ipsum ", "ut enim. ", ""]) + rng.choice(LEADS[personal])
