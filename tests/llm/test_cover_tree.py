@@ -9,6 +9,7 @@ from tidyledger.llm import cover_tree
 @pytest.mark.parametrize("block_rows", [4096, 9])
 def test_equals_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(cover_tree, "SHARD_ROWS", 300)
+    monkeypatch.setattr(cover_tree, "LEAF", 20)
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(6, 16)) * 0.4
     vectors = (centers[rng.integers(0, 6, 900)] + rng.normal(size=(900, 16)) * 0.05).astype(np.float32)

@@ -10,7 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 32
+#: Points in a leaf: one matrix product compares two leaves, which costs less than descending further.
+LEAF = 256
+LONELY = 16
 SHARD_ROWS = 8192
 QUERY_BLOCK = 4096
 SHRINK = 1.5
@@ -29,7 +31,7 @@ class Node:
             return
         scale, rest, alone = self.radius / SHRINK, members, []
         missed = 0
-        while len(rest) and missed < LEAF:
+        while len(rest) and missed < LONELY:
             near = away <= scale
             missed = missed + 1 if near.sum() == 1 else 0
             if missed:
@@ -80,7 +82,12 @@ class TopK:
     def _compare(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         scores = self.vectors[rows] @ vectors.T
         scores[self.ids[rows][:, None] == ids[None, :]] = -np.inf
-        scores = np.hstack([self.scores[rows], scores])
+        better = (scores >= self.scores[rows, -1:]) & (scores > -np.inf)  # equal scores may have smaller ids
+        row, column = better.any(1), better.any(0)
+        if not row.any():
+            return
+        rows, ids = rows[row], ids[column]
+        scores = np.hstack([self.scores[rows], scores[np.ix_(row, column)]])
         found = np.hstack([self.found[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
         found[np.isneginf(scores)] = NO_ID
         best = np.lexsort((found, -scores), axis=1)[:, :self.k]
