@@ -33,4 +33,6 @@ def test_odd_texts_have_scores(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, quality string")
     scores = [r.quality_score for r in line_crf.with_quality(docs, model).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
-    assert line_crf.train_quality(docs.where("false").withColumn("quality", F.lit(1))).stay == 0
+    labels = spark.createDataFrame([(1, 1), (3, 1), (4, 0), (None, 1), (9, None)], "doc_id long, quality int")
+    assert line_crf.train_quality(docs, labels).weights.any()
+    assert not line_crf.train_quality(docs, labels.limit(0)).weights.any()

@@ -132,23 +132,26 @@ def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 300, decay: float
     return LineCrf(theta[:-1], float(theta[-1]))
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  documents_per_label: int = 1500, lines_per_document: int = 40) -> LineCrf:
-    """Fit on a bounded sample of ``labelled``: per label, the documents with the smallest text hashes,
-    each with its first lines. Rows without text or label are left out. Scoring reads whole texts.
+def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality", documents_per_label: int = 1500, lines_per_document: int = 40) -> LineCrf:
+    """Fit on a bounded sample: per label, the documents whose ids have the smallest hashes, each with its
+    first lines. Scoring reads whole texts.
+
+    Only the sample's ids are sent to the documents, so no text is shuffled. Rows without id, text or
+    label are left out; a document with two labels counts for both.
     """
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([line_features(t)[0][:lines_per_document].tobytes() for t in texts.to_pylist()], pa.binary())
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "text is not null")
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     found = []
     for label in (0, 1):
-        sample = rows.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(documents_per_label)
+        sample = named.where(F.col("label") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(documents_per_label)
         found += [(np.frombuffer(r.f).reshape(-1, N_FEATURES), label)
-                  for r in sample.select(features("text").alias("f")).collect()]
+                  for r in texts.join(F.broadcast(sample), "id").select(features("text").alias("f")).collect()]
     return fit(found)
 
 

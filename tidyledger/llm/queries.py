@@ -55,8 +55,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def quality_model(spark: SparkSession, tables_dir: str) -> line_crf.LineCrf:
     """The line model, fitted on labelled documents that are not held out."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out())
-    return line_crf.train_quality(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return line_crf.train_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels").where(~held_out()))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
