@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 # Name equality used for staff names: canonically equivalent forms (NFC/NFD) are equal, case and
 # trailing spaces are ignored, accents and leading spaces count. ICU's case-insensitive,
-# right-trimming collation implements exactly that comparison inside the JVM.
+# right-trimming collation compares so inside the JVM, but also takes characters for equal that only
+# look alike or don't show (full-width letters, superscripts, no-break and zero-width spaces, ligatures).
 DEFAULT_COLLATION = "UNICODE_CI_RTRIM"
 
+# Letters of alphabets with case and their accents, without ligatures and the like: of these, the
+# collation takes none for equal but for case and composition.
+_PLAIN_LETTERS = r"[a-z\u00C0-\u024F\u0300-\u052F\u1E00-\u1FFF&&[^\u00DF\u00E6\u0153\u0133\u0140\u0149\u017F\u01C4-\u01CC\u01F1-\u01F3\u1E9A-\u1E9F]]+"
+
 _ENVELOPE_BLANKS = " \t\r\n"
 
 
@@ -29,9 +34,16 @@ def code_points(c: Column | str) -> Column:
 
 
 def name_key(c: Column | str, collation: str | None = DEFAULT_COLLATION) -> Column:
-    """A comparison key for names: equal keys mean equal names. ``None`` means exact (binary) text."""
+    """A comparison key for names: equal keys mean equal names. ``None`` means exact (binary) text.
+
+    Beside the collated name stands the name's outline: each run of plain letters as one ``x``, every
+    other character as it is. Names that the collation merges wrongly differ there.
+    """
     c = _col(c)
-    return c if collation is None else F.collate(c, collation)
+    if collation is None:
+        return c
+    outline = F.regexp_replace(F.lower(F.rtrim(c)), _PLAIN_LETTERS, "x")
+    return F.when(c.isNotNull(), F.struct(F.collate(c, collation).alias("name"), outline.alias("outline")))
 
 
 def trim_envelope(c: Column | str) -> Column:

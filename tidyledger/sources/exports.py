@@ -9,7 +9,7 @@ no shuffle.
 Parsing uses ``from_json`` on the JVM. Plain JSON readers stop after the first complete value
 or drop records silently on these files, so the document is parsed inside a wrapper object
 ``{"rows": <document>, "end": true}``: only a document that is exactly one JSON value leaves
-``end`` set. Every field is read as text first and then checked, so that a value that does not
+``end`` set and adds no member of its own. Every field is read as text first and then checked, so that a value that does not
 convert rejects its whole file instead of becoming NULL. Numeric fields are read as VARIANT,
 which keeps the JSON type of each value, so a quoted number can be told from a number.
 """
@@ -26,10 +26,11 @@ from tidyledger.plans.schema import EXPORT_FIELDS, SERIAL_DATE_COLUMNS
 
 BOM = "﻿"
 BOM_BYTES = b"\xff\xfe"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Reasons a file is rejected.
 BROKEN_ENVELOPE = "one outer bracket missing"
+UNDECODABLE = "not whole UTF-16 characters"
 NOT_AN_ARRAY = "not exactly one JSON array of objects"
 BAD_VALUE = "a field value does not convert to its type"
 
@@ -78,8 +79,10 @@ def has_bom(payload: Column | str) -> Column:
 
 def decode_exports(files: DataFrame, payload: str = "payload", encoding: str = "UTF-16LE") -> DataFrame:
     """(path, text): payload decoded (UTF-16 little-endian by default) with one leading byte-order
-    mark removed. White space, line breaks and content are kept as they are."""
-    raw = F.decode(F.col(payload), encoding)
+    mark removed. White space, line breaks and content are kept as they are. A UTF-16 payload with half
+    a character at its end has NULL text."""
+    whole = F.octet_length(payload) % 2 == 0 if encoding.upper().startswith("UTF-16") else F.lit(True)
+    raw = F.decode(F.when(whole, F.col(payload)), encoding)
     text = F.when(raw.startswith(BOM), F.expr("substring(_raw, 2)")).otherwise(F.col("_raw"))
     return (files.withColumn("_raw", raw)
             .withColumn("text", text)
@@ -89,10 +92,11 @@ def decode_exports(files: DataFrame, payload: str = "payload", encoding: str = "
 def repair_envelope(docs: DataFrame, text: str = "text") -> DataFrame:
     """Trim spaces, tabs, CR and LF at both ends, then classify the envelope:
     'array' (starts with [ and ends with ]), 'wrapped' (both missing: brackets added) or
-    'broken' (one missing: text NULL). Whether the text is valid JSON is not judged here."""
+    'broken' (one missing: text NULL); 'undecodable' if there is no text. Whether the text is valid JSON is not judged here."""
     t = trim_envelope(F.col(text))
     starts, ends = t.startswith("["), t.endswith("]")
-    envelope = (F.when(starts & ends, F.lit("array"))
+    envelope = (F.when(t.isNull(), F.lit("undecodable"))
+                .when(starts & ends, F.lit("array"))
                 .when(~starts & ~ends, F.lit("wrapped"))
                 .otherwise(F.lit("broken")))
     repaired = (F.when(envelope == "array", t)
@@ -104,6 +108,11 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"rows":'), text, F.lit(',"end":true}'))
 
 
+def _alone(text: Column) -> Column:
+    """Whether the document adds no members to the object that it is wrapped in."""
+    return F.json_object_keys(_wrapped(text)) == F.array(F.lit("rows"), F.lit("end"))
+
+
 def parse_typed(text: Column) -> Column:
     """The document as a struct of ``rows`` (each export field as text) and ``end``."""
     return F.from_json(_wrapped(text), _TYPED_DOC, _JSON_OPTIONS)
@@ -137,9 +146,11 @@ def classify_documents(repaired: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_doc`` (the parsed document), ``accepted``, ``reason`` and ``records`` per file."""
     df = repaired.withColumn("_doc", parse_typed(F.col(text)))
     rows = F.col("_doc.rows")
-    whole = F.col("_doc.end").eqNullSafe(F.lit(True)) & rows.isNotNull() & F.forall(rows, lambda r: r.isNotNull())
+    whole = (F.col("_doc.end").eqNullSafe(F.lit(True)) & _alone(F.col(text)).eqNullSafe(F.lit(True))
+             & rows.isNotNull() & F.forall(rows, lambda r: r.isNotNull()))
     values_ok = F.forall(rows, _value_converts)
     reason = (F.when(F.col("envelope") == "broken", F.lit(BROKEN_ENVELOPE))
+              .when(F.col("envelope") == "undecodable", F.lit(UNDECODABLE))
               .when(~whole, F.lit(NOT_AN_ARRAY))
               .when(~values_ok, F.lit(BAD_VALUE)))
     return (df.withColumn("reason", reason)
@@ -157,8 +168,11 @@ def _typed_field(row: Column, key: str, col: str, typ: str, max_len: int | None)
 def shred_json(repaired: DataFrame, text: str = "text") -> DataFrame:
     """One typed row per object of each accepted document: (path, ordinal, 35 export fields),
     serial dates still doubles. Broken or rejected documents give no rows."""
-    classified = classify_documents(repaired, text).filter("accepted")
-    exploded = classified.select("path", F.posexplode("_doc.rows").alias("ordinal", "_row"))
+    # Rejected documents explode to one row without an ordinal. A filter on ``accepted`` instead would be
+    # pushed below the parse and repeat it for every condition.
+    classified = classify_documents(repaired, text)
+    exploded = classified.select("path", F.posexplode_outer(F.when(F.col("accepted"), F.col("_doc.rows")))
+                                 .alias("ordinal", "_row")).filter("ordinal is not null")
     row = F.col("_row")
     return exploded.select("path", F.col("ordinal").cast("int"),
                            *[_typed_field(row, *f) for f in EXPORT_FIELDS])
@@ -193,7 +207,7 @@ def unknown_keys(repaired: DataFrame, text: str = "text") -> DataFrame:
     doc = parse_loose(F.col(text))
     parsed = repaired.withColumn("_doc", doc)
     rows = F.col("_doc.rows")
-    whole = (F.col("_doc.end").eqNullSafe(F.lit(True)) & rows.isNotNull()
+    whole = (F.col("_doc.end").eqNullSafe(F.lit(True)) & _alone(F.col(text)) & rows.isNotNull()
              & F.forall(rows, lambda r: r.isNotNull() & F.json_object_keys(r).isNotNull()))
     objects = parsed.filter(whole).select("path", F.posexplode(rows).alias("_i", "_obj"))
     keys = objects.select("path", "_i", F.explode(F.array_distinct(F.json_object_keys("_obj"))).alias("json_key"))

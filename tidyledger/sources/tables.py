@@ -14,11 +14,6 @@ class SchemaMismatch(ValueError):
     """A stored table's files disagree with its declared schema."""
 
 
-# (paths, schema) pairs already checked in this process, so repeated reads of one table in a job
-# merge the footers once.
-_CHECKED: set[tuple[tuple[str, ...], str]] = set()
-
-
 def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet files with a declared schema, failing when their columns disagree with it.
 
@@ -27,10 +22,7 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
     Extra columns are ignored. Columns come back in declared order.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    token = (tuple(paths), schema.json())
-    if token not in _CHECKED:
-        check_schema(spark, paths, schema)
-        _CHECKED.add(token)
+    check_schema(spark, paths, schema)  # at every read: the files may have been replaced since the last
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
