@@ -29,7 +29,9 @@ def luhn(digits):
 def test_redaction_of_odd_texts(spark):
     texts = {"mail a.b@c.example.org now": "mail [EMAIL] now", "é 10.0.0.1, +1 (217) 555-0143.": "é [IP], [PHONE].",
              "card 4111-1111-1111-1111": "card [CARD]", "call me: (217) 555-0143 today": "call me: [NUMBER] today",
-             "order 4111111111111112 on 2024-01-31": None, "": None, None: None, "version 1.2.3, page 300": None}
+             "order 4111111111111112 on 2024-01-31": None, "": None, None: None, "version 1.2.3, page 300": None,
+             "they met at noon. Everybody left": None, "laughingly at somebodyelse. Nevertheless it": None,
+             "write to jane.roe (at) example (dot) org": "write to [CONTACT]"}
     docs = spark.createDataFrame([(t, "x") for t in texts], "text string, kind string")
     found = pii.redacted(docs)
     assert found.columns == docs.columns

@@ -79,11 +79,11 @@ def features(text: str, start: int, end: int) -> list[float]:
     return [len(span), len(digits), len(groups), max(groups), min(groups), groups[0], groups[-1], span.count("-"),
             span.count(" "), span.count("."), span.count("/"), span.count(":"), span.count("("), span[0] == "+",
             len(digits) > 12 and passes_luhn(digits), "@" in span, "(" in span and "t)" in span, "[" in span,
-            " dot " in span, " at " in span, *(bool(c.search(before)) for c in CUE.values()),
+            " dot " in span, " at " in span, ". " in span or ".\n" in span, *(bool(c.search(before)) for c in CUE.values()),
             text[end:end + 1].isalnum(), before[-1:].isalnum() or before[-1:] in tuple("$€£#.-=")]
 
 
-#: Made-up forms to learn from: # is a digit, @ a letter. The first lists are personal, the second are not.
+#: Made-up forms to learn from: # is a digit, @ one to three letters. The first lists are personal, the second are not.
 FORMS = {
     "number": (["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "0#### ######", "0## #### ####",
                 "1-###-###-####", "###-##-####", "## ## ## ## ##", "0#-##-##-##-##"],
@@ -92,7 +92,7 @@ FORMS = {
                 "##########", "#### ####", "####-##-## ##:##:##", "############", "#############", "##.##.####"]),
     "contact": (["@@@@@@ (at) @@@@@@@ (dot) @@@", "@@@@.@@@@@ [at] @@@@@@ [dot] @@@", "@@@@@## at @@@@@@ dot @@@",
                  "@@@@@@ @ @@@@@@@.@@@", "@@@@@(at)@@@@@@.@@@"],
-                ["@@@@ at @@@@. @@@@@", "@@@@@@ at @@@. @@", "@@@@@ at @@@@@@@ . @@@", "@@ at @@.@@@@@@"]),
+                ["@@@@ at @@@@. @@@@@", "@@@@@@ at @@@. @@", "@@@@@ at @@@@@@@ . @@@", "@@ at @@.\n@@@@@@", "@@@@@@@@ at @@@@@@@@@. @@@@@@@@"]),
 }
 LEADS = {True: ["call me: ", "phone ", "my mobile is ", "tel. ", "mail: ", "reach me at ", "", "", ""],
          False: ["order ", "invoice no. ", "total ", "on ", "version ", "ref ", "we met ", "", "", "", "", ""]}
@@ -105,7 +105,7 @@ def train_finder(examples: int = 4000, seed: int = 7) -> dict[str, BoostedTrees]
         rows, labels = [], []
         for _ in range(examples):
             personal = rng.random() < 0.4
-            span = "".join(rng.choice("0123456789") if c == "#" else rng.choice("etaoinshrdlu") if c == "@" else c
+            span = "".join(rng.choice("0123456789") if c == "#" else "".join(rng.choices("etaoinshrdlu", k=rng.randrange(1, 4))) if c == "@" else c
                            for c in rng.choice(forms[not personal]).replace(" @ ", "\0")).replace("\0", " @ ")
             lead = rng.choice(["lorem ipsum ", "ut enim. ", ""]) + rng.choice(LEADS[personal])
             text = lead + span + rng.choice([" ", ".", ", ", "\n"]) + "dolor"
