@@ -76,12 +76,16 @@ def test_golden_export(spark, golden):
     assert sum(d[2] for d in details) == 300.0
 
 
-def test_validated_load_writes_nothing_on_violation(spark, golden):
+def test_validated_load_writes_all_or_nothing(spark, golden):
     wh = _warehouse(spark)
     report = validated_load(wh, golden)
     # Visits on receipt 100 are fine, but the orphan check passes: every visit's receipt loads.
     assert report.violations["visits"] == 0
-    assert report.written == all(v == 0 for v in report.violations.values())
+    assert report.written and not any(report.violations.values())
+    plain = _warehouse(spark)
+    plain_load_into(plain, golden)
+    assert _contents(wh) == _contents(plain) and all(_contents(wh).values())
+    assert not any(validated_load(wh, golden).new_rows.values())
     broken = golden.withColumn("cashier", F.when(F.col("receipt_no") == 102, F.lit(None)).otherwise(F.col("cashier")))
     wh2 = _warehouse(spark)
     report2 = validated_load(wh2, broken)

@@ -10,7 +10,6 @@ from tidyledger.functions.text import (
     DEFAULT_COLLATION,
     code_points,
     cut_text,
-    lacks_brackets,
     name_key,
     trim_envelope,
     wrap_text,
@@ -20,7 +19,6 @@ __all__ = [
     "DEFAULT_COLLATION",
     "code_points",
     "cut_text",
-    "lacks_brackets",
     "name_key",
     "parse_payment_time",
     "register_sql_functions",

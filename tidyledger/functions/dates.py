@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 # read in a time zone).
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 MILLIS_PER_DAY = 86_400_000
-# Serial day numbers of 0001-01-01 and of the day after 9999-12-31.
-SERIAL_MIN_DAYS = -693_593.0
-SERIAL_MAX_DAYS = 2_958_466.0
+UNIX_EPOCH = "1970-01-01 00:00:00"
+UNIX_EPOCH_SERIAL = 25_569
+# Serials between these convert: 2^63 microseconds around 1970-01-01, all that a timestamp can hold.
+SERIAL_MIN_DAYS = -106_726_422.0
+SERIAL_MAX_DAYS = 106_777_560.0
 
 
 def _col(c: Column | str) -> Column:
@@ -38,14 +40,12 @@ def serial_to_timestamp(c: Column | str) -> Column:
     order days -> ms -> s -> min -> h, then milliseconds are rounded to ticks. NULL stays NULL.
     """
     s = _col(c)
-    # Serials outside years 1-9999 (and NaN or infinities) give NULL instead of failing the job
-    # or producing timestamps other systems cannot read.
-    representable = (s >= F.lit(SERIAL_MIN_DAYS)) & (s < F.lit(SERIAL_MAX_DAYS))
-    s = F.when(representable, s)
+    # No timestamp can hold the others (or NaN, or infinities); ``unconvertible_dates`` lists them.
+    s = F.when((s > F.lit(SERIAL_MIN_DAYS)) & (s < F.lit(SERIAL_MAX_DAYS)), s)
     days = s.cast("long")
     ms = ((((s - days) * F.lit(1000.0)) * F.lit(60.0)) * F.lit(60.0) * F.lit(24.0)).cast("long")
-    total_ms = days * F.lit(MILLIS_PER_DAY) + round_to_ticks(ms)
-    return F.timestamp_add("MILLISECOND", total_ms, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+    total_ms = (days - UNIX_EPOCH_SERIAL) * F.lit(MILLIS_PER_DAY) + round_to_ticks(ms)
+    return F.timestamp_add("MILLISECOND", total_ms, F.lit(UNIX_EPOCH).cast("timestamp_ntz"))
 
 
 # Accepted payment time forms; the whole text must match (\z: no trailing line break either).
@@ -95,12 +95,12 @@ def register_sql_functions(spark) -> None:
     any built-in expression, not Python UDFs.
     """
     ms = "CAST((((s - CAST(s AS BIGINT)) * 1000.0) * 60.0) * 60.0 * 24.0 AS BIGINT)"
-    representable = f"s >= {SERIAL_MIN_DAYS} AND s < {SERIAL_MAX_DAYS}"
+    representable = f"s > {SERIAL_MIN_DAYS} AND s < {SERIAL_MAX_DAYS}"
     ticks = f"FLOOR((10 * FLOOR((3 * {ms} + 5) / 10) + 1) / 3)"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION serial_to_timestamp(s DOUBLE) RETURNS TIMESTAMP_NTZ RETURN "
-        f"CASE WHEN {representable} THEN timestampadd(MILLISECOND, CAST(s AS BIGINT) * {MILLIS_PER_DAY} + {ticks}, "
-        f"CAST('{SERIAL_EPOCH}' AS TIMESTAMP_NTZ)) END"
+        f"CASE WHEN {representable} THEN timestampadd(MILLISECOND, (CAST(s AS BIGINT) - {UNIX_EPOCH_SERIAL}) * {MILLIS_PER_DAY} + {ticks}, "
+        f"CAST('{UNIX_EPOCH}' AS TIMESTAMP_NTZ)) END"
     )
     parts = "split(t, '[-/ T:.]')"
 

@@ -51,12 +51,6 @@ def trim_envelope(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(_ENVELOPE_BLANKS))
 
 
-def lacks_brackets(c: Column | str) -> Column:
-    """True when the text neither starts with ``[`` nor ends with ``]``."""
-    c = _col(c)
-    return ~c.startswith("[") & ~c.endswith("]")
-
-
 def wrap_text(c: Column | str, prefix: str, suffix: str) -> Column:
     """``prefix + c + suffix``; NULL in gives NULL out."""
     return F.concat(F.lit(prefix), _col(c), F.lit(suffix))

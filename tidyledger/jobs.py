@@ -8,6 +8,9 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tidyledger.operators import quality, relational
 from tidyledger.operators.keys import assign_keys as _assign_keys
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.operators.relational import union_roles as _union_roles
-from tidyledger.plans import checks, loaders, reports
+from tidyledger.plans import checks, histories, loaders, reports, withdrawal
 from tidyledger.plans.pipeline import plain_load_into, validated_load
 from tidyledger.plans.schema import (
     EXPORT_FILE_SCHEMA,
@@ -31,7 +34,7 @@ from tidyledger.plans.schema import (
 )
 from tidyledger.plans.staging import stage_lines as _stage_lines
 from tidyledger.plans.staging import write_staging
-from tidyledger.session import freeze, scratch_path
+from tidyledger.session import finished, freeze, output_path, scratch, scratch_path
 from tidyledger.sources import exports
 from tidyledger.sources.tables import Warehouse, read_table
 from tidyledger.sources.tables import append_rows as _append_rows
@@ -75,18 +78,27 @@ def initial_state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def new_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
     """A warehouse whose staff, services and patients start from the registries' files."""
     base = {t: _path(tables_dir, r) for t, r in REGISTRIES.items()}
-    return Warehouse(spark, scratch_path(spark, label), base=base)
+    return Warehouse(spark, output_path(spark, label), base=base)
 
 
 def _materialized_staging(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     return write_staging(staged_lines(spark, tables_dir), scratch_path(spark, label))
 
 
+def _report(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that returns a finished report of a few rows and leaves no working copy behind."""
+    @wraps(job)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
+        with scratch(spark):
+            return finished(job(spark, tables_dir, *args, **kwargs))
+    return run
+
+
 # ---------------------------------------------------------------- staging and loaders
 
 def stage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the staged lines once and return the written table."""
-    return _materialized_staging(spark, tables_dir, "staged")
+    return write_staging(staged_lines(spark, tables_dir), output_path(spark, "staged"))
 
 
 def load_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +172,7 @@ def _plain_load(spark: SparkSession, tables_dir: str, lines: DataFrame):
     return loaders.plain_load(lines, initial_state(spark, tables_dir), DEFAULT_COLLATION)
 
 
+@_report
 def normalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged lines into the seven tables, validating every new row set before any write.
 
@@ -170,6 +183,7 @@ def normalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(report.rows(), "table_name string, new_rows bigint, violations bigint, written boolean")
 
 
+@_report
 def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the seven tables after the plain load, and the non-null profile of the lines."""
     lines = _materialized_staging(spark, tables_dir, "staged")
@@ -340,21 +354,28 @@ def attach_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- after the plain load
 
 def _loaded(spark: SparkSession, tables_dir: str):
-    lines = staged_lines(spark, tables_dir)
+    """Staged lines, written once, with the tables that the plain load makes of them on demand."""
+    lines = _materialized_staging(spark, tables_dir, "staged")
     new, after = _plain_load(spark, tables_dir, lines)
     return lines, new, after
 
 
+def _unnumbered_details(spark: SparkSession, lines: DataFrame, visits: DataFrame) -> DataFrame:
+    return loaders.service_detail_rows(lines, visits, empty_table(spark, "service_details"))
+
+
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values of the loaded tables that are NULL or held by several rows."""
     return checks.primary_key_violations(_loaded(spark, tables_dir)[2])
 
 
+@_report
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of every required column of the loaded tables."""
     return checks.not_null_violations(_loaded(spark, tables_dir)[2])
 
 
+@_report
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan counts of the nine references between the loaded tables."""
     return checks.foreign_key_violations(_loaded(spark, tables_dir)[2])
@@ -368,13 +389,13 @@ def orphan_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inflated_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts with several visits, whose billed lines are copied to each visit."""
     lines, new, _ = _loaded(spark, tables_dir)
-    return reports.inflated_receipts(lines, new)
+    return reports.inflated_receipts(lines, new["visits"], _unnumbered_details(spark, lines, new["visits"]))
 
 
 def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receipt: staged billing totals against the loaded service lines."""
     lines, new, _ = _loaded(spark, tables_dir)
-    return reports.reconcile_receipts(lines, new)
+    return reports.reconcile_receipts(lines, _unnumbered_details(spark, lines, new["visits"]))
 
 
 def billing_lines_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,14 +415,14 @@ def merge_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = registry(spark, tables_dir, "patients")
     new = loaders.load_patients(staged_lines(spark, tables_dir), stored)
     merged = stored.withColumn("origin", F.lit("stored")).unionByName(new.withColumn("origin", F.lit("new")))
-    path = scratch_path(spark, "patients-merged")
+    path = output_path(spark, "patients-merged")
     merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the staff registry into a stored table, append the new staff, read the table back."""
-    path = scratch_path(spark, "staff")
+    path = output_path(spark, "staff")
     registry(spark, tables_dir, "staff").write.parquet(path)
     stored = read_table(spark, path, STAFF.schema)
     new = freeze(loaders.load_staff(staged_lines(spark, tables_dir), stored))
@@ -411,34 +432,30 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine and clean loads
 
-def _flagged(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
-    return checks.flag_lines(lines, registry(spark, tables_dir, "patients"), registry(spark, tables_dir, "services"))
+def _quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged lines with their ``reasons``, written once, clean lines apart from quarantined ones."""
+    path = output_path(spark, "quarantine")
+    with scratch(spark):
+        lines = _materialized_staging(spark, tables_dir, "staged")
+        flagged = checks.flag_lines(lines, registry(spark, tables_dir, "patients"), registry(spark, tables_dir, "services"))
+        flagged.withColumn("clean", F.size("reasons") == 0).write.partitionBy("clean").parquet(path)
+    return spark.read.schema(flagged.schema.add("clean", "boolean")).parquet(path)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write quarantined lines with their reasons and clean lines for loading; count per reason."""
-    lines = _materialized_staging(spark, tables_dir, "staged")
-    root = scratch_path(spark, "quarantine")
-    _flagged(spark, tables_dir, lines).write.parquet(f"{root}/flagged")
-    flagged = spark.read.parquet(f"{root}/flagged")
-    flagged.filter(F.size("reasons") > 0).write.parquet(f"{root}/quarantined")
-    flagged.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{root}/clean")
-    return checks.quarantine_counts(flagged)
+    return checks.quarantine_counts(_quarantined(spark, tables_dir))
 
 
+@_report
 def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine bad lines, then run the validated load of the clean ones."""
-    lines = _materialized_staging(spark, tables_dir, "staged")
-    root = scratch_path(spark, "clean")
-    _flagged(spark, tables_dir, lines).write.parquet(f"{root}/flagged")
-    flagged = spark.read.parquet(f"{root}/flagged")
-    flagged.filter(F.size("reasons") > 0).write.parquet(f"{root}/quarantined")
-    flagged.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{root}/clean")
-    clean = spark.read.parquet(f"{root}/clean")
+    clean = _quarantined(spark, tables_dir).filter("clean").drop("reasons", "clean")
     report = validated_load(new_warehouse(spark, tables_dir, "clean-load"), clean)
     return spark.createDataFrame([r[:3] for r in report.rows()], "table_name string, new_rows bigint, violations bigint")
 
 
+@_report
 def batched_load_by_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two loads split by receipt (even numbers first) against one load of everything."""
     lines = _materialized_staging(spark, tables_dir, "staged")
@@ -451,6 +468,7 @@ def batched_load_by_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return two.join(single, "table_name")
 
 
+@_report
 def rerun_after_stop(spark: SparkSession, tables_dir: str, stopped_after: int = 4) -> DataFrame:
     """A plain load that stopped after ``stopped_after`` table appends, completed by a rerun."""
     lines = _materialized_staging(spark, tables_dir, "staged")
@@ -487,12 +505,8 @@ def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the export files: staged lines written once, rejected files listed with a reason."""
-    lines, status = exports.ingest_exports(export_files(spark, tables_dir))
-    root = scratch_path(spark, "ingest")
-    status.select("path", "accepted", "reason", "records").write.parquet(f"{root}/files")
-    lines.write.parquet(f"{root}/lines")
-    return spark.read.parquet(f"{root}/lines")
+    """Ingest the export files: lines and file status (rejected files with a reason) written once."""
+    return _ingested(spark, tables_dir)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,15 +536,14 @@ def scope_to_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relational.scope_to_batch(details, visits, _ingested(spark, tables_dir), "visit_id", loaders.VISIT_MATCH)
 
 
+@_report
 def load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base load of the landed lines, then the export files loaded on top of it."""
     lines = _materialized_staging(spark, tables_dir, "staged")
     wh = new_warehouse(spark, tables_dir, "increment")
     plain_load_into(wh, lines)
     base = freeze(quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "base_rows"))
-    root = scratch_path(spark, "increment-lines")
-    _ingested(spark, tables_dir).write.parquet(root)
-    added = plain_load_into(wh, spark.read.parquet(root))
+    added = plain_load_into(wh, _ingested(spark, tables_dir))
     inc = spark.createDataFrame([(t, added[t]) for t in REPORT_ORDER], "table_name string, added_rows bigint")
     return base.join(inc, "table_name")
 
@@ -545,11 +558,12 @@ def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export files as a stream until all delivered files are processed."""
     from tidyledger.streaming.exports import read_ingested, stream_exports as _stream
-    root = scratch_path(spark, "stream-ingest")
+    root = output_path(spark, "stream-ingest")
     _stream(_export_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return read_ingested(spark, f"{root}/out")
 
 
+@_report
 def stream_load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base load of the landed lines, then export files loaded micro-batch by micro-batch."""
     from tidyledger.streaming.exports import stream_load
@@ -557,7 +571,7 @@ def stream_load_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, "stream-load")
     plain_load_into(wh, lines)
     base = freeze(quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "base_rows"))
-    root = scratch_path(spark, "stream-load")
+    root = output_path(spark, "stream-load")
     stream_load(_export_stream(spark, tables_dir), wh, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     after = quality.row_counts({t: wh.read(t) for t in REPORT_ORDER}).withColumnRenamed("row_count", "rows")
     return base.join(after, "table_name").select(
@@ -580,3 +594,35 @@ def staff_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per staff key, role and payment month after name equality."""
     lines = staged_lines(spark, tables_dir)
     return reports.staff_activity(lines, bounded_broadcast(_staff_names(spark, tables_dir, lines)))
+
+
+def patient_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients' unbroken stays with their cost and the days since the last one, to follow readmissions."""
+    return histories.patient_stays(staged_lines(spark, tables_dir))
+
+
+def service_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every service's dated versions, from the catalog and the billed lines."""
+    return histories.service_history(staged_lines(spark, tables_dir), registry(spark, tables_dir, "services"))
+
+
+def staff_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff keys whose name is spelt in several ways in the same month and department."""
+    lines = _materialized_staging(spark, tables_dir, "staged")
+    _, after = _plain_load(spark, tables_dir, lines)
+    names = freeze(loaders.spelling_map(lines, after["staff"]))
+    return histories.staff_namesakes(lines, bounded_broadcast(names), after["staff"])
+
+
+def withdraw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows that each landed file alone brought into the tables, and count them per file."""
+    lines = _materialized_staging(spark, tables_dir, "staged")
+    names = bounded_broadcast(_staff_names(spark, tables_dir, lines))
+    path = output_path(spark, "withdrawal")
+    withdrawal.rows_of_one_file(lines, names, initial_state(spark, tables_dir)).write.partitionBy("table_name").parquet(path)
+    return withdrawal.rows_per_file(lines, spark.read.parquet(path))
+
+
+def unconvertible_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines whose admission or discharge serial no timestamp can hold, so that staging leaves it empty."""
+    return reports.unconvertible_dates(landed_lines(spark, tables_dir))

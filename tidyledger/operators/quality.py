@@ -48,16 +48,19 @@ def check_not_null(df: DataFrame, cols: Sequence[str], table_name: str) -> DataF
     return stacked.select(F.lit(table_name).alias("table_name"), "r.column_name", "r.null_rows")
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL reference equals no parent key (NULL references pass)."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+def missing_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """(column, rows): non-NULL references that equal no parent key, with the child rows that hold them.
+
+    Child rows are counted per key first, so that a key on many rows is one row of the join.
+    """
+    held = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return held.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
                       child_name: str, parent_name: str) -> DataFrame:
     """(child, parent, orphans) for one reference."""
-    n = orphans(child.select(column), column, parent, parent_key).agg(F.count(F.lit(1)).alias("orphans"))
+    n = missing_keys(child, column, parent, parent_key).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans"))
     return n.select(F.lit(f"{child_name}.{column}").alias("child"), F.lit(parent_name).alias("parent"),
                     F.col("orphans").cast("long"))
 

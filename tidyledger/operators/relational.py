@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import DEFAULT_COLLATION, name_key
 
-# Small sides are broadcast only when their row count is checked to be at most this.
-BROADCAST_MAX_ROWS = 2_000_000
+# Small sides are broadcast only when their rows are checked to take at most this many bytes as text.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave the join to a shuffle.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only if its rows take at most ``max_bytes``; otherwise leave the join to a shuffle.
 
-    Counting runs a job, so pass frozen or cheap DataFrames.
+    Measuring is one aggregate over all tasks, so pass frozen or cheap DataFrames.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """One projection renaming ``{old: new}`` columns, in mapping order (other columns dropped)."""
-    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in mapping.items()])
+def spread_evenly(df: DataFrame, *by: str) -> DataFrame:
+    """Spread rows over all cores if one input split holds over twice its share of them.
+
+    A file with a single row group puts all its rows in one split, however many splits it has. Rows
+    go by the hash of ``by``, or in turn without it; input that is spread already is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    rows, busiest = (df.groupBy(F.spark_partition_id().alias("_part")).count()
+                     .agg(F.sum("count"), F.max("count")).first())
+    if not rows or busiest * cores <= 2 * rows:
+        return df
+    return df.repartition(max(cores, df.rdd.getNumPartitions()), *by)
 
 
 def default_null(c: Column | str, value) -> Column:
@@ -133,10 +143,3 @@ def scope_to_batch(child: DataFrame, parent: DataFrame, batch: DataFrame, key: s
     touched = require_values(batch.select(*on), on).distinct()
     parents = parent.select(key, *on).join(touched, on, "left_semi").select(key)
     return child.join(parents, key, "left_semi").select(*child.columns)
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

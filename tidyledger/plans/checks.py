@@ -42,43 +42,40 @@ def flag_lines(lines: DataFrame, patients: DataFrame, services: DataFrame) -> Da
     """Add ``reasons`` (array of the reasons a line would break the load; empty when clean).
 
     Line-level rules are column expressions. Key-level rules are decided once per distinct key
-    (patient, service code, receipt) by grouped counts over distinct rows, and the resulting
-    flag tables join back to the lines, by a checked broadcast when they are small enough.
+    (patient, service code, receipt); only keys that break one join back to the lines.
     """
-    stored_ids = patients.select("patient_id").distinct()
-    rows = patient_rows(lines)
-    patient_flags = (rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_variants"))
-                     .join(stored_ids.withColumn("_stored_patient", F.lit(True)), "patient_id", "left")
-                     .select("patient_id", "_stored_patient",
-                             (F.col("_stored_patient").isNull() & (F.col("_variants") >= 2)).alias("_patient_conflict")))
-
-    variants = service_variants(lines).drop("_lines")
-    stored = services.select(*SERVICES.column_names)
-    v, s = variants.alias("v"), stored.alias("s")
-    differs = F.lit(False)
-    for c in SERVICES.column_names[1:]:
-        differs = differs | ~F.col(f"v.{c}").eqNullSafe(F.col(f"s.{c}"))
-    per_code = (v.join(s, F.col("v.service_code") == F.col("s.service_code"), "left")
-                .groupBy(F.col("v.service_code").alias("service_code"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("s.service_code").isNotNull()).alias("_in_catalog"),
-                     F.max(F.col("s.service_code").isNotNull() & differs).alias("_differs")))
-    service_flags = per_code.select(
-        "service_code", (F.col("_differs") | (~F.col("_in_catalog") & (F.col("_n") >= 2))).alias("_service_conflict"))
-
-    receipt_flags = (lines.filter(F.col("receipt_no").isNotNull()).select("receipt_no", *RECEIPT_HEADER).distinct()
-                     .groupBy("receipt_no").agg((F.count(F.lit(1)) >= 2).alias("_receipt_conflict")))
-
-    df = (lines.join(bounded_broadcast(freeze(patient_flags)), "patient_id", "left")
-          .join(bounded_broadcast(freeze(service_flags)), "service_code", "left")
-          .join(bounded_broadcast(freeze(receipt_flags)), "receipt_no", "left"))
+    variants = patient_rows(lines).join(patients.select("patient_id"), "patient_id", "left_anti")
+    bad_patients = (variants.groupBy("patient_id")
+                    .agg((F.count(F.lit(1)) >= 2).alias("_patient_conflict"), F.max(F.isnull("full_name")).alias("_unnamed"))
+                    .filter("_patient_conflict or _unnamed"))
+
+    # A code of the catalog breaks the load only on lines that differ from the catalog's row.
+    version = F.struct(*SERVICES.column_names[1:])
+    catalog = services.groupBy("service_code").agg(F.collect_set(version).alias("_catalog"))
+    bad_services = (service_variants(lines).select("service_code", version.alias("_version"))
+                    .join(catalog, "service_code", "left")
+                    .groupBy("service_code").agg(
+                        F.count(F.lit(1)).alias("_n"), F.first("_catalog").alias("_catalog"),
+                        F.max(~F.coalesce(F.array_contains("_catalog", F.col("_version")), F.lit(True))).alias("_differs"))
+                    .filter("_differs or (_catalog is null and _n >= 2)")
+                    .select("service_code", "_catalog", F.lit(True).alias("_service_conflict")))
+
+    bad_receipts = (lines.filter(F.col("receipt_no").isNotNull()).select("receipt_no", *RECEIPT_HEADER).distinct()
+                    .groupBy("receipt_no").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
+                    .select("receipt_no", F.lit(True).alias("_receipt_conflict")))
+
+    df = (lines.join(bounded_broadcast(freeze(bad_patients)), "patient_id", "left")
+          .join(bounded_broadcast(freeze(bad_services)), "service_code", "left")
+          .join(bounded_broadcast(freeze(bad_receipts)), "receipt_no", "left"))
     has_receipt = F.col("receipt_no").isNotNull()
     rules = {
         "paid_at": has_receipt & parse_payment_time("paid_at_text").isNull(),
         "no_cashier": has_receipt & F.col("cashier").isNull(),
-        "no_name": F.col("patient_id").isNotNull() & F.col("full_name").isNull() & F.col("_stored_patient").isNull(),
-        "patient_conflict": F.coalesce(F.col("_patient_conflict"), F.lit(False)),
-        "service_conflict": F.coalesce(F.col("_service_conflict"), F.lit(False)),
-        "receipt_conflict": F.coalesce(F.col("_receipt_conflict"), F.lit(False)),
+        "no_name": F.col("_unnamed") & F.col("full_name").isNull(),
+        "patient_conflict": F.col("_patient_conflict"),
+        "service_conflict": F.col("_service_conflict")
+        & ~F.coalesce(F.array_contains("_catalog", version), F.lit(False)),
+        "receipt_conflict": F.col("_receipt_conflict"),
     }
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull())
     return df.select(*lines.columns, reasons.alias("reasons"))

@@ -17,7 +17,8 @@ Behaviour kept on purpose, because it is what the load has always done:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,42 +145,60 @@ def billed_lines(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def load_service_details(lines: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
-    """Billed lines per visit, matched by (patient_id, receipt_no), compared as a set."""
+def service_detail_rows(lines: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
+    """Billed lines per visit, matched by (patient_id, receipt_no), compared as a set, not yet numbered."""
     rows = attach_parent(billed_lines(lines), visits, VISIT_MATCH, "visit_id").select(
         *SERVICE_DETAILS.value_columns)
     stored = scope_to_batch(details, visits, lines, "visit_id", VISIT_MATCH)
-    fresh = except_existing(rows, stored.select(*SERVICE_DETAILS.value_columns))
+    return except_existing(rows, stored.select(*SERVICE_DETAILS.value_columns))
+
+
+def load_service_details(lines: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
+    """The rows of ``service_detail_rows``, keyed after the stored maximum."""
+    fresh = service_detail_rows(lines, visits, details)
     return assign_keys(fresh, "detail_id", SERVICE_DETAILS.value_columns, max_key(details, "detail_id")).select(
         *SERVICE_DETAILS.column_names)
 
 
+class OnDemand(Mapping[str, DataFrame]):
+    """Tables that are each computed when first asked for, and then kept."""
+
+    def __init__(self, make: Mapping[str, Callable[[], DataFrame]]):
+        self._make = make
+        self._made: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._made:
+            self._made[name] = self._make[name]()
+        return self._made[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._make)
+
+    def __len__(self) -> int:
+        return len(self._make)
+
+
 def plain_load(lines: DataFrame, stored: Mapping[str, DataFrame],
-               collation: str | None = DEFAULT_COLLATION) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Run the seven loaders in load order, each seeing the rows the earlier ones added.
+               collation: str | None = DEFAULT_COLLATION) -> tuple[Mapping[str, DataFrame], Mapping[str, DataFrame]]:
+    """What the seven loaders add, each seeing the rows the earlier ones added.
 
-    Returns (new rows per table, table contents afterwards). Nothing is written: the tables
-    afterwards are the stored rows plus the new rows. Key-numbered rows come from frozen tables
-    and the staff name map is frozen, so every later step sees the same keys.
+    Returns (new rows per table, table contents afterwards). No table is written: the tables
+    afterwards are the stored rows plus the new rows. Each is computed only when asked for, with those
+    it builds on. Keys are numbered from frozen rows, so every later read sees the same keys.
     """
-    new: dict[str, DataFrame] = {}
-    after = dict(stored)
-
-    # Numbered from frozen rows inside assign_keys, so every later read sees the same keys.
-    new["staff"] = load_staff(lines, stored["staff"], collation)
-    after["staff"] = stored["staff"].unionByName(new["staff"])
-    new["services"] = load_services(lines, stored["services"])
-    after["services"] = stored["services"].unionByName(new["services"])
-    new["patients"] = load_patients(lines, stored["patients"])
-    after["patients"] = stored["patients"].unionByName(new["patients"])
-
-    names = bounded_broadcast(freeze(spelling_map(lines, after["staff"], collation)))
-    new["receipts"] = load_receipts(lines, names, stored["receipts"])
-    after["receipts"] = stored["receipts"].unionByName(new["receipts"])
-    new["visits"] = load_visits(lines, names, stored["visits"])
-    after["visits"] = stored["visits"].unionByName(new["visits"])
-    new["diagnoses"] = load_diagnoses(lines, after["visits"], stored["diagnoses"])
-    after["diagnoses"] = stored["diagnoses"].unionByName(new["diagnoses"])
-    new["service_details"] = load_service_details(lines, after["visits"], stored["service_details"])
-    after["service_details"] = stored["service_details"].unionByName(new["service_details"])
+    @cache
+    def names() -> DataFrame:
+        return bounded_broadcast(freeze(spelling_map(lines, after["staff"], collation)))
+
+    new = OnDemand({
+        "staff": lambda: load_staff(lines, stored["staff"], collation),
+        "services": lambda: load_services(lines, stored["services"]),
+        "patients": lambda: load_patients(lines, stored["patients"]),
+        "receipts": lambda: load_receipts(lines, names(), stored["receipts"]),
+        "visits": lambda: load_visits(lines, names(), stored["visits"]),
+        "diagnoses": lambda: load_diagnoses(lines, after["visits"], stored["diagnoses"]),
+        "service_details": lambda: load_service_details(lines, after["visits"], stored["service_details"]),
+    })
+    after = OnDemand({t: lambda t=t: stored[t].unionByName(new[t]) for t in new})
     return new, after

@@ -16,7 +16,7 @@ def _serial(x: str) -> str:
     ms = f"trunc(({x} - trunc({x})) * 1000 * 60 * 60 * 24)::BIGINT"
     ms2 = f"floor((10 * floor((3 * {ms} + 5) / 10) + 1) / 3)::BIGINT"
     ts = f"TIMESTAMP '1899-12-30' + to_milliseconds(trunc({x})::BIGINT * 86400000 + {ms2})"
-    return f"(CASE WHEN {x} >= -693593 AND {x} < 2958466 THEN {ts} END)"
+    return f"(CASE WHEN {x} > -106726422 AND {x} < 106777560 THEN {ts} END)"
 
 
 def _paid(t: str) -> str:
@@ -371,11 +371,11 @@ pc AS (SELECT patient_id FROM pv WHERE patient_id NOT IN (SELECT patient_id FROM
        GROUP BY 1 HAVING count(*) >= 2),
 sv AS (SELECT DISTINCT service_code, service_name, unit, fee_type, fee_group, base_price, purchase_price, sale_price
        FROM staged WHERE service_code IS NOT NULL),
-sc AS (SELECT v.service_code FROM sv v JOIN service_catalog c USING (service_code)
-       WHERE (v.service_name, v.unit, v.fee_type, v.fee_group, v.base_price, v.purchase_price, v.sale_price)
-         IS DISTINCT FROM (c.service_name, c.unit, c.fee_type, c.fee_group, c.base_price, c.purchase_price, c.sale_price)
-       UNION SELECT service_code FROM sv WHERE service_code NOT IN (SELECT service_code FROM service_catalog)
-       GROUP BY 1 HAVING count(*) >= 2),
+sc AS (SELECT * FROM sv WHERE service_code IN (SELECT service_code FROM service_catalog)
+       EXCEPT SELECT service_code, service_name, unit, fee_type, fee_group, base_price, purchase_price, sale_price
+       FROM service_catalog
+       UNION SELECT * FROM sv WHERE service_code NOT IN (SELECT service_code FROM service_catalog)
+         AND service_code IN (SELECT service_code FROM sv GROUP BY 1 HAVING count(*) >= 2)),
 rc AS (SELECT receipt_no FROM (SELECT DISTINCT receipt_no, paid_at_text, cashier, admitted_at, discharged_at
                                FROM staged WHERE receipt_no IS NOT NULL) GROUP BY 1 HAVING count(*) >= 2),
 flags AS (SELECT *,
@@ -384,9 +384,12 @@ flags AS (SELECT *,
     patient_id IS NOT NULL AND full_name IS NULL
       AND patient_id NOT IN (SELECT patient_id FROM patient_registry) AS r_no_name,
     coalesce(patient_id IN (SELECT patient_id FROM pc), false) AS r_patient_conflict,
-    coalesce(service_code IN (SELECT service_code FROM sc), false) AS r_service_conflict,
+    EXISTS (SELECT 1 FROM sc WHERE sc.service_code = t.service_code
+      AND (sc.service_name, sc.unit, sc.fee_type, sc.fee_group, sc.base_price, sc.purchase_price, sc.sale_price)
+        IS NOT DISTINCT FROM (t.service_name, t.unit, t.fee_type, t.fee_group, t.base_price, t.purchase_price,
+                              t.sale_price)) AS r_service_conflict,
     coalesce(receipt_no IN (SELECT receipt_no FROM rc), false) AS r_receipt_conflict
-  FROM staged)"""
+  FROM staged t)"""
 
 
 QUARANTINE_REASON_COUNTS = f"""WITH {_quarantine_ctes(STAGED)}
@@ -525,3 +528,92 @@ roles AS (SELECT date_trunc('month', {_paid('paid_at_text')})::DATE AS month, r.
           WHERE r.spelling IS NOT NULL)
 SELECT m.staff_id, roles.role, roles.month, count(*) AS lines
 FROM roles JOIN spell_map m ON roles.spelling = m.spelling GROUP BY 1, 2, 3"""
+
+PATIENT_STAYS = f"""WITH {STAGED},
+known AS (SELECT *, admitted_at AS f, greatest(admitted_at, nullif(discharged_at, TIMESTAMP '1899-12-30')) AS t
+          FROM staged WHERE patient_id IS NOT NULL AND admitted_at <> TIMESTAMP '1899-12-30'),
+marked AS (SELECT *, coalesce(f > max(t) OVER (PARTITION BY patient_id ORDER BY f, t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                              true) AS fresh FROM known),
+numbered AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY patient_id ORDER BY f, t ROWS UNBOUNDED PRECEDING) AS n FROM marked),
+stays AS (SELECT patient_id, n, min(f) AS stay_start, max(t) AS stay_end, count(DISTINCT receipt_no) AS receipts
+          FROM numbered GROUP BY 1, 2),
+costs AS (SELECT patient_id, n, sum(amount) AS amount FROM (
+            SELECT DISTINCT patient_id, n, receipt_no, service_code, quantity, amount, collected, coalesce(waiver, 0)
+            FROM numbered WHERE service_code IS NOT NULL) GROUP BY 1, 2)
+SELECT patient_id, stay_start, stay_end, receipts, coalesce(amount, 0)::DOUBLE AS amount,
+       date_sub('day', lag(stay_end) OVER (PARTITION BY patient_id ORDER BY n), stay_start) AS days_since_last
+FROM stays LEFT JOIN costs USING (patient_id, n)"""
+
+_VERSION = "service_name, unit, fee_type, fee_group, base_price, purchase_price, sale_price"
+_VERSION_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _VERSION.split(", "))
+SERVICE_PERIODS = f"""WITH {STAGED},
+pairs AS (SELECT service_code, {_paid('paid_at_text')} AS paid, {_VERSION}, count(*) AS n FROM staged
+          WHERE service_code IS NOT NULL AND {_paid('paid_at_text')} IS NOT NULL GROUP BY ALL
+          UNION ALL SELECT service_code, NULL, {_VERSION}, 0 FROM service_catalog),
+placed AS (SELECT *, row_number() OVER (PARTITION BY service_code ORDER BY paid NULLS FIRST, {_VERSION_ORDER}) AS i FROM pairs),
+marked AS (SELECT a.*, (b.i IS NULL OR ({', '.join('a.' + c for c in _VERSION.split(', '))}) IS DISTINCT FROM
+                        ({', '.join('b.' + c for c in _VERSION.split(', '))}))::INT AS fresh
+           FROM placed a LEFT JOIN placed b ON a.service_code = b.service_code AND a.i = b.i + 1),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY service_code ORDER BY i)::INT AS period FROM marked),
+periods AS (SELECT service_code, period, {_VERSION}, arg_min(struct_pack(paid := paid), i).paid AS valid_from, sum(n) AS lines
+            FROM numbered GROUP BY ALL)
+SELECT service_code, period, {_VERSION}, valid_from,
+       lead(valid_from) OVER (PARTITION BY service_code ORDER BY period) AS valid_until, lines FROM periods"""
+
+STAFF_SPELT_IN_SEVERAL_WAYS = f"""WITH {STAFF_CTES},
+rows AS (SELECT row_number() OVER () AS i, date_trunc('month', {_paid('paid_at_text')}) AS month, * FROM staged),
+named AS (SELECT DISTINCT i, month, department, r.name AS spelling
+          FROM rows, LATERAL (VALUES (cashier), (ordering_doctor), (performing_doctor), (receptionist)) r(name)
+          WHERE r.name IS NOT NULL AND month IS NOT NULL AND department IS NOT NULL),
+keyed AS (SELECT named.*, m.staff_id FROM named JOIN spell_map m USING (spelling)),
+shared AS (SELECT month, department, staff_id FROM keyed GROUP BY ALL HAVING count(DISTINCT spelling) >= 2)
+SELECT staff_id, a.staff_name, spelling, count(DISTINCT (month, department)) AS shared_cells, count(DISTINCT i) AS lines
+FROM keyed JOIN shared USING (month, department, staff_id) JOIN all_staff a USING (staff_id) GROUP BY 1, 2, 3"""
+
+
+def _only(table: str, cols: str, source: str) -> str:
+    return (f"SELECT '{table}' AS t, min(source_file) AS f FROM {source} GROUP BY {cols}"
+            " HAVING count(DISTINCT source_file) = 1")
+
+
+_VISIT = "patient_id, receipt_no, ordering_doctor_id, performing_doctor_id, receptionist_id, department, payer_class"
+_DIAGNOSIS = "diagnosis, icd_code, secondary_diagnosis, secondary_icd_code, disposition"
+_BILLED = "service_code, quantity, amount, collected, waiver"
+
+
+def _through_visits(table: str, cols: str, source: str) -> str:
+    """A row is missing without a file if its visit or its line is."""
+    return f"""SELECT '{table}', unnest(list_distinct([v.f, l.f])) FROM visit_files v JOIN (
+    SELECT patient_id, receipt_no, {cols}, CASE WHEN count(DISTINCT source_file) = 1 THEN min(source_file) END AS f
+    FROM {source} GROUP BY ALL) l USING (patient_id, receipt_no)"""
+
+
+ROWS_OF_ONE_FILE = f"""WITH {LOAD_CTES},
+named AS (SELECT source_file, {_key('r.name')} AS k
+          FROM staged, LATERAL (VALUES (cashier), (ordering_doctor), (performing_doctor), (receptionist)) r(name)
+          WHERE {_key('r.name')} IN (SELECT k FROM new_groups)),
+service_lines AS (SELECT s.* FROM staged s WHERE EXISTS (SELECT 1 FROM new_services n WHERE n.service_code = s.service_code
+  AND ({', '.join('n.' + c for c in _VERSION.split(', '))}) IS NOT DISTINCT FROM ({', '.join('s.' + c for c in _VERSION.split(', '))}))),
+receipt_lines AS (SELECT source_file, receipt_no, {_paid('paid_at_text')} AS paid_at, staff_id, admitted_at, discharged_at
+                  FROM staged JOIN spell_map ON cashier = spelling WHERE receipt_no IS NOT NULL),
+visit_lines AS (SELECT t.source_file, t.patient_id, t.receipt_no, o.staff_id AS ordering_doctor_id,
+                       p.staff_id AS performing_doctor_id, r.staff_id AS receptionist_id, t.department, t.payer_class
+                FROM staged t JOIN spell_map o ON t.ordering_doctor = o.spelling
+                LEFT JOIN spell_map p ON t.performing_doctor = p.spelling JOIN spell_map r ON t.receptionist = r.spelling
+                WHERE t.patient_id IS NOT NULL AND t.receipt_no IS NOT NULL),
+visit_files AS (SELECT {_VISIT}, CASE WHEN count(DISTINCT source_file) = 1 THEN min(source_file) END AS f
+                FROM visit_lines GROUP BY {_VISIT}),
+billed AS (SELECT * REPLACE (coalesce(waiver, 0) AS waiver) FROM staged WHERE service_code IS NOT NULL),
+going AS (
+  {_only('patients', 'patient_id, full_name, birth_year, sex, address, phone, card_no, facility_code',
+         '(SELECT * FROM staged WHERE patient_id IN (SELECT patient_id FROM new_patients))')}
+  UNION ALL {_only('staff', 'k', 'named')}
+  UNION ALL {_only('services', f'service_code, {_VERSION}', 'service_lines')}
+  UNION ALL {_only('receipts', 'receipt_no, paid_at, staff_id, admitted_at, discharged_at', 'receipt_lines')}
+  UNION ALL SELECT 'visits', f FROM visit_files
+  UNION ALL {_through_visits('diagnoses', _DIAGNOSIS, 'staged')}
+  UNION ALL {_through_visits('service_details', _BILLED, 'billed')}
+  UNION ALL SELECT 'lines', source_file FROM staged)
+SELECT f AS source_file, {', '.join(f"count(*) FILTER (WHERE t = '{t}') AS {t}" for t in
+                                    ['lines', 'patients', 'staff', 'services', 'receipts', 'visits', 'diagnoses', 'service_details'])}
+FROM going WHERE f IS NOT NULL GROUP BY 1"""

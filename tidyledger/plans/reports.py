@@ -46,6 +46,14 @@ def convert_serial_dates(landed: DataFrame) -> DataFrame:
     return serials.select("serial", serial_to_timestamp("serial").alias("converted"))
 
 
+def unconvertible_dates(landed: DataFrame) -> DataFrame:
+    """(source_file, column_name, serial, lines) for serials beyond what a timestamp can hold."""
+    dates = landed.select("source_file", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("serial")) for c in ("admitted_at", "discharged_at")])).alias("_d"))
+    lost = dates.select("source_file", "_d.*").filter(F.col("serial").isNotNull() & serial_to_timestamp("serial").isNull())
+    return lost.groupBy("source_file", "column_name", "serial").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def parse_payment_times(landed: DataFrame) -> DataFrame:
     """(paid_at_text, paid_at, parsed) for every distinct non-NULL payment text."""
     texts = landed.select("paid_at_text").filter(F.col("paid_at_text").isNotNull()).distinct()
@@ -248,11 +256,11 @@ def orphan_visits(new: Mapping[str, DataFrame]) -> DataFrame:
         "visit_id", "receipt_no", "patient_id")
 
 
-def inflated_receipts(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFrame:
+def inflated_receipts(lines: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
     """Receipts with several visits: their billed lines are copied to each visit."""
-    visits = (new["visits"].groupBy("receipt_no").agg(F.count(F.lit(1)).cast("long").alias("visits"))
+    visits = (visits.groupBy("receipt_no").agg(F.count(F.lit(1)).cast("long").alias("visits"))
               .filter("visits >= 2"))
-    details = new["service_details"].groupBy("receipt_no").agg(
+    details = details.groupBy("receipt_no").agg(
         F.count(F.lit(1)).cast("long").alias("detail_rows"), F.sum("amount").alias("detail_amount"))
     billed = (billed_lines_for_receipts(lines).groupBy("receipt_no")
               .agg(F.sum("amount").alias("line_amount")))
@@ -270,7 +278,7 @@ def billed_lines_for_receipts(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("waiver"), F.lit(0.0)).alias("waiver")).distinct()
 
 
-def reconcile_receipts(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_receipts(lines: DataFrame, details: DataFrame) -> DataFrame:
     """Per receipt: staged billing totals against the loaded service lines."""
     staged = require_values(lines, ["receipt_no"]).groupBy("receipt_no").agg(
         F.count(F.when(F.col("service_code").isNotNull(), F.lit(1))).cast("long").alias("staged_lines"),
@@ -278,7 +286,7 @@ def reconcile_receipts(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFr
         F.sum(F.when(F.col("service_code").isNotNull(), F.col("collected"))).alias("staged_collected"),
         F.sum(F.when(F.col("service_code").isNotNull(), F.coalesce(F.col("waiver"), F.lit(0.0)))).alias("staged_waiver"),
     )
-    details = new["service_details"].groupBy("receipt_no").agg(
+    details = details.groupBy("receipt_no").agg(
         F.count(F.lit(1)).cast("long").alias("detail_rows"), F.sum("amount").alias("detail_amount"))
     df = staged.join(details, "receipt_no", "left").select(
         "receipt_no", "staged_lines",
@@ -318,7 +326,7 @@ def billing_lines_view(new: Mapping[str, DataFrame], stored: Mapping[str, DataFr
                 .join(cashiers, "_cashier_id", "left")
                 .join(doctors, "ordering_doctor_id", "left")
                 .drop("receipt_no", "_cashier_id", "ordering_doctor_id"))
-    df = details.join(enriched, "visit_id", "left").join(service_names, "service_code", "left")
+    df = details.join(enriched, "visit_id", "left").join(bounded_broadcast(service_names), "service_code", "left")
     return df.select("detail_id", "visit_id", "receipt_no", "service_code", "quantity", "amount", "collected",
                      "waiver", "patient_id", "department", "payer_class", "full_name", "service_name", "paid_at",
                      "cashier_name", "ordering_doctor_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import serial_to_timestamp
 from tidyledger.functions.text import cut_text
+from tidyledger.operators.relational import spread_evenly
 from tidyledger.plans.schema import SERIAL_DATE_COLUMNS, STAGED_COLUMNS, TEXT_LIMITS, struct
 
 
@@ -31,15 +32,9 @@ def write_staging(staged: DataFrame, path: str) -> DataFrame:
     """Write the staged lines once and return a reader over the written files.
 
     Every loader and check then reads this table instead of re-deriving it from the landed lines.
-    When the landed lines arrive in fewer splits than the cluster has cores (a few large files),
-    rows are spread round-robin first, so the staged table and every later scan of it run on all
-    cores; input that is already split finely is written as it is, without a shuffle.
+    Unevenly split lines are spread first, so that every later scan runs on all cores.
     """
-    spark = staged.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if staged.rdd.getNumPartitions() < cores:
-        staged = staged.repartition(cores)
-    staged.write.mode("errorifexists").parquet(path)
+    spread_evenly(staged).write.mode("errorifexists").parquet(path)
     return read_staging(staged.sparkSession, path)
 
 

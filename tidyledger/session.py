@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +31,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder (not yet created)."""
+def output_path(spark: SparkSession, label: str) -> str:
+    """A new, unique folder path under the shared checkpoint folder, for tables that stay."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Working copies made in the innermost open ``scratch`` block of this thread.
+_working_copies: ContextVar[list[str] | None] = ContextVar("working_copies", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Like ``output_path``, for a working copy: an enclosing ``scratch`` block deletes it at its end."""
+    path = output_path(spark, label)
+    made = _working_copies.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the working copies made inside the block when it ends, also after an error.
+
+    Results that are still to be computed from them must be collected or written inside the block.
+    """
+    made: list[str] = []
+    outer = _working_copies.set(made)
+    try:
+        yield
+    finally:
+        _working_copies.reset(outer)
+        for copy in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(copy)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def finished(df: DataFrame) -> DataFrame:
+    """A short report (a few rows for each table) as rows that no longer depend on any file."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

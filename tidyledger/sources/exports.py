@@ -22,10 +22,13 @@ from pyspark.sql import types as T
 
 from tidyledger.functions.dates import serial_to_timestamp
 from tidyledger.functions.text import cut_text, trim_envelope, wrap_text
+from tidyledger.operators.relational import spread_evenly
 from tidyledger.plans.schema import EXPORT_FIELDS, SERIAL_DATE_COLUMNS
+from tidyledger.session import freeze
 
 BOM = "﻿"
 BOM_BYTES = b"\xff\xfe"
+FILE_COLUMNS = ["path", "modified_at", "has_bom", "envelope", "accepted", "reason", "records"]
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Reasons a file is rejected.
@@ -42,6 +45,8 @@ _TYPED_DOC = T.StructType([T.StructField("rows", T.ArrayType(_OBJECT_SCHEMA, Tru
                            T.StructField("end", T.BooleanType(), True)])
 _LOOSE_DOC = T.StructType([T.StructField("rows", T.ArrayType(T.StringType(), True), True),
                            T.StructField("end", T.BooleanType(), True)])
+# UTF-16LE bytes, one character each: pairs outside the surrogate range, or a high and a low surrogate.
+_WHOLE_UTF16LE = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _JSON_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _JSON_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -58,20 +63,6 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread files over at least as many tasks as the cluster has cores.
-
-    A landing table can pack many whole files into one row group, which would parse them one
-    after another in a single task. Files are hashed by path (a deterministic placement, so a
-    retried stage rebuilds the same partitions); input that is already spread is left as it is.
-    """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "path")
-
-
 def has_bom(payload: Column | str) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     return F.substring(p, 1, 2) == F.lit(BOM_BYTES)
@@ -79,9 +70,9 @@ def has_bom(payload: Column | str) -> Column:
 
 def decode_exports(files: DataFrame, payload: str = "payload", encoding: str = "UTF-16LE") -> DataFrame:
     """(path, text): payload decoded (UTF-16 little-endian by default) with one leading byte-order
-    mark removed. White space, line breaks and content are kept as they are. A UTF-16 payload with half
-    a character at its end has NULL text."""
-    whole = F.octet_length(payload) % 2 == 0 if encoding.upper().startswith("UTF-16") else F.lit(True)
+    mark removed. White space, line breaks and content are kept as they are. A UTF-16LE payload with half
+    a character anywhere has NULL text."""
+    whole = F.decode(payload, "ISO-8859-1").rlike(_WHOLE_UTF16LE) if encoding.upper() == "UTF-16LE" else F.lit(True)
     raw = F.decode(F.when(whole, F.col(payload)), encoding)
     text = F.when(raw.startswith(BOM), F.expr("substring(_raw, 2)")).otherwise(F.col("_raw"))
     return (files.withColumn("_raw", raw)
@@ -178,26 +169,42 @@ def shred_json(repaired: DataFrame, text: str = "text") -> DataFrame:
                            *[_typed_field(row, *f) for f in EXPORT_FIELDS])
 
 
+def _classified_files(files: DataFrame, payload: str) -> DataFrame:
+    spread = spread_evenly(files, "path").withColumn("has_bom", has_bom(payload))
+    return classify_documents(repair_envelope(decode_exports(spread, payload)))
+
+
 def file_status(files: DataFrame, payload: str = "payload") -> DataFrame:
     """Per file: path, has_bom, envelope, accepted, reason, records (NULL unless accepted)."""
-    docs = repair_envelope(decode_exports(spread_files(files).withColumn("has_bom", has_bom(payload)), payload))
-    return classify_documents(docs).drop("_doc", "text")
+    return _classified_files(files, payload).select(*FILE_COLUMNS)
 
 
-def ingest_exports(files: DataFrame, payload: str = "payload") -> tuple[DataFrame, DataFrame]:
-    """Export files to (typed lines, per-file status).
+def parse_exports(files: DataFrame, payload: str = "payload") -> DataFrame:
+    """Lines and file status from one parse: a row per object of each accepted file, with its
+    ``ordinal``, and a row without ordinal for every other file; each carries its file's status.
 
-    Lines: path plus the 35 export fields with serial dates converted to timestamps, one row per
-    object of each accepted file, repeats kept. Status: one row per file with accepted, reason
-    and records, so rejected files are listed with why.
+    Write it, then take ``lines_of`` and ``status_of`` from the written table.
     """
-    docs = repair_envelope(decode_exports(spread_files(files), payload))
-    shredded = shred_json(docs)
-    lines = shredded.select(
-        "path",
-        *[serial_to_timestamp(c).alias(c) if c in SERIAL_DATE_COLUMNS else F.col(c) for _, c, _, _ in EXPORT_FIELDS],
-    )
-    return lines, file_status(files, payload)
+    rows = _classified_files(files, payload).select(
+        *FILE_COLUMNS, F.posexplode_outer(F.when(F.col("accepted"), F.col("_doc.rows"))).alias("ordinal", "_row"))
+    typed = rows.select(*FILE_COLUMNS, "ordinal", *[_typed_field(F.col("_row"), *f) for f in EXPORT_FIELDS])
+    return typed.withColumns({c: serial_to_timestamp(c) for c in SERIAL_DATE_COLUMNS})
+
+
+def lines_of(parsed: DataFrame) -> DataFrame:
+    """Path and the 35 export fields, one row per object of each accepted file, repeats kept."""
+    return parsed.filter("ordinal is not null").select("path", *[c for _, c, _, _ in EXPORT_FIELDS])
+
+
+def status_of(parsed: DataFrame) -> DataFrame:
+    """One row per file with accepted, reason and records, so rejected files are listed with why."""
+    return parsed.filter("ordinal is null or ordinal = 0").select(*FILE_COLUMNS)
+
+
+def ingest_exports(files: DataFrame, payload: str = "payload") -> tuple[DataFrame, DataFrame]:
+    """Export files to (typed lines, per-file status), parsed and written once."""
+    parsed = freeze(parse_exports(files, payload))
+    return lines_of(parsed), status_of(parsed)
 
 
 def unknown_keys(repaired: DataFrame, text: str = "text") -> DataFrame:

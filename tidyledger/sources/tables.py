@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidyledger.plans.schema import TABLES, TableSpec
 
+# The part of a file's path that all files of one Spark write share.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=-c\d+\.)")
+
 
 class SchemaMismatch(ValueError):
     """A stored table's files disagree with its declared schema."""
@@ -17,9 +22,8 @@ class SchemaMismatch(ValueError):
 def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet files with a declared schema, failing when their columns disagree with it.
 
-    The files' schemas are merged from every footer (a distributed job, not a driver loop) and
-    compared by name and type: a column missing or of another type is an error, not NULLs.
-    Extra columns are ignored. Columns come back in declared order.
+    A column that any file lacks or holds in another type is an error, not NULLs. Extra columns are
+    ignored. Columns come back in declared order.
     """
     paths = [path] if isinstance(path, str) else list(path)
     check_schema(spark, paths, schema)  # at every read: the files may have been replaced since the last
@@ -27,17 +31,22 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
 
 
 def check_schema(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
-    """Raise SchemaMismatch unless every declared column is present with its declared type."""
-    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    have = {f.name: f.dataType for f in found.fields}
-    problems = []
-    for f in schema.fields:
-        if f.name not in have:
-            problems.append(f"missing column {f.name}")
-        elif have[f.name] != f.dataType:
-            problems.append(f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{', '.join(paths)}: " + "; ".join(problems))
+    """Raise SchemaMismatch unless every file has every declared column with its declared type.
+
+    All files of one write share its id in their names and its schema, so one footer for each write is
+    read. A merged schema would hide a column that only some files lack.
+    """
+    writes = {}
+    for file in spark.read.schema(schema).parquet(*paths).inputFiles():
+        written = _WRITE_ID.search(file)
+        writes[written.group() if written else file] = unquote(file)
+    for file in writes.values():
+        have = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        problems = [f"missing column {f.name}" if f.name not in have else
+                    f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+                    for f in schema.fields if have.get(f.name) != f.dataType]
+        if problems:
+            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
 
 
 def append_rows(df: DataFrame, path: str, columns: Sequence[str]) -> None:

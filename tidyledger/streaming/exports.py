@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyledger.plans.pipeline import plain_load_into
 from tidyledger.plans.schema import EXPORT_FILE_SCHEMA
-from tidyledger.sources.exports import ingest_exports
+from tidyledger.session import scratch
+from tidyledger.sources.exports import lines_of, parse_exports, status_of
 from tidyledger.sources.tables import Warehouse
 
 # The fixed layout of Spark's binaryFile source.
@@ -42,18 +43,21 @@ def export_file_stream(spark: SparkSession, source: str, source_format: str = "p
     return reader.schema(EXPORT_FILE_SCHEMA).format(source_format).load(source)
 
 
+def _write_batch(batch: DataFrame, batch_id: int, output_root: str) -> DataFrame:
+    path = f"{output_root}/records/batch_id={batch_id}"
+    parse_exports(batch).write.mode("overwrite").parquet(path)
+    return lines_of(batch.sparkSession.read.parquet(path))
+
+
 def _ingest_batch(output_root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, status = ingest_exports(batch)
-        lines.write.mode("overwrite").parquet(f"{output_root}/lines/batch_id={batch_id}")
-        status.select("path", "modified_at", "accepted", "reason", "records").write.mode("overwrite").parquet(
-            f"{output_root}/files/batch_id={batch_id}")
+        _write_batch(batch, batch_id, output_root)
     return handle
 
 
 def stream_exports(files: DataFrame, output_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting a stream of export files into ``output_root/lines`` (staged lines) and
-    ``output_root/files`` (per-file status, rejected files with their reason).
+    """Start ingesting a stream of export files into ``output_root``; read the lines with
+    ``read_ingested`` and each file's status, with the reason if it was rejected, with ``read_file_status``.
 
     ``available_now`` processes what has landed and stops (a scheduled run); otherwise the
     query keeps running and picks up files as they land."""
@@ -65,22 +69,18 @@ def stream_exports(files: DataFrame, output_root: str, checkpoint: str, availabl
 
 def read_ingested(spark: SparkSession, output_root: str) -> DataFrame:
     """The staged lines written so far by ``stream_exports``."""
-    return spark.read.parquet(f"{output_root}/lines").drop("batch_id")
+    return lines_of(spark.read.parquet(f"{output_root}/records"))
 
 
 def read_file_status(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.parquet(f"{output_root}/files").drop("batch_id")
+    return status_of(spark.read.parquet(f"{output_root}/records"))
 
 
 def _load_batch(warehouse: Warehouse, output_root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, status = ingest_exports(batch)
-        path = f"{output_root}/lines/batch_id={batch_id}"
-        lines.write.mode("overwrite").parquet(path)
-        status.select("path", "modified_at", "accepted", "reason", "records").write.mode("overwrite").parquet(
-            f"{output_root}/files/batch_id={batch_id}")
         # A replayed batch finds its rows already stored and adds nothing.
-        plain_load_into(warehouse, batch.sparkSession.read.parquet(path))
+        with scratch(batch.sparkSession):
+            plain_load_into(warehouse, _write_batch(batch, batch_id, output_root))
     return handle
 
 
