@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyledger.operators.keys import assign_keys
-from tidyledger.plans import loaders
+from tidyledger.plans import loaders, reports
 from tidyledger.plans.pipeline import plain_load_into, validated_load
 from tidyledger.plans.schema import EXPORT_COLUMNS, REPORT_ORDER, STAGED_COLUMNS, TABLES, struct
 from tidyledger.sources.tables import Warehouse
@@ -162,3 +162,19 @@ def test_increment_replay_adds_nothing(spark, data_root):
     assert sum(first.values()) > 0
     assert all(v == 0 for v in again.values())
     assert _contents(wh) == after_first
+
+
+def test_round_trip_names_what_happened_to_each_line(spark, golden):
+    # Made-up changes: patient 1 is stored with another address, and "AN", the smaller spelling, is kept for "An".
+    lines = golden.withColumn("cashier", F.when(F.col("service_code") == "B", F.lit("AN")).otherwise(F.col("cashier")))
+    stored = _empty(spark)
+    stored["patients"] = spark.createDataFrame(
+        [(1, "Patient 1", None, None, "Elsewhere", None, None, None)], TABLES["patients"].schema)
+    new, after = loaders.plain_load(lines, stored)
+    flagged = reports.altered_fields(lines, loaders.spelling_map(lines, after["staff"]), after["staff"], stored["patients"])
+    found = {(r.receipt_no, r.service_code): (r.staged_lines, r.loaded_lines, r.changes, r.altered)
+             for r in reports.round_trip_diff(flagged, new["visits"], new["service_details"]).collect()}
+    assert found == {
+        (100, "A"): (2, 2, "collapsed,duplicated,altered", "address,cashier,waiver"),
+        (100, "B"): (1, 2, "duplicated,altered", "address"),
+        (101, "A"): (1, 0, "lost", ""), (102, None): (1, 0, "lost", ""), (103, "C"): (1, 0, "lost", "")}

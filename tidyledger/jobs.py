@@ -405,9 +405,11 @@ def billing_lines_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def round_trip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged billed lines lost, collapsed or duplicated by the load."""
-    lines, new, _ = _loaded(spark, tables_dir)
-    return reports.round_trip_diff(lines, new)
+    """Staged billed lines lost, collapsed, duplicated or altered by the load, with the altered fields."""
+    lines, new, after = _loaded(spark, tables_dir)
+    names = loaders.spelling_map(lines, after["staff"])
+    flagged = reports.altered_fields(lines, names, after["staff"], registry(spark, tables_dir, "patients"))
+    return reports.round_trip_diff(flagged, new["visits"], _unnumbered_details(spark, lines, new["visits"]))
 
 
 def merge_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:

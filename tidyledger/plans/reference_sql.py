@@ -499,9 +499,19 @@ LEFT JOIN rc ON rc.receipt_no = d.receipt_no
 LEFT JOIN t_staff cs ON cs.staff_id = rc.cashier_id
 LEFT JOIN t_staff od ON od.staff_id = v.ordering_doctor_id"""
 
+_PATIENT_FIELDS = ["full_name", "birth_year", "sex", "address", "phone", "card_no", "facility_code"]
+_ROLES = ["cashier", "ordering_doctor", "performing_doctor", "receptionist"]
+_HEADLESS = "t.receipt_no IS NOT NULL AND t.receipt_no NOT IN (SELECT receipt_no FROM new_receipts)"
+_ALTERED = ({c: f"p.patient_id IS NOT NULL AND t.{c} IS DISTINCT FROM p.{c}" for c in _PATIENT_FIELDS}
+            | {c: f"t.{c} IN (SELECT spelling FROM spell_map JOIN all_staff USING (staff_id) WHERE spelling <> staff_name)"
+               for c in _ROLES}
+            | {"paid_at_text": f"t.paid_at_text IS NOT NULL AND ({_HEADLESS} OR {_paid('t.paid_at_text')} IS NULL)",
+               "admitted_at": f"t.admitted_at IS NOT NULL AND {_HEADLESS}",
+               "discharged_at": f"t.discharged_at IS NOT NULL AND {_HEADLESS}", "waiver": "t.waiver IS NULL"})
 ROUND_TRIP_DIFFERENCES = f"""WITH {LOAD_CTES},
-s AS (SELECT patient_id, receipt_no, service_code, quantity, amount, collected, coalesce(waiver, 0) AS waiver,
-             count(*) AS staged_lines FROM staged GROUP BY ALL),
+s AS (SELECT t.patient_id, t.receipt_no, t.service_code, t.quantity, t.amount, t.collected, coalesce(t.waiver, 0) AS waiver,
+             count(*) AS staged_lines, {', '.join(f"bool_or({rule}) AS a_{c}" for c, rule in _ALTERED.items())}
+      FROM staged t LEFT JOIN patient_registry p ON t.patient_id = p.patient_id GROUP BY 1, 2, 3, 4, 5, 6, 7),
 l AS (SELECT v.patient_id, d.receipt_no, d.service_code, d.quantity, d.amount, d.collected, d.waiver,
              count(*) AS loaded_lines
       FROM new_details d JOIN new_visits v USING (visit_id) GROUP BY ALL),
@@ -509,10 +519,14 @@ j AS (SELECT s.*, coalesce(l.loaded_lines, 0) AS loaded_lines FROM s LEFT JOIN l
       ON s.patient_id IS NOT DISTINCT FROM l.patient_id AND s.receipt_no IS NOT DISTINCT FROM l.receipt_no
      AND s.service_code IS NOT DISTINCT FROM l.service_code AND s.quantity IS NOT DISTINCT FROM l.quantity
      AND s.amount IS NOT DISTINCT FROM l.amount AND s.collected IS NOT DISTINCT FROM l.collected
-     AND s.waiver IS NOT DISTINCT FROM l.waiver)
-SELECT *, CASE WHEN loaded_lines = 0 THEN 'lost' WHEN loaded_lines < staged_lines THEN 'collapsed'
-               ELSE 'duplicated' END AS status
-FROM j WHERE loaded_lines <> staged_lines"""
+     AND s.waiver IS NOT DISTINCT FROM l.waiver),
+k AS (SELECT *, concat_ws(',', {', '.join(f"CASE WHEN loaded_lines > 0 AND a_{c} THEN '{c}' END" for c in _ALTERED)}) AS altered
+      FROM j)
+SELECT * FROM (SELECT patient_id, receipt_no, service_code, quantity, amount, collected, waiver, staged_lines, loaded_lines,
+       concat_ws(',', CASE WHEN loaded_lines = 0 THEN 'lost' END,
+                 CASE WHEN loaded_lines > 0 AND staged_lines > 1 THEN 'collapsed' END,
+                 CASE WHEN loaded_lines > 1 THEN 'duplicated' END, CASE WHEN altered <> '' THEN 'altered' END) AS changes, altered
+FROM k) WHERE changes <> ''"""
 
 DEPARTMENT_REVENUE = f"""WITH {STAGED}
 SELECT department, date_trunc('month', {_paid('paid_at_text')})::DATE AS month, count(*) AS lines,

@@ -19,6 +19,7 @@ from tidyledger.operators.quality import approx_distinct, check_unique
 from tidyledger.operators.relational import bounded_broadcast, distinct_rows, require_values, union_roles
 from tidyledger.plans.loaders import VISIT_MATCH
 from tidyledger.plans.schema import LANDED_SCHEMA, PATIENTS, SERVICES, STAFF_ROLES, TEXT_LIMITS
+from tidyledger.session import freeze
 
 RECEIPT_HEADER = ["paid_at_text", "cashier", "admitted_at", "discharged_at"]
 
@@ -332,27 +333,61 @@ def billing_lines_view(new: Mapping[str, DataFrame], stored: Mapping[str, DataFr
                      "cashier_name", "ordering_doctor_name")
 
 
-def round_trip_diff(lines: DataFrame, new: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct staged billed line whose count in the loaded tables, joined back to
-    (patient, receipt) through visits, differs from its count in the staged lines.
+def altered_fields(lines: DataFrame, names: DataFrame, staff: DataFrame, patients: DataFrame) -> DataFrame:
+    """The lines with a boolean column ``_<field>`` for each field that the loaded tables hold otherwise.
 
-    status: 'lost' (never loaded: no visit, or no code), 'collapsed' (loaded fewer times than
-    staged: identical lines or NULL-versus-0 waivers merged), 'duplicated' (loaded more times:
-    copied to several visits of the receipt).
+    Names become the staff row's spelling, stored patients keep their attributes, payment text that is no
+    time and the header of a receipt without cashier are not stored, and a missing waiver becomes 0.
+    Only respelt names, patients shown otherwise and receipts without cashier join the lines.
+    """
+    respelt = (names.join(staff, "staff_id").filter("spelling <> staff_name").select("spelling").distinct())
+    respelt = bounded_broadcast(freeze(respelt))
+    attributes = PATIENTS.column_names[1:]
+    kept = patients.groupBy("patient_id").agg(F.min(F.struct(*attributes)).alias("_kept"))
+    shown_otherwise = (patient_rows(lines).join(kept, "patient_id")
+                       .filter(~F.struct(*attributes).eqNullSafe(F.col("_kept"))).select("patient_id", "_kept").distinct())
+    unpaid = (lines.filter("receipt_no is not null").groupBy("receipt_no").agg(F.count("cashier").alias("_n"))
+              .filter("_n = 0").select("receipt_no", F.lit(True).alias("_headless")))
+    df = (lines.join(bounded_broadcast(freeze(shown_otherwise)), "patient_id", "left")
+          .join(bounded_broadcast(freeze(unpaid)), "receipt_no", "left"))
+    for role in STAFF_ROLES:
+        df = df.join(respelt.select(F.col("spelling").alias(role), F.lit(True).alias(f"_{role}")), role, "left")
+    headless = F.col("_headless").isNotNull()
+    return df.withColumns({
+        **{f"_{c}": F.col("_kept").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_kept.{c}")) for c in attributes},
+        "_paid_at_text": F.col("paid_at_text").isNotNull() & (headless | parse_payment_time("paid_at_text").isNull()),
+        "_admitted_at": F.col("admitted_at").isNotNull() & headless,
+        "_discharged_at": F.col("discharged_at").isNotNull() & headless,
+        "_waiver": F.col("waiver").isNull()})
+
+
+ALTERABLE = [*PATIENTS.column_names[1:], *STAFF_ROLES, "paid_at_text", "admitted_at", "discharged_at", "waiver"]
+
+
+def round_trip_diff(flagged: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
+    """Every distinct staged billed line that the loaded tables, joined back, do not hold once and unchanged.
+
+    ``flagged`` are lines from ``altered_fields``. ``changes`` lists what happened: 'lost' (no visit or no
+    code), 'collapsed' (several equal lines stored as one), 'duplicated' (copied to several visits) and
+    'altered'; ``altered`` names the fields. Missing waivers count as 0 when lines are compared.
     """
     key = ["patient_id", "receipt_no", "service_code", "quantity", "amount", "collected", "waiver"]
-    staged = lines.select(*key[:-1], F.coalesce(F.col("waiver"), F.lit(0.0)).alias("waiver"))
-    staged = staged.groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("staged_lines"))
-    loaded = (new["service_details"].join(new["visits"].select("visit_id", "patient_id"), "visit_id")
-              .groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("loaded_lines"))
+    staged = (flagged.withColumn("waiver", F.coalesce("waiver", F.lit(0.0))).groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("staged_lines"), *[F.max(f"_{c}").alias(f"_{c}") for c in ALTERABLE]))
+    loaded = (details.join(visits.select("visit_id", "patient_id"), "visit_id")
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("loaded_lines"))
               .select(*[F.col(c).alias(f"_l_{c}") for c in key], "loaded_lines"))
-    cond = [staged[c].eqNullSafe(loaded[f"_l_{c}"]) for c in key]
-    df = staged.join(loaded, cond, "left").select(
-        *key, "staged_lines", F.coalesce("loaded_lines", F.lit(0)).cast("long").alias("loaded_lines"))
-    status = (F.when(F.col("loaded_lines") == 0, F.lit("lost"))
-              .when(F.col("loaded_lines") < F.col("staged_lines"), F.lit("collapsed"))
-              .when(F.col("loaded_lines") > F.col("staged_lines"), F.lit("duplicated")))
-    return df.withColumn("status", status).filter(F.col("status").isNotNull())
+    df = staged.join(loaded, [staged[c].eqNullSafe(loaded[f"_l_{c}"]) for c in key], "left")
+    df = df.withColumn("loaded_lines", F.coalesce("loaded_lines", F.lit(0)))
+    found = F.col("loaded_lines") > 0
+
+    def listed(flags: dict[str, Column]) -> Column:
+        return F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in flags.items()])
+
+    df = df.withColumn("altered", listed({c: found & F.col(f"_{c}") for c in ALTERABLE}))
+    changes = listed({"lost": ~found, "collapsed": found & (F.col("staged_lines") > 1),
+                      "duplicated": F.col("loaded_lines") > 1, "altered": F.col("altered") != ""})
+    return df.select(*key, "staged_lines", "loaded_lines", changes.alias("changes"), "altered").filter("changes <> ''")
 
 
 # ---------------------------------------------------------------- operational reports
