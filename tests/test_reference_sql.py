@@ -60,6 +60,8 @@ CASES = {
     "round_trip_diff": (jobs.round_trip_diff, R.ROUND_TRIP_DIFFERENCES),
     "department_revenue": (jobs.department_revenue, R.DEPARTMENT_REVENUE),
     "staff_activity": (jobs.staff_activity, R.STAFF_ACTIVITY),
+    "merge_misspelt_staff": (jobs.merge_misspelt_staff, R.MISSPELT_STAFF),
+    "drop_staging": (jobs.drop_staging, R.STAGING_AND_TABLE_COUNTS),
     "patient_stays": (jobs.patient_stays, R.PATIENT_STAYS),
     "service_history": (jobs.service_history, R.SERVICE_PERIODS),
     "staff_namesakes": (jobs.staff_namesakes, R.STAFF_SPELT_IN_SEVERAL_WAYS),

@@ -19,7 +19,7 @@ from tidyledger.operators import quality, relational
 from tidyledger.operators.keys import assign_keys as _assign_keys
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.operators.relational import union_roles as _union_roles
-from tidyledger.plans import checks, histories, loaders, reports, withdrawal
+from tidyledger.plans import checks, histories, loaders, reports, staff_merge, withdrawal
 from tidyledger.plans.pipeline import plain_load_into, validated_load
 from tidyledger.plans.schema import (
     EXPORT_FILE_SCHEMA,
@@ -34,7 +34,7 @@ from tidyledger.plans.schema import (
 )
 from tidyledger.plans.staging import stage_lines as _stage_lines
 from tidyledger.plans.staging import write_staging
-from tidyledger.session import finished, freeze, output_path, scratch, scratch_path
+from tidyledger.session import finished, freeze, output_path, path_exists, scratch, scratch_path
 from tidyledger.sources import exports
 from tidyledger.sources.tables import Warehouse, read_table
 from tidyledger.sources.tables import append_rows as _append_rows
@@ -628,3 +628,35 @@ def withdraw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unconvertible_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines whose admission or discharge serial no timestamp can hold, so that staging leaves it empty."""
     return reports.unconvertible_dates(landed_lines(spark, tables_dir))
+
+
+def merge_misspelt_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new staff rows that are misspelt stored names, and write the tables that referred to them anew."""
+    path = output_path(spark, "merged-staff")
+    with scratch(spark):
+        lines = _materialized_staging(spark, tables_dir, "staged")
+        new, after = _plain_load(spark, tables_dir, lines)
+        merged = freeze(staff_merge.misspelt_staff(new["staff"], registry(spark, tables_dir, "staff")))
+        for name, table in staff_merge.merged_tables(after, merged).items():
+            table.write.parquet(f"{path}/{name}")
+        staff_merge.merge_report(merged, new["receipts"], new["visits"]).write.parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/report").select("staff_id", "staff_name", "kept_id", "kept_name", "receipts", "visits")
+
+
+def drop_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged lines through two staging tables, drop these, and list what was kept.
+
+    Staging tables have a new name in each run, so those of a stopped run never change a later one.
+    """
+    wh = new_warehouse(spark, tables_dir, "loaded")
+    with scratch(spark):
+        lines = _materialized_staging(spark, tables_dir, "staged")
+        staging = {"staged_lines": lines, "new_staff": freeze(loaders.load_staff(lines, wh.read("staff")))}
+        wh.append("staff", staging["new_staff"])
+        plain_load_into(wh, lines)
+        tables = staging | wh.tables()
+        files = {name: df.inputFiles()[0] for name, df in tables.items()}
+        counts = finished(quality.row_counts(tables))
+    kept = spark.createDataFrame([(name, path_exists(spark, file)) for name, file in files.items()],
+                                 "table_name string, kept boolean")
+    return counts.join(kept, "table_name")

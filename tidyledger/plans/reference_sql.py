@@ -631,3 +631,18 @@ going AS (
 SELECT f AS source_file, {', '.join(f"count(*) FILTER (WHERE t = '{t}') AS {t}" for t in
                                     ['lines', 'patients', 'staff', 'services', 'receipts', 'visits', 'diagnoses', 'service_details'])}
 FROM going WHERE f IS NOT NULL GROUP BY 1"""
+
+_BARE = "replace(replace(strip_accents(trim(staff_name, ' ')), 'Đ', 'D'), 'đ', 'd')"
+MISSPELT_STAFF = f"""WITH {LOAD_CTES},
+forms AS (SELECT staff_id AS kept_id, staff_name AS kept_name, {_key("trim(staff_name, ' ')")} AS k FROM staff_registry
+          UNION SELECT staff_id, staff_name, {_key(_BARE)} FROM staff_registry),
+merged AS (SELECT n.staff_id, n.staff_name, min(kept_id) AS kept_id, min(kept_name) AS kept_name
+           FROM new_staff n JOIN forms ON {_key("trim(n.staff_name, ' ')")} = k GROUP BY 1, 2 HAVING count(DISTINCT kept_id) = 1)
+SELECT *, (SELECT count(*) FROM new_receipts WHERE cashier_id = merged.staff_id) AS receipts,
+       (SELECT count(*) FROM new_visits WHERE ordering_doctor_id = merged.staff_id OR performing_doctor_id = merged.staff_id
+                                              OR receptionist_id = merged.staff_id) AS visits
+FROM merged"""
+
+STAGING_AND_TABLE_COUNTS = f"""WITH {LOAD_CTES}
+SELECT table_name, row_count, true AS kept FROM ({_TABLE_COUNTS_SELECT})
+UNION ALL SELECT 'staged_lines', count(*), false FROM staged UNION ALL SELECT 'new_staff', count(*), false FROM new_staff"""

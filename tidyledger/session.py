@@ -49,6 +49,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, located = _file_system(spark, path)
+    return files.exists(located)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Delete the working copies made inside the block when it ends, also after an error.
@@ -62,8 +72,8 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_copies.reset(outer)
         for copy in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(copy)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = _file_system(spark, copy)
+            files.delete(path, True)
 
 
 def finished(df: DataFrame) -> DataFrame:
