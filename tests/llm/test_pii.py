@@ -21,6 +21,15 @@ def test_patterns_match_as_written(text):
     assert sorted(pii.pattern_spans(text)) == sorted(expected)
 
 
+def test_long_runs_and_long_lists():
+    n = 300_000  # a search that starts anew at each character would take hours
+    assert pii.pattern_spans("1" * n + " " + "a" * n + "@ " + "a@" * n) == []
+    phones = "call +1 (217) 555-0143 or 217-555-0143, "
+    found = pii.pattern_spans(phones * 5000)
+    assert len(found) == 5000
+    assert len(pii.learned_spans(phones * 5000, found, pii.train_finder())) == 5000
+
+
 def luhn(digits):
     doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(digits[::-1])]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0

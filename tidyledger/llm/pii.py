@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidyledger.llm.boosting import BoostedTrees, fit_boosted
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Begins only where a run of digits does: if its first digit gives no match, no other one does.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Last comes what the trees add.
@@ -33,21 +34,22 @@ def passes_luhn(digits: str) -> bool:
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of EMAIL. It is tried only around each ``@``, in the characters that it can match."""
-    at = text.find("@")
+    """Matches of EMAIL, tried once for each ``@``, from the first character before it that can belong to one."""
+    done, at = 0, text.find("@")
     while at >= 0:
-        start = stop = at
-        while start and _email_char(text[start - 1]):
+        start = at
+        while start > done and _email_char(text[start - 1]):
             start -= 1
-        while stop < len(text) and _email_char(text[stop]):
-            stop += 1
-        for m in EMAIL.finditer(text, start, stop):
+        if start < at and (m := EMAIL.match(text, start)):
             yield m.span()
-        at = text.find("@", stop)
+            done = m.end()
+        else:
+            done = at + 1
+        at = text.find("@", done)
 
 
 def _email_char(c: str) -> bool:
-    return c in "@._%+-" or c.isascii() and c.isalnum()
+    return c in "._%+-" or c.isascii() and c.isalnum()
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -120,7 +122,12 @@ def learned_spans(text: str, known: list[Span], models: dict[str, BoostedTrees])
     proposed = [(*m.span(), "number") for m in NUMBER.finditer(text)]
     if " at " in text or "(at)" in text or "[at]" in text or "@" in text:
         proposed += [(*m.span(), "contact") for m in CONTACT.finditer(text)]
-    proposed = [s for s in proposed if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+    if not proposed:
+        return []
+    taken = bytearray(len(text))
+    for a, b, _ in known:
+        taken[a:b] = b"x" * (b - a)
+    proposed = [s for s in proposed if not any(taken[s[0]:s[1]])]
     if not proposed:
         return []
     rows = np.array([features(text, a, b) for a, b, _ in proposed], float)
@@ -133,8 +140,9 @@ def learned_spans(text: str, known: list[Span], models: dict[str, BoostedTrees])
     found: list[Span] = []
     for i in np.argsort(-sure, kind="stable"):
         a, b, _ = proposed[i]
-        if sure[i] and not any(x < b and a < y for x, y, _ in found):
+        if sure[i] and not any(taken[a:b]):
             found.append(proposed[i])
+            taken[a:b] = b"x" * (b - a)
     return found
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -90,10 +92,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 def guessed_spans(text: str, known: list[Span]) -> list[Span]:
     """Values in a credential context that cost too many guesses, outside the spans already known."""
-    found = []
+    found, after = [], 0  # the first known span that may reach beyond the current value's start
+    reach = list(accumulate((end for _, end, _ in known), max))
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if guess_cost(m[1]) >= HARD_TO_GUESS and not any(a < end and start < b for a, b, _ in known):
+        after = bisect_right(reach, start, after)
+        if (after == len(known) or known[after][0] >= end) and guess_cost(m[1]) >= HARD_TO_GUESS:
             found.append((start, end, "guess"))
     return found
 
