@@ -30,6 +30,15 @@ def test_long_runs_and_long_lists():
     assert len(pii.learned_spans(phones * 5000, found, pii.train_finder())) == 5000
 
 
+def test_neighbouring_numbers_are_each_found():
+    models = pii.train_finder()
+    for numbers in (["+1 (217) 555-0143", "190.0.2.204"], ["4111 1111 1111 1111", "5500 0000 0000 0004"],
+                    ["4111111111111111", "5500000000000004", "4111111111111111"], ["217-555-0143", "217-555-0144"]):
+        text = f"lorem {' '.join(numbers)} ipsum"
+        known = pii.pattern_spans(text)
+        assert [text[a:b] for a, b, _ in sorted(known + pii.learned_spans(text, known, models))] == numbers
+
+
 def luhn(digits):
     doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(digits[::-1])]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0

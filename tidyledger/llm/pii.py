@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 #: Generous patterns; what they propose may overlap and is mostly not personal.
-NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().:/-]{0,2}[0-9]){6,24}")
+GROUP = re.compile(r"[+(]?([0-9]+)")
+#: What may stand between two groups of digits of one number.
+GAP = re.compile(r"[\x20().:/-]{0,2}")
+BEFORE, AFTER = re.compile(rf"[0-9]{GAP.pattern}\Z"), re.compile(rf"{GAP.pattern}[0-9]")
 CONTACT = re.compile(r"[A-Za-z0-9._%+-]{2,64}\s?(?:@|\(at\)|\[at\]|\sat\s)\s?[A-Za-z0-9-]{2,63}"
                      r"(?:\s?(?:\.|\(dot\)|\[dot\]|\sdot\s)\s?[A-Za-z0-9-]{2,63}){1,3}")
 CUES = {"phone": r"tel|phone|call|mobile|fax|whatsapp|sms|contact|cell", "id": r"ssn|social|passport|card|iban|account",
@@ -73,6 +77,19 @@ CUES = {"phone": r"tel|phone|call|mobile|fax|whatsapp|sms|contact|cell", "id": r
 CUE = {k: re.compile(rf"\b(?:e-?)?(?:{v})", re.IGNORECASE) for k, v in CUES.items()}
 
 
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Every row of neighbouring groups with 7 to 25 digits: of numbers side by side, each one and their mixtures."""
+    row: list[tuple[int, int]] = []  # start, and digits up to here, of the rows that may go on
+    end = 0
+    for m in GROUP.finditer(text):
+        n = m.end() - m.start(1)
+        if not GAP.fullmatch(text, end, m.start(1)):
+            row = []
+        end = m.end()
+        row = [(a, d + n) for a, d in (*row, (m.start(), 0)) if d + n <= 25]
+        yield from ((a, end) for a, d in row if d >= 7)
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """Format of ``text[start:end]`` and what stands around it."""
     span, before = text[start:end], text[max(0, start - 30):start]
@@ -82,13 +99,16 @@ def features(text: str, start: int, end: int) -> list[float]:
             span.count(" "), span.count("."), span.count("/"), span.count(":"), span.count("("), span[0] == "+",
             len(digits) > 12 and passes_luhn(digits), "@" in span, "(" in span and "t)" in span, "[" in span,
             " dot " in span, " at " in span, ". " in span or ".\n" in span, *(bool(c.search(before)) for c in CUE.values()),
+            bool(BEFORE.search(before[-3:])), bool(AFTER.match(text, end)),
             text[end:end + 1].isalnum(), before[-1:].isalnum() or before[-1:] in tuple("$€£#.-=")]
 
 
 #: Made-up forms to learn from: # is a digit, @ one to three letters. The first lists are personal, the second are not.
 FORMS = {
     "number": (["(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "0#### ######", "0## #### ####",
-                "1-###-###-####", "###-##-####", "## ## ## ## ##", "0#-##-##-##-##"],
+                "1-###-###-####", "###-##-####", "## ## ## ## ##", "0#-##-##-##-##", "+1 (###) ###-####",
+                "+# ### ### ####", "+## ## #### ####", "+###########", *2 * ["#### #### #### ####", "################"],
+                "####-####-####-####", "#### ###### #####"],
                ["####-##-##", "##/##/####", "##:##:##", "################", "########", "###########", "#######",
                 "####-####-##", "## ### ###", "#.###.###", "####/####", "978-#-##-######-#", "#### #### ####",
                 "##########", "#### ####", "####-##-## ##:##:##", "############", "#############", "##.##.####"]),
@@ -100,49 +120,77 @@ LEADS = {True: ["call me: ", "phone ", "my mobile is ", "tel. ", "mail: ", "reac
          False: ["order ", "invoice no. ", "total ", "on ", "version ", "ref ", "we met ", "", "", "", "", ""]}
 
 
+def made_up(form: str, personal: bool, rng: random.Random) -> str:
+    """``form`` filled in; what is written like a card number has a right check digit only if it is personal."""
+    span = "".join(rng.choice("0123456789") if c == "#" else "".join(rng.choices("etaoinshrdlu", k=rng.randrange(1, 4))) if c == "@" else c
+                   for c in form.replace(" @ ", "\0")).replace("\0", " @ ")
+    if len(digits_of(span)) >= 14 and CARD.fullmatch(span):
+        span = next(x for d in rng.sample("0123456789", 10) if passes_luhn(digits_of(x := span[:-1] + d)) == personal)
+    return span
+
+
 def train_finder(examples: int = 4000, seed: int = 7) -> dict[str, BoostedTrees]:
-    """One model for each kind of further span, learned from made-up spans in made-up contexts."""
+    """One model for each kind of further span, learned from made-up spans in made-up contexts.
+
+    Numbers also stand side by side, some of them beside an IP address. As in a search, only what lies
+    outside the fixed patterns' spans counts, and parts and mixtures of numbers are not personal.
+    """
     rng, models = random.Random(seed), {}
     for kind, forms in FORMS.items():
         rows, labels = [], []
         for _ in range(examples):
             personal = rng.random() < 0.4
-            span = "".join(rng.choice("0123456789") if c == "#" else "".join(rng.choices("etaoinshrdlu", k=rng.randrange(1, 4))) if c == "@" else c
-                           for c in rng.choice(forms[not personal]).replace(" @ ", "\0")).replace("\0", " @ ")
-            lead = rng.choice(["lorem ipsum ", "ut enim. ", ""]) + rng.choice(LEADS[personal])
-            text = lead + span + rng.choice([" ", ".", ", ", "\n"]) + "dolor"
-            rows.append(features(text, len(lead), len(lead) + len(span)))
-            labels.append(personal)
+            text = rng.choice(["lorem ipsum ", "ut enim. ", ""]) + rng.choice(LEADS[personal])
+            right, cards = set(), bytearray()
+            for more in range(rng.choice([1, 1, 2, 3]) if kind == "number" else 1):
+                if more:
+                    text += rng.choice([" ", " ", ", "])
+                    personal = rng.random() < (0.8 if personal else 0.2)
+                start, span = len(text), made_up(rng.choice(forms[not personal]), personal, rng)
+                text += span
+                if personal:
+                    right.add((start, len(text)))
+                cards = cards.ljust(start, b"\0") + bytes([personal and len(digits_of(span)) >= 14]) * len(span)
+            if kind == "number" and rng.random() < 0.2:
+                text += " " + ".".join(str(rng.randrange(256)) for _ in range(4))
+            text += rng.choice([" ", ".", ", ", "\n"]) + "dolor"
+            cards = cards.ljust(len(text), b"\0")
+            known = covered(text, pattern_spans(text)) if kind == "number" else bytes(len(text))
+            for a, b in numbers(text) if kind == "number" else right or {(start, start + len(span))}:
+                # a mixture of two cards that has a right check digit by chance looks like a card
+                mixture = (a, b) not in right and cards[a] and cards[b - 1] and passes_luhn(digits_of(text[a:b]))
+                if known.find(1, a, b) < 0 and not mixture:
+                    rows.append(features(text, a, b))
+                    labels.append((a, b) in right)
         models[kind] = fit_boosted(np.array(rows, float), np.array(labels, float))
     return models
 
 
+def covered(text: str, spans: list[Span]) -> bytearray:
+    """For each character 1 if it lies in a span, else 0."""
+    taken = bytearray(len(text))
+    for a, b, _ in spans:
+        taken[a:b] = b"\1" * (b - a)
+    return taken
+
+
 def learned_spans(text: str, known: list[Span], models: dict[str, BoostedTrees]) -> list[Span]:
     """Proposed spans over their kind's threshold, the surest of those that overlap, outside ``known``."""
-    proposed = [(*m.span(), "number") for m in NUMBER.finditer(text)]
+    taken = covered(text, known)
+    proposed = {"number": numbers(text)}
     if " at " in text or "(at)" in text or "[at]" in text or "@" in text:
-        proposed += [(*m.span(), "contact") for m in CONTACT.finditer(text)]
-    if not proposed:
-        return []
-    taken = bytearray(len(text))
-    for a, b, _ in known:
-        taken[a:b] = b"x" * (b - a)
-    proposed = [s for s in proposed if not any(taken[s[0]:s[1]])]
-    if not proposed:
-        return []
-    rows = np.array([features(text, a, b) for a, b, _ in proposed], float)
-    sure = np.zeros(len(proposed))
-    for kind, model in models.items():
-        own = np.array([k == kind for *_, k in proposed])
-        if own.any():
-            p = model.probability(rows[own])
-            sure[own] = np.where(p >= model.threshold, p, 0)
+        proposed["contact"] = (m.span() for m in CONTACT.finditer(text))
+    sure: list[tuple[float, Span]] = []
+    for kind, spans in proposed.items():
+        model = models[kind]
+        for some in batched((s for s in spans if taken.find(1, *s) < 0), 10_000):
+            p = model.probability(np.array([features(text, a, b) for a, b in some], float))
+            sure += [(float(p[i]), (*some[i], kind)) for i in np.flatnonzero(p >= model.threshold)]
     found: list[Span] = []
-    for i in np.argsort(-sure, kind="stable"):
-        a, b, _ = proposed[i]
-        if sure[i] and not any(taken[a:b]):
-            found.append(proposed[i])
-            taken[a:b] = b"x" * (b - a)
+    for _, (a, b, kind) in sorted(sure, key=lambda s: (-s[0], s[1][0])):
+        if taken.find(1, a, b) < 0:
+            found.append((a, b, kind))
+            taken[a:b] = b"\1" * (b - a)
     return found
 
 
