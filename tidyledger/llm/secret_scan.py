@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -91,13 +89,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def guessed_spans(text: str, known: list[Span]) -> list[Span]:
-    """Values in a credential context that cost too many guesses, outside the spans already known."""
-    found, after = [], 0  # the first known span that may reach beyond the current value's start
-    reach = list(accumulate((end for _, end, _ in known), max))
+    """Values in a credential context that cost too many guesses, unless known spans cover them whole."""
+    joined: list[list[int]] = []  # the known spans by start, those that overlap or touch as one
+    for start, end, _ in known:
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    found, after = [], 0  # the first of them that ends behind the current value's start
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        after = bisect_right(reach, start, after)
-        if (after == len(known) or known[after][0] >= end) and guess_cost(m[1]) >= HARD_TO_GUESS:
+        while after < len(joined) and joined[after][1] <= start:
+            after += 1
+        whole = after < len(joined) and joined[after][0] <= start and end <= joined[after][1]
+        if not whole and guess_cost(m[1]) >= HARD_TO_GUESS:
             found.append((start, end, "guess"))
     return found
 
@@ -106,7 +111,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     """Add ``out_col``: the secrets of each whole text as (kind, start, end), by start, then kind.
 
     Positions count characters, the end exclusive. Spans of the fixed patterns are always kept;
-    ``guess`` spans are added where none of them lies. Missing and empty texts have none.
+    ``guess`` spans are added where a value reaches beyond them, and may overlap them. Missing and empty texts have none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
