@@ -16,7 +16,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: A wider context than ASSIGN: more names, values of any characters, and "is" for an equals sign.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code|key)?|pwd|pin|secret|token|bearer|credentials?|auth|api[_-]?key|"""
-                     r"""private[_-]?key|access[_-]?key)["']?(?:\s{0,3}[:=]\s{0,3}|\sis\s)["']?([^\s"']{6,200})""",
+                     r"""private[_-]?key|access[_-]?key)["']?(?:\s{0,3}[:=]\s{0,3}|\sis\s)["']?([^\s"']{6,})""",
                      re.IGNORECASE | re.ASCII)
 KINDS = ("assign", "access", "hex", "guess")
 #: Log10 of the guesses above which a value is taken for a secret.
