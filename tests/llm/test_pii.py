@@ -39,6 +39,12 @@ def test_neighbouring_numbers_are_each_found():
         assert [text[a:b] for a, b, _ in sorted(known + pii.learned_spans(text, known, models))] == numbers
 
 
+def test_contacts_do_not_depend_on_the_other_text():
+    models, text = pii.train_finder(), "write to jane.roe at\nexample dot org"
+    for more in ("", " or stay at home"):
+        assert pii.learned_spans(text + more, [], models) == [(9, len(text), "contact")]
+
+
 def luhn(digits):
     doubled = [int(d) * 2 if i % 2 else int(d) for i, d in enumerate(digits[::-1])]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0

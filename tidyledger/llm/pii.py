@@ -72,6 +72,8 @@ GAP = re.compile(r"[\x20().:/-]{0,2}")
 BEFORE, AFTER = re.compile(rf"[0-9]{GAP.pattern}\Z"), re.compile(rf"{GAP.pattern}[0-9]")
 CONTACT = re.compile(r"[A-Za-z0-9._%+-]{2,64}\s?(?:@|\(at\)|\[at\]|\sat\s)\s?[A-Za-z0-9-]{2,63}"
                      r"(?:\s?(?:\.|\(dot\)|\[dot\]|\sdot\s)\s?[A-Za-z0-9-]{2,63}){1,3}")
+#: Stands in every match of CONTACT, which takes longer to search.
+SIGN = re.compile(r"@|\(at\)|\[at\]|\sat\s")
 CUES = {"phone": r"tel|phone|call|mobile|fax|whatsapp|sms|contact|cell", "id": r"ssn|social|passport|card|iban|account",
         "mail": r"mail|write to|reach", "other": r"order|invoice|isbn|price|total|version|serial|ref|part|item|page|lot"}
 CUE = {k: re.compile(rf"\b(?:e-?)?(?:{v})", re.IGNORECASE) for k, v in CUES.items()}
@@ -93,12 +95,12 @@ def numbers(text: str) -> Iterator[tuple[int, int]]:
 def features(text: str, start: int, end: int) -> list[float]:
     """Format of ``text[start:end]`` and what stands around it."""
     span, before = text[start:end], text[max(0, start - 30):start]
-    digits = digits_of(span)
+    digits, spaced = digits_of(span), re.sub(r"\s", " ", span)
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
     return [len(span), len(digits), len(groups), max(groups), min(groups), groups[0], groups[-1], span.count("-"),
             span.count(" "), span.count("."), span.count("/"), span.count(":"), span.count("("), span[0] == "+",
             len(digits) > 12 and passes_luhn(digits), "@" in span, "(" in span and "t)" in span, "[" in span,
-            " dot " in span, " at " in span, ". " in span or ".\n" in span, *(bool(c.search(before)) for c in CUE.values()),
+            " dot " in spaced, " at " in spaced, ". " in spaced, *(bool(c.search(before)) for c in CUE.values()),
             bool(BEFORE.search(before[-3:])), bool(AFTER.match(text, end)),
             text[end:end + 1].isalnum(), before[-1:].isalnum() or before[-1:] in tuple("$€£#.-=")]
 
@@ -178,7 +180,7 @@ def learned_spans(text: str, known: list[Span], models: dict[str, BoostedTrees])
     """Proposed spans over their kind's threshold, the surest of those that overlap, outside ``known``."""
     taken = covered(text, known)
     proposed = {"number": numbers(text)}
-    if " at " in text or "(at)" in text or "[at]" in text or "@" in text:
+    if SIGN.search(text):
         proposed["contact"] = (m.span() for m in CONTACT.finditer(text))
     sure: list[tuple[float, Span]] = []
     for kind, spans in proposed.items():
