@@ -16,7 +16,7 @@ class _SpacedText(Exception):
     """The text has neighbouring white space, so its words are not independent."""
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Byte-level vocabularies print each byte as one visible character: printable Latin-1 bytes as
     themselves, the others in order from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,7 +35,7 @@ class ByteBpe:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
-        symbols = _byte_of_symbol()
+        symbols = byte_of_symbol()
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in self.special}

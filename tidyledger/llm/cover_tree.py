@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyledger.llm.vectors import LIMITS, Products, dealt, matrix, width_of
+
 #: Points in a leaf: one matrix product compares two leaves, which costs less than descending further.
 LEAF = 256
 LONELY = 16
 SHARD_ROWS = 8192
-QUERY_BLOCK = 4096
 SHRINK = 1.5
-NO_ID = np.iinfo(np.int64).max
+NO_ID, NO_SCORE = LIMITS.max, LIMITS.min
 
 
 class Node:
@@ -51,9 +51,9 @@ class TopK:
     """The best ``k`` candidates of each query so far, higher scores first, then smaller ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
-        self.tree = Node(vectors, np.arange(len(ids)), 0)
-        self.scores = np.full((len(ids), k), -np.inf)
+        self.ids, self.products, self.k = ids, Products(vectors), k
+        self.tree = Node(self.products.floats, np.arange(len(ids)), 0)
+        self.scores = np.full((len(ids), k), NO_SCORE)
         self.found = np.full((len(ids), k), NO_ID)
 
     def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -62,7 +62,7 @@ class TopK:
         No inner product between two nodes exceeds that of their centers by more than the radii
         allow; a pair is left out if that stays under the worst kth score of the query node.
         """
-        stack = [(np.inf, self.tree, Node(vectors, np.arange(len(ids)), 0))]
+        stack = [(np.inf, self.tree, Node(vectors.astype(np.float64), np.arange(len(ids)), 0))]
         while stack:
             most, queries, node = stack.pop()
             if most < self.scores[queries.members, -1].min():
@@ -74,99 +74,69 @@ class TopK:
                 pairs = [(queries, c) for c in node.children]
             else:
                 pairs = [(c, node) for c in queries.children]
-            # float rounding must not prune a tie, so bounds get a little more
-            bounds = [float(q.center @ c.center) + q.norm * c.radius + c.norm * q.radius + q.radius * c.radius + 1e-3
-                      for q, c in pairs]
+            # rounding must not prune a tie, so bounds get a little more
+            bounds = [float(q.center @ c.center) + q.norm * c.radius + c.norm * q.radius + q.radius * c.radius
+                      + 1e-3 + 1e-9 * (q.norm + q.radius) * (c.norm + c.radius) for q, c in pairs]
             stack += [(bounds[i], *pairs[i]) for i in np.argsort(bounds)]
 
     def _compare(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        scores = self.vectors[rows] @ vectors.T
-        scores[self.ids[rows][:, None] == ids[None, :]] = -np.inf
-        better = (scores >= self.scores[rows, -1:]) & (scores > -np.inf)  # equal scores may have smaller ids
+        scores = self.products(rows, vectors)
+        scores[self.ids[rows][:, None] == ids[None, :]] = NO_SCORE
+        better = (scores >= self.scores[rows, -1:]) & (scores > NO_SCORE)  # equal scores may have smaller ids
         row, column = better.any(1), better.any(0)
         if not row.any():
             return
         rows, ids = rows[row], ids[column]
         scores = np.hstack([self.scores[rows], scores[np.ix_(row, column)]])
         found = np.hstack([self.found[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
-        found[np.isneginf(scores)] = NO_ID
-        best = np.lexsort((found, -scores), axis=1)[:, :self.k]
+        found[scores == NO_SCORE] = NO_ID
+        best = np.lexsort((found, ~scores), axis=1)[:, :self.k]
         self.scores[rows] = np.take_along_axis(scores, best, 1)
         self.found[rows] = np.take_along_axis(found, best, 1)
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows of equal length: shorter vectors end in zeros, and what exceeds ``width`` meets only zeros."""
-    out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        v = v.values.to_numpy(zero_copy_only=False)[:width]
-        out[i, :len(v)] = v
-    return out
-
-
-def _searcher(shared: Broadcast, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = TopK(*shared.value, k)
-        width = best.vectors.shape[1]
-        ids, vectors, size = [], [], 0
-
-        def flush() -> None:
-            if size:
-                best.search(np.concatenate(ids), np.concatenate(vectors))
-
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_ROWS):
-                part = batch.slice(at, SHARD_ROWS)
-                if size + len(part) > SHARD_ROWS:
-                    flush()
-                    ids, vectors, size = [], [], 0
-                ids.append(part.column("id").to_numpy(zero_copy_only=False))
-                vectors.append(_matrix(part.column("vector"), width))
-                size += len(part)
-        flush()
-        row, _ = at = np.nonzero(best.found != NO_ID)
-        yield pa.RecordBatch.from_arrays([pa.array(best.ids[row]), pa.array(best.found[at]),
-                                          pa.array(best.scores[at].astype(np.int64))],
-                                         ["query_id", "vec_id", "score"])
+def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Searches one part of the candidates for one block of queries."""
+
+    def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
+        found: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
+        if len(candidates) and len(queries):
+            width = width_of(queries["vector"])
+            best = TopK(queries["id"].to_numpy(), matrix(queries["vector"], width), k)
+            ids, vectors = candidates["id"].to_numpy(), matrix(candidates["vector"], width)
+            for first in range(0, len(ids), SHARD_ROWS):  # later trees profit from what earlier ones found
+                best.search(ids[first:first + SHARD_ROWS], vectors[first:first + SHARD_ROWS])
+            row, _ = at = np.nonzero(best.scores > NO_SCORE)
+            found = [best.ids[row], best.found[at], best.scores[at]]
+        return pa.table([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
     return search
 
 
-def quantized(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """``id`` and ``vector`` of whole numbers, floor(scale x component).
+def quantized(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256,
+              others: tuple[str, ...] = ()) -> DataFrame:
+    """``id`` and ``vector`` of whole numbers, floor(scale x component), and the columns ``others``.
 
     Rows without id, without vector, or with a missing or non-finite component are left out.
     """
     finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < F.lit(float("inf")), F.lit(False)))
     return df.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite).select(
-        F.col(id_col).alias("id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+        F.col(id_col).alias("id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
+        *others)
 
 
-def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = QUERY_BLOCK) -> DataFrame:
+def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both tables have ``id`` and ``vector`` (whole numbers). A query never finds rows with its own id;
-    ties go to the smaller id; a query with fewer candidates has fewer rows. Fully repeated queries
-    count once; repeated candidates each count. Vectors of unequal length meet as if the shorter ended
-    in zeros. Queries go out in blocks of about ``block_rows``; each task searches its candidates in
-    shards of bounded size and returns ``k`` rows a query at most.
+    ties go to the smaller id; a query with fewer candidates has fewer rows. Of several queries with
+    one id only that with the least vector is searched for; repeated candidates each count. Vectors
+    of unequal length meet as if the shorter ended in zeros. Both tables are dealt to tasks of bounded
+    size, each of which returns ``k`` rows a query at most.
     """
-    spark = candidates.sparkSession
-    queries = queries.distinct()
-    blocks = queries.count() // block_rows + 1
-    found = None
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == block).collect()
-        if not rows:
-            continue
-        vectors = np.zeros((len(rows), max(1, max(len(r.vector) for r in rows))))
-        for i, r in enumerate(rows):
-            vectors[i, :len(r.vector)] = r.vector
-        shared = spark.sparkContext.broadcast((np.array([r.id for r in rows], np.int64), vectors))
-        part = candidates.mapInArrow(_searcher(shared, k), "query_id bigint, vec_id bigint, score bigint")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    found = dealt(candidates.select("id", "vector"), queries).applyInArrow(
+        _search(k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.llm import cover_tree, decontaminate, line_crf, packing, passages, pii, secret_scan, simhash, url_filter
+from tidyledger.llm import (
+    backtracking_bpe,
+    cover_tree,
+    decontaminate,
+    line_crf,
+    packing,
+    passages,
+    pii,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 from tidyledger.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -94,3 +105,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by pattern, a digest of the patterns' spans, all spans."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return _digest(pii.with_personal_data(docs, out_col="found"), "found", ("email", "ip", "card", "phone"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, a digest of its token ids, and one of the text decoded from them."""
+    docs, definition = table(spark, tables_dir, "documents").select("doc_id", "text"), packing.read_definition()
+    coded = backtracking_bpe.with_decoded(backtracking_bpe.with_token_ids(docs, definition), definition)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
