@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidyledger.llm.backtracking_bpe import BacktrackingBpe, with_decoded, with_token_ids
+from tidyledger.llm.backtracking_bpe import BacktrackingBpe, OffsetTable, with_decoded, with_token_ids
 from tidyledger.llm.packing import read_definition
 
 
@@ -19,8 +19,8 @@ def definition() -> str:
 
 
 @pytest.fixture(scope="module")
-def coders(definition) -> tuple[BacktrackingBpe, Tokenizer]:
-    return BacktrackingBpe(definition), Tokenizer.from_str(definition)
+def coders(definition) -> tuple[BacktrackingBpe, OffsetTable, Tokenizer]:
+    return BacktrackingBpe(definition), OffsetTable(definition), Tokenizer.from_str(definition)
 
 
 pieces = st.sampled_from(["a", "b", "e", "the", " ", "  ", "\n", "\t", "12", "''", "'s", "é", "日本", "ộ", "<|endoftext|>", "<|end", "🙂",
@@ -31,18 +31,18 @@ texts = st.one_of(st.text(), st.lists(pieces).map("".join), st.text("abcdefghijk
 @settings(max_examples=1500, deadline=None)
 @given(texts)
 def test_same_ids_and_exact_round_trip(coders, text):
-    ours, theirs = coders
+    ours, table, theirs = coders
     ids = ours.encode(text)
     assert array("I", ids).tolist() == theirs.encode(text, add_special_tokens=False).ids
-    assert ours.decode(ids) == text
+    assert table.decode(ids) == text
 
 
 @pytest.mark.parametrize("text", ["ab" * 150_000, "=-" * 100_000, "ộ" * 100_000, "to be " * 60_000, " " * 100_000])
 def test_very_long_texts(coders, text):
-    ours, theirs = coders
+    ours, table, theirs = coders
     ids = ours.encode(text)
     assert array("I", ids).tolist() == theirs.encode(text, add_special_tokens=False).ids
-    assert ours.decode(ids) == text
+    assert table.decode(ids) == text
 
 
 def test_rows(spark, definition):

@@ -46,10 +46,10 @@ def test_nodes_outside_of_windows_are_skipped(monkeypatch):
     least, most = tree.bounds(x[:1])
     compared = []
     products = tree.products
-    tree.products = lambda members, others: compared.append(len(members)) or products(members, others)
+    tree.products = lambda members, others: compared.append(members.stop - members.start) or products(members, others)
     scores = x @ x[0]
     high = int(np.sort(scores)[2500])
-    best = tree.best(x[0], least[0], most[0], lambda m: np.ones(len(m), bool), [(high // 2, high)], 3)[0]
+    best = tree.best(x[0], least[0], most[0], np.ones(4000, bool), [(high // 2, high)], 3)[0]
     assert [-s for s, _ in best] == sorted(scores[scores <= high].tolist())[:-4:-1]
     assert sum(compared) < 1000
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.llm.byte_bpe import SPLIT, byte_of_symbol
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 #: Words held at once while a long text is encoded, and tokens while it is decoded.
 CHUNK = 100_000
 NEVER = 1 << 62
@@ -109,15 +109,12 @@ class BacktrackingBpe:
                         for i, t in tokens.items()}
         self.size = {i: len(t) for i, t in tokens.items()}
         self.longest = max(self.size.values(), default=0)
+        self.merges.token_bytes = {}
         self.fits = _Memo(lambda pair: self.merges.compatible(*pair))
         self.words = _Memo(self.encode_word, lambda word: len(word) < 40)
         self.split = regex.compile(SPLIT)
         special = sorted(self.merges.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        every = tokens | {i: t.encode() for t, i in self.merges.special.items()}
-        sizes = np.array([len(every.get(i, b"")) for i in range(max(every, default=-1) + 1)], np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.flat = np.frombuffer(b"".join(every.get(i, b"") for i in range(len(sizes))), np.uint8)
 
     def encode_word(self, word: str) -> bytes:
         text = word.encode().decode("latin-1")
@@ -156,8 +153,19 @@ class BacktrackingBpe:
                 out.append(chunk)
         return b"".join(out)
 
+
+class OffsetTable:
+    """All tokens' bytes in one flat array, and where each token begins."""
+
+    def __init__(self, definition: str):
+        merges = Merges(json.loads(definition))
+        every = merges.token_bytes | {i: t.encode() for t, i in merges.special.items()}
+        sizes = np.array([len(every.get(i, b"")) for i in range(max(every, default=-1) + 1)], np.int64)
+        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self.flat = np.frombuffer(b"".join(every.get(i, b"") for i in range(len(sizes))), np.uint8)
+
     def decode(self, ids: bytes) -> str:
-        """The text of ``ids``: every token's bytes are copied from one flat array by their offsets."""
+        """The text of ``ids``, four bytes each."""
         tokens, out = np.frombuffer(ids, "<u4"), []
         for at in range(0, len(tokens), CHUNK):
             part = tokens[at:at + CHUNK]
@@ -169,11 +177,16 @@ class BacktrackingBpe:
 
 
 @lru_cache(maxsize=1)
-def _coder(definition: str) -> BacktrackingBpe:
-    """One coder for each worker process, whatever the number of its tasks."""
+def _encoder(definition: str) -> BacktrackingBpe:
+    """One encoder for each worker process, whatever the number of its tasks."""
     return BacktrackingBpe(definition)
 
 
+@lru_cache(maxsize=1)
+def _decoder(definition: str) -> OffsetTable:
+    return OffsetTable(definition)
+
+
 def with_token_ids(df: DataFrame, definition: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """Add the token ids of ``text_col`` as bytes, four for each id, least significant first.
 
@@ -184,7 +197,7 @@ def with_token_ids(df: DataFrame, definition: str, text_col: str = "text", out_c
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(shared.value)
+        coder = _encoder(shared.value)
         for texts in batches:
             yield pa.array([coder.encode(t.as_py() or "") for t in texts], pa.binary())
 
@@ -197,7 +210,7 @@ def with_decoded(df: DataFrame, definition: str, ids_col: str = "token_ids", out
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(shared.value)
+        coder = _decoder(shared.value)
         for ids in batches:
             yield pa.array([coder.decode(i.as_py() or b"") for i in ids], pa.string())
 

@@ -33,7 +33,7 @@ class Node:
         missed = 0
         while len(rest) and missed < LONELY:
             near = away <= scale
-            missed = missed + 1 if near.sum() == 1 else 0
+            missed = missed + 1 if near.sum() <= LEAF // 8 else 0
             if missed:
                 alone.append(rest[near])
             else:

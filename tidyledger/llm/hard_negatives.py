@@ -25,17 +25,21 @@ class WindowSearch:
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.products = ids, labels, Products(vectors)
-        points = self.products.floats
+        points = vectors.astype(np.float64)
         squares = (points**2).sum(1)
         self.length = float(np.sqrt(squares.max()))
         points = np.hstack([points, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]])
-        self.nodes, self.below = [Node(points, np.arange(len(ids)), 0)], []
-        for node in self.nodes:  # grows while it is read
-            self.below.append(range(len(self.nodes), len(self.nodes) + len(node.children)))
-            self.nodes += node.children
-        self.centers = np.array([n.center[:-1] for n in self.nodes])
-        chords = np.array([n.radius for n in self.nodes]) / max(2 * self.length, 1e-300)
+        nodes = [Node(points, np.arange(len(ids)), 0)]
+        self.below, self.leaves, order = [], {}, []
+        for at, node in enumerate(nodes):  # grows while it is read
+            self.below.append(range(len(nodes), len(nodes) + len(node.children)))
+            nodes += node.children
+            if not node.children:
+                self.leaves[at] = slice(len(order), len(order) + len(node.members))
+                order += node.members.tolist()
+        self.ids, self.labels, self.products = ids[order], labels[order], Products(vectors[order])
+        self.centers = np.array([n.center[:-1] for n in nodes])
+        chords = np.array([n.radius for n in nodes]) / max(2 * self.length, 1e-300)
         self.angles = 2 * np.arcsin(np.clip(chords, 0, 1))
 
     def bounds(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +51,9 @@ class WindowSearch:
         return (reach * np.cos(np.minimum(between + self.angles, np.pi)) - slack,
                 reach * np.cos(np.maximum(between - self.angles, 0)) + slack)
 
-    def best(self, anchor: np.ndarray, least: np.ndarray, most: np.ndarray, allowed: Callable[[np.ndarray], np.ndarray],
+    def best(self, anchor: np.ndarray, least: np.ndarray, most: np.ndarray, allowed: np.ndarray,
              windows: list[tuple[int, int]], k: int) -> list[list[tuple[int, int]]]:
-        """For each window (low, high) the ``k`` best (-score, id) with low <= score <= high.
+        """For each window (low, high) the ``k`` best ``allowed`` (-score, id) with low <= score <= high.
 
         Nodes are opened from the highest bound down. A node is skipped if it lies outside of every
         window, or below all of the windows' worst kth scores.
@@ -68,12 +72,12 @@ class WindowSearch:
                 for child in self.below[at]:
                     heappush(queue, (-most[child], child))
                 continue
-            members = self.nodes[at].members
-            scores = self.products(members, anchor[None, :])[:, 0]
-            near = np.flatnonzero((scores >= min(floors)) & (scores <= highest) & allowed(members))
+            leaf = self.leaves[at]
+            scores = self.products(leaf, anchor[None, :])[:, 0]
+            near = np.flatnonzero((scores >= min(floors)) & (scores <= highest) & allowed[leaf])
             if not len(near):
                 continue
-            ids, scores = self.ids[members[near]], scores[near]
+            ids, scores = self.ids[leaf][near], scores[near]
             for w, (_, high) in enumerate(windows):
                 inside = np.flatnonzero((scores >= floors[w]) & (scores <= high))
                 if len(inside) > k:
@@ -98,11 +102,7 @@ def _search(k: int, same_label: bool) -> Callable[[pa.Table, pa.Table], pa.Table
             least, most = tree.bounds(vectors)
             named = zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), anchors["windows"].to_pylist(), strict=True)
             for i, (anchor, label, windows) in enumerate(named):
-                def allowed(members: np.ndarray, anchor=anchor, label=label) -> np.ndarray:
-                    if same_label:
-                        return (tree.labels[members] == label) & (tree.ids[members] != anchor)
-                    return tree.labels[members] != label
-
+                allowed = (tree.labels == label) & (tree.ids != anchor) if same_label else tree.labels != label
                 found = tree.best(vectors[i], least[i], most[i], allowed, [(w["low"], w["high"]) for w in windows], k)
                 rows += [(anchor, w["nth"], w["positive_id"], w["positive_score"], vec_id, -score)
                          for w, best in zip(windows, found, strict=True) for score, vec_id in best]

@@ -48,7 +48,7 @@ class Products:
         self.rows, self.floats = rows, rows.astype(np.float64)
         self.most = float(np.abs(self.floats).max(initial=0)) * max(1, rows.shape[1])
 
-    def __call__(self, members: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def __call__(self, members: np.ndarray | slice, others: np.ndarray) -> np.ndarray:
         """Products of the rows ``members`` with each row of ``others``."""
         floats = others.astype(np.float64)
         if self.most * float(np.abs(floats).max(initial=0)) < 2**53:
@@ -68,11 +68,13 @@ def dealt(searched: DataFrame, queries: DataFrame) -> PandasCogroupedOps:
     rows = searched.count()
     parts = max(-(-rows // PART_ROWS), min(tasks, -(-rows // LEAST_ROWS)), 1)
     blocks = max(-(-queries.count() // BLOCK_ROWS), 1)
+    spread = max(parts * blocks, 4 * tasks)  # a fixed number, or few bytes would end up in few tasks
 
     def deal(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
         # all columns count, so that rows with the same id are spread too
         return (df.withColumn(own, F.pmod(F.xxhash64(*df.columns), F.lit(count)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("part", "block"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+                .repartition(spread, "part", "block").groupBy("part", "block"))
 
     return (deal(searched, "part", parts, "block", blocks)
             .cogroup(deal(queries, "block", blocks, "part", parts)))
