@@ -71,8 +71,9 @@ def dealt(searched: DataFrame, queries: DataFrame) -> PandasCogroupedOps:
     spread = max(parts * blocks, 4 * tasks)  # a fixed number, or few bytes would end up in few tasks
 
     def deal(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        # all columns count, so that rows with the same id are spread too
-        return (df.withColumn(own, F.pmod(F.xxhash64(*df.columns), F.lit(count)))
+        # All columns count, so that rows with the same id are spread too. Both tables need keys of
+        # one type, as equal numbers of different types go to different tasks.
+        return (df.withColumn(own, F.pmod(F.xxhash64(*df.columns), F.lit(count)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
                 .repartition(spread, "part", "block").groupBy("part", "block"))
 
