@@ -173,7 +173,8 @@ def test_round_trip_names_what_happened_to_each_line(spark, golden):
     new, after = loaders.plain_load(lines, stored)
     flagged = reports.altered_fields(lines, loaders.spelling_map(lines, after["staff"]), after["staff"], stored["patients"])
     found = {(r.receipt_no, r.service_code): (r.staged_lines, r.loaded_lines, r.changes, r.altered)
-             for r in reports.round_trip_diff(flagged, new["visits"], new["service_details"]).collect()}
+             for r in reports.round_trip_diff(flagged, new["visits"], new["service_details"], after["services"],
+                                               after["receipts"]).collect()}
     assert found == {
         (100, "A"): (2, 2, "collapsed,duplicated,altered", "address,cashier,waiver"),
         (100, "B"): (1, 2, "duplicated,altered", "address"),

@@ -66,6 +66,11 @@ CASES = {
     "service_history": (jobs.service_history, R.SERVICE_PERIODS),
     "staff_namesakes": (jobs.staff_namesakes, R.STAFF_SPELT_IN_SEVERAL_WAYS),
     "withdraw_exports": (jobs.withdraw_exports, R.ROWS_OF_ONE_FILE),
+    "price_deviations": (jobs.price_deviations, R.PRICE_DEVIATIONS),
+    "insurance_claims": (jobs.insurance_claims, R.INSURANCE_CLAIMS),
+    "bed_occupancy": (jobs.bed_occupancy, R.BED_OCCUPANCY),
+    "duplicate_patients": (jobs.duplicate_patients, R.DUPLICATE_PATIENTS),
+    "apply_corrections": (jobs.apply_corrections, R.APPLIED_CORRECTIONS),
 }
 
 

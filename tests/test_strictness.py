@@ -18,9 +18,11 @@ from tidyledger.sources import exports, tables
 
 def test_name_equality(spark):
     # made-up names
-    same = [("Nguyễn Ân", "nguyễn ân  "), ("Άννα", "άΝΝΑ"), ("Đỗ", "đỗ ")]
+    same = [("Nguyễn Ân", "nguyễn ân  "), ("Άννα", "άΝΝΑ"), ("Đỗ", "đỗ "), ("\ud55c\uad6d", "\u1112\u1161\u11ab\u1100\u116e\u11a8"),
+            ("\u304c", "\u304b\u3099"), ("\u09cb", "\u09c7\u09be")]
     apart = [("An Ba", "An Ba"), ("An", "Ａn"), ("An", "A​n"), ("An", "A­n"), ("A2", "A²"), ("An", "Án"),
-             ("An", " An"), ("Weiß", "Weiss"), ("Ae", "Æ")]
+             ("An", " An"), ("Weiß", "Weiss"), ("Ae", "Æ"),
+             ("An", "A\u034fn"), ("\u304b", "\u30ab"), ("\u304b", "\u304c"), ("\ud55c", "\ud558")]
     pairs = spark.createDataFrame(same + apart, "a string, b string")
     found = [r.same for r in pairs.select((name_key("a") == name_key("b")).alias("same")).collect()]
     assert found == [True] * len(same) + [False] * len(apart)

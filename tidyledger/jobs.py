@@ -19,7 +19,7 @@ from tidyledger.operators import quality, relational
 from tidyledger.operators.keys import assign_keys as _assign_keys
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.operators.relational import union_roles as _union_roles
-from tidyledger.plans import checks, histories, loaders, reports, staff_merge, withdrawal
+from tidyledger.plans import billing, checks, histories, loaders, people, reports, staff_merge, withdrawal
 from tidyledger.plans.pipeline import plain_load_into, validated_load
 from tidyledger.plans.schema import (
     EXPORT_FILE_SCHEMA,
@@ -409,7 +409,8 @@ def round_trip_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, new, after = _loaded(spark, tables_dir)
     names = loaders.spelling_map(lines, after["staff"])
     flagged = reports.altered_fields(lines, names, after["staff"], registry(spark, tables_dir, "patients"))
-    return reports.round_trip_diff(flagged, new["visits"], _unnumbered_details(spark, lines, new["visits"]))
+    return reports.round_trip_diff(flagged, new["visits"], _unnumbered_details(spark, lines, new["visits"]),
+                                   after["services"], after["receipts"])
 
 
 def merge_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -660,3 +661,49 @@ def drop_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = spark.createDataFrame([(name, path_exists(spark, file)) for name, file in files.items()],
                                  "table_name string, kept boolean")
     return counts.join(kept, "table_name")
+
+
+# ---------------------------------------------------------------- reviews across receipts and patients
+
+def price_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed lines charged at another price than most lines of the service around that time."""
+    return billing.price_deviations(staged_lines(spark, tables_dir))
+
+
+def services_billed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of services that at least one receipt in a hundred holds, with their lift."""
+    return billing.services_billed_together(staged_lines(spark, tables_dir))
+
+
+def insurance_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims to the health insurance, written with the complete ones apart from those that lack something."""
+    claims, path = billing.insurance_claims(staged_lines(spark, tables_dir)), output_path(spark, "claims")
+    claims.write.partitionBy("complete").parquet(path)
+    return spark.read.schema(claims.schema).parquet(path)
+
+
+def bed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients, patient days and the peak of every department and day."""
+    return billing.bed_occupancy(staged_lines(spark, tables_dir))
+
+
+def duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of patient ids, stored or new, that were probably given to one person."""
+    return people.duplicate_patients(registry(spark, tables_dir, "patients").unionByName(load_patients(spark, tables_dir)))
+
+
+def research_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The billing lines without identities: every patient looks like at least four others."""
+    return people.research_copy(staged_lines(spark, tables_dir))
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write patients and services with their newest exported values, and a log of every value replaced."""
+    lines, path = staged_lines(spark, tables_dir), output_path(spark, "corrected")
+    with scratch(spark):
+        for name in ("patients", "services"):
+            spec = TABLES[name]
+            rows = freeze(people.corrected(lines, registry(spark, tables_dir, name), spec))
+            rows.select(*spec.column_names).write.parquet(f"{path}/{name}")
+            people.replaced_values(rows, spec).write.mode("append").parquet(f"{path}/changes")
+    return spark.read.parquet(f"{path}/changes")

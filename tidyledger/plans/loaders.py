@@ -185,7 +185,7 @@ def plain_load(lines: DataFrame, stored: Mapping[str, DataFrame],
 
     Returns (new rows per table, table contents afterwards). No table is written: the tables
     afterwards are the stored rows plus the new rows. Each is computed only when asked for, with those
-    it builds on. Keys are numbered from frozen rows, so every later read sees the same keys.
+    it builds on, and only once: new rows are frozen, so every later read sees the same rows and keys.
     """
     @cache
     def names() -> DataFrame:
@@ -193,9 +193,9 @@ def plain_load(lines: DataFrame, stored: Mapping[str, DataFrame],
 
     new = OnDemand({
         "staff": lambda: load_staff(lines, stored["staff"], collation),
-        "services": lambda: load_services(lines, stored["services"]),
-        "patients": lambda: load_patients(lines, stored["patients"]),
-        "receipts": lambda: load_receipts(lines, names(), stored["receipts"]),
+        "services": lambda: freeze(load_services(lines, stored["services"])),
+        "patients": lambda: freeze(load_patients(lines, stored["patients"])),
+        "receipts": lambda: freeze(load_receipts(lines, names(), stored["receipts"])),
         "visits": lambda: load_visits(lines, names(), stored["visits"]),
         "diagnoses": lambda: load_diagnoses(lines, after["visits"], stored["diagnoses"]),
         "service_details": lambda: load_service_details(lines, after["visits"], stored["service_details"]),

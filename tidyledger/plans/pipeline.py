@@ -36,9 +36,6 @@ def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFA
     them parents first only when no table has a violation. Otherwise nothing is written."""
     stored = wh.tables()
     new, after = loaders.plain_load(lines, stored, collation)
-    # Staff and the key-numbered tables are already frozen by the load; freeze the rest so that
-    # counting, checking and writing all see the same rows.
-    new = {name: freeze(df) if name in ("services", "patients", "receipts") else df for name, df in new.items()}
     stats = {t.name: violation_counts(t, new[t.name], stored[t.name], after) for t in LOAD_ORDER}
     counts = {name: n for name, (n, _) in stats.items()}
     bad = {name: b for name, (_, b) in stats.items()}

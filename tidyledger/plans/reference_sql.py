@@ -8,7 +8,7 @@ disagreement points at a bug on one side.
 
 from __future__ import annotations
 
-from tidyledger.plans.schema import EXPORT_FIELDS
+from tidyledger.plans.schema import EXPORT_FIELDS, PATIENTS, SERVICES
 
 
 def _serial(x: str) -> str:
@@ -525,7 +525,12 @@ k AS (SELECT *, concat_ws(',', {', '.join(f"CASE WHEN loaded_lines > 0 AND a_{c}
 SELECT * FROM (SELECT patient_id, receipt_no, service_code, quantity, amount, collected, waiver, staged_lines, loaded_lines,
        concat_ws(',', CASE WHEN loaded_lines = 0 THEN 'lost' END,
                  CASE WHEN loaded_lines > 0 AND staged_lines > 1 THEN 'collapsed' END,
-                 CASE WHEN loaded_lines > 1 THEN 'duplicated' END, CASE WHEN altered <> '' THEN 'altered' END) AS changes, altered
+                 CASE WHEN loaded_lines > 1 THEN 'duplicated' END,
+                 CASE WHEN loaded_lines > 0 AND service_code IN
+                   (SELECT service_code FROM t_services GROUP BY 1 HAVING count(*) > 1) THEN 'several_services' END,
+                 CASE WHEN loaded_lines > 0 AND receipt_no IN
+                   (SELECT receipt_no FROM new_receipts GROUP BY 1 HAVING count(*) > 1) THEN 'several_receipts' END,
+                 CASE WHEN altered <> '' THEN 'altered' END) AS changes, altered
 FROM k) WHERE changes <> ''"""
 
 DEPARTMENT_REVENUE = f"""WITH {STAGED}
@@ -646,3 +651,76 @@ FROM merged"""
 STAGING_AND_TABLE_COUNTS = f"""WITH {LOAD_CTES}
 SELECT table_name, row_count, true AS kept FROM ({_TABLE_COUNTS_SELECT})
 UNION ALL SELECT 'staged_lines', count(*), false FROM staged UNION ALL SELECT 'new_staff', count(*), false FROM new_staff"""
+
+PRICE_DEVIATIONS = f"""WITH {STAGED},
+l AS (SELECT receipt_no, patient_id, service_code, quantity, amount, collected, coalesce(waiver, 0) AS waiver,
+             min({_paid('paid_at_text')}) AS paid_at, floor(abs(amount / quantity) + 0.5)::BIGINT AS unit_price
+      FROM staged WHERE receipt_no IS NOT NULL AND service_code IS NOT NULL AND amount IS NOT NULL AND quantity <> 0
+        AND {_paid('paid_at_text')} IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, list_sort(list(unit_price) OVER (PARTITION BY service_code ORDER BY paid_at, receipt_no, unit_price
+                                                 ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)) AS prices FROM l),
+u AS (SELECT *, prices[len(prices) // 2 + 1] AS usual_price FROM n)
+SELECT receipt_no, patient_id, service_code, paid_at, quantity, amount, unit_price, usual_price FROM u
+WHERE usual_price <> unit_price AND 2 * len(list_filter(prices, lambda p: p = usual_price)) > len(prices)"""
+
+INSURANCE_CLAIMS = f"""WITH {STAGED},
+s AS (SELECT * FROM staged WHERE receipt_no IS NOT NULL AND upper(ltrim(payer_class, ' ')) LIKE 'BHYT%'),
+b AS (SELECT DISTINCT receipt_no, patient_id, service_code, quantity, amount, collected, coalesce(waiver, 0) AS waiver
+      FROM s WHERE service_code IS NOT NULL),
+t AS (SELECT receipt_no, sum(amount) AS amount, sum(collected) AS collected FROM b GROUP BY 1),
+h AS (SELECT receipt_no, min(card_no) FILTER (trim(card_no, ' ') <> '') AS card_no, min(facility_code) AS facility_code,
+             min(icd_code) FILTER (trim(icd_code, ' ') <> '') AS icd_code, min({_paid('paid_at_text')}) AS paid_at FROM s GROUP BY 1)
+SELECT receipt_no, card_no, facility_code, icd_code, paid_at, coalesce(amount, 0) AS amount, coalesce(collected, 0) AS collected,
+       coalesce(amount, 0) - coalesce(collected, 0) AS claimed,
+       card_no IS NOT NULL AND facility_code IS NOT NULL AND icd_code IS NOT NULL AS complete
+FROM h LEFT JOIN t USING (receipt_no)"""
+
+# Every moment at which anyone comes is tried as the day's peak.
+BED_OCCUPANCY = f"""WITH {STAGED},
+s AS (SELECT DISTINCT department, patient_id, admitted_at AS a, discharged_at AS d FROM staged
+      WHERE patient_id IS NOT NULL AND department IS NOT NULL AND discharged_at > admitted_at
+        AND admitted_at <> TIMESTAMP '1899-12-30' AND discharged_at <> TIMESTAMP '1899-12-30'),
+p AS (SELECT department, patient_id, day::DATE AS day, greatest(a, day) AS a, least(d, day + INTERVAL 1 DAY) AS d
+      FROM s, unnest(generate_series(date_trunc('day', a), d - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS u(day)),
+m AS (SELECT DISTINCT department, day, a AS moment FROM p),
+n AS (SELECT m.department, m.day, m.moment, count(DISTINCT patient_id) AS there
+      FROM m JOIN p ON m.department = p.department AND m.day = p.day AND p.a <= m.moment AND m.moment < p.d GROUP BY ALL),
+q AS (SELECT department, day, max(there) AS peak, arg_min(moment, (-there, moment)) AS peak_at FROM n GROUP BY ALL),
+r AS (SELECT *, max(d) OVER (PARTITION BY department, patient_id, day ORDER BY a, d
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM p),
+t AS (SELECT department, day, count(DISTINCT patient_id) AS patients,
+             sum(greatest(0, epoch_us(d) - epoch_us(greatest(a, coalesce(reached, a))))) / 86400000000 AS patient_days
+      FROM r GROUP BY ALL)
+SELECT department, day, patients, patient_days, peak, peak_at FROM t JOIN q USING (department, day)"""
+
+_BARE_NAME = "replace(lower(replace(replace(strip_accents(full_name), 'Đ', 'D'), 'đ', 'd')), ' ', '')"
+DUPLICATE_PATIENTS = f"""WITH {LOAD_CTES},
+r AS (SELECT DISTINCT patient_id, nullif({_BARE_NAME}, '') AS name, birth_year, sex,
+             nullif(lower(regexp_replace(phone, '[^\\p{{L}}\\p{{Nd}}]', '', 'g')), '') AS phone,
+             nullif(lower(regexp_replace(card_no, '[^\\p{{L}}\\p{{Nd}}]', '', 'g')), '') AS card
+      FROM (SELECT * FROM patient_registry UNION ALL SELECT * FROM new_patients))
+SELECT a.patient_id, b.patient_id AS other_id, bool_or(coalesce(a.card = b.card, false)) AS same_card,
+       bool_or(coalesce(a.phone = b.phone, false)) AS same_phone, bool_or(coalesce(a.name = b.name, false)) AS same_name
+FROM r a JOIN r b ON a.patient_id < b.patient_id AND (a.card = b.card OR (a.name = b.name AND a.birth_year = b.birth_year
+     AND coalesce(a.sex = b.sex, true) AND coalesce(a.phone = b.phone, true) AND coalesce(a.card = b.card, true)))
+GROUP BY ALL"""
+
+
+def _corrections(table: str, stored: str, key: str, columns: dict[str, str]) -> str:
+    """Changed values of one table, column by column."""
+    def newest(c: str) -> str:
+        return (f"(SELECT {key}, {c} FROM staged WHERE {key} IS NOT NULL AND {c} IS NOT NULL QUALIFY row_number() OVER "
+                f"(PARTITION BY {key} ORDER BY {_paid('paid_at_text')} DESC NULLS LAST, exported_at DESC, {c} DESC) = 1)")
+
+    def stays(c: str, typ: str) -> str:
+        return f"substring(o.{c}, 1, 255) IS DISTINCT FROM n.{c}" if typ == "string" else f"o.{c} IS DISTINCT FROM n.{c}"
+
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, o.{key}::VARCHAR AS row_key, '{c}' AS column_name, o.{c}::VARCHAR AS old_value,"
+        f" n.{c}::VARCHAR AS new_value FROM {stored} o JOIN {newest(c)} n USING ({key}) WHERE {stays(c, typ)}"
+        for c, typ in columns.items() if c != key)
+
+
+APPLIED_CORRECTIONS = f"""WITH {STAGED}
+{_corrections('patients', 'patient_registry', 'patient_id', dict(PATIENTS.columns))}
+UNION ALL {_corrections('services', 'service_catalog', 'service_code', dict(SERVICES.columns))}"""

@@ -31,13 +31,6 @@ def _stack(df: DataFrame, label: str, value: str, items: list[tuple[str, Column]
     ])).alias("_r")).select(f"_r.{label}", f"_r.{value}")
 
 
-def _differs(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | ~left[c].eqNullSafe(right[c])
-    return cond
-
-
 # ---------------------------------------------------------------- landed lines
 
 def convert_serial_dates(landed: DataFrame) -> DataFrame:
@@ -327,7 +320,7 @@ def billing_lines_view(new: Mapping[str, DataFrame], stored: Mapping[str, DataFr
                 .join(cashiers, "_cashier_id", "left")
                 .join(doctors, "ordering_doctor_id", "left")
                 .drop("receipt_no", "_cashier_id", "ordering_doctor_id"))
-    df = details.join(enriched, "visit_id", "left").join(bounded_broadcast(service_names), "service_code", "left")
+    df = details.join(enriched, "visit_id", "left").join(bounded_broadcast(freeze(service_names)), "service_code", "left")
     return df.select("detail_id", "visit_id", "receipt_no", "service_code", "quantity", "amount", "collected",
                      "waiver", "patient_id", "department", "payer_class", "full_name", "service_name", "paid_at",
                      "cashier_name", "ordering_doctor_name")
@@ -364,13 +357,20 @@ def altered_fields(lines: DataFrame, names: DataFrame, staff: DataFrame, patient
 ALTERABLE = [*PATIENTS.column_names[1:], *STAFF_ROLES, "paid_at_text", "admitted_at", "discharged_at", "waiver"]
 
 
-def round_trip_diff(flagged: DataFrame, visits: DataFrame, details: DataFrame) -> DataFrame:
+def round_trip_diff(flagged: DataFrame, visits: DataFrame, details: DataFrame, services: DataFrame,
+                    receipts: DataFrame) -> DataFrame:
     """Every distinct staged billed line that the loaded tables, joined back, do not hold once and unchanged.
 
     ``flagged`` are lines from ``altered_fields``. ``changes`` lists what happened: 'lost' (no visit or no
-    code), 'collapsed' (several equal lines stored as one), 'duplicated' (copied to several visits) and
-    'altered'; ``altered`` names the fields. Missing waivers count as 0 when lines are compared.
+    code), 'collapsed' (several equal lines stored as one), 'duplicated' (copied to several visits),
+    'several_services' and 'several_receipts' (the code or receipt is stored in several versions, such as
+    with another price, so the line comes back once for each) and 'altered'; ``altered`` names the
+    fields. Missing waivers count as 0 when lines are compared.
     """
+    def versions(table: DataFrame, key: str, flag: str) -> DataFrame:
+        found = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+        return bounded_broadcast(freeze(found.select(key, F.lit(True).alias(flag))))
+
     key = ["patient_id", "receipt_no", "service_code", "quantity", "amount", "collected", "waiver"]
     staged = (flagged.withColumn("waiver", F.coalesce("waiver", F.lit(0.0))).groupBy(*key)
               .agg(F.count(F.lit(1)).alias("staged_lines"), *[F.max(f"_{c}").alias(f"_{c}") for c in ALTERABLE]))
@@ -378,7 +378,9 @@ def round_trip_diff(flagged: DataFrame, visits: DataFrame, details: DataFrame) -
               .groupBy(*key).agg(F.count(F.lit(1)).alias("loaded_lines"))
               .select(*[F.col(c).alias(f"_l_{c}") for c in key], "loaded_lines"))
     df = staged.join(loaded, [staged[c].eqNullSafe(loaded[f"_l_{c}"]) for c in key], "left")
-    df = df.withColumn("loaded_lines", F.coalesce("loaded_lines", F.lit(0)))
+    df = (df.withColumn("loaded_lines", F.coalesce("loaded_lines", F.lit(0)))
+          .join(versions(services, "service_code", "_services"), "service_code", "left")
+          .join(versions(receipts, "receipt_no", "_receipts"), "receipt_no", "left"))
     found = F.col("loaded_lines") > 0
 
     def listed(flags: dict[str, Column]) -> Column:
@@ -386,7 +388,8 @@ def round_trip_diff(flagged: DataFrame, visits: DataFrame, details: DataFrame) -
 
     df = df.withColumn("altered", listed({c: found & F.col(f"_{c}") for c in ALTERABLE}))
     changes = listed({"lost": ~found, "collapsed": found & (F.col("staged_lines") > 1),
-                      "duplicated": F.col("loaded_lines") > 1, "altered": F.col("altered") != ""})
+                      "duplicated": F.col("loaded_lines") > 1, "several_services": found & F.col("_services"),
+                      "several_receipts": found & F.col("_receipts"), "altered": F.col("altered") != ""})
     return df.select(*key, "staged_lines", "loaded_lines", changes.alias("changes"), "altered").filter("changes <> ''")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tidyledger.plans.schema import TABLES, TableSpec
 
 # The part of a file's path that all files of one Spark write share.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=-c\d+\.)")
+#: Ids of writes found right before, each with the declared schema. An id is random and never used again.
+_checked_writes: set[tuple[str, str]] = set()
+FOOTERS_AT_ONCE = 32
 
 
 class SchemaMismatch(ValueError):
@@ -34,19 +38,28 @@ def check_schema(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     """Raise SchemaMismatch unless every file has every declared column with its declared type.
 
     All files of one write share its id in their names and its schema, so one footer for each write is
-    read. A merged schema would hide a column that only some files lack.
+    read, many at once, and only once in a session: a write that was right stays right. Files named
+    otherwise may be replaced under the same name and are read every time. A merged schema would hide
+    a column that only some files lack.
     """
-    writes = {}
+    declared, writes = schema.simpleString(), {}
     for file in spark.read.schema(schema).parquet(*paths).inputFiles():
         written = _WRITE_ID.search(file)
         writes[written.group() if written else file] = unquote(file)
-    for file in writes.values():
+    unknown = {write: file for write, file in writes.items() if (write, declared) not in _checked_writes}
+
+    def problems(file: str) -> list[str]:
         have = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
-        problems = [f"missing column {f.name}" if f.name not in have else
-                    f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}"
-                    for f in schema.fields if have.get(f.name) != f.dataType]
-        if problems:
-            raise SchemaMismatch(f"{file}: " + "; ".join(problems))
+        return [f"missing column {f.name}" if f.name not in have else
+                f"column {f.name} is {have[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+                for f in schema.fields if have.get(f.name) != f.dataType]
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for (write, file), found in zip(unknown.items(), pool.map(problems, unknown.values()), strict=True):
+            if found:
+                raise SchemaMismatch(f"{file}: " + "; ".join(found))
+            if _WRITE_ID.search(file):
+                _checked_writes.add((write, declared))
 
 
 def append_rows(df: DataFrame, path: str, columns: Sequence[str]) -> None:
