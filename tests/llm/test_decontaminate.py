@@ -52,3 +52,10 @@ def test_empty_tables(spark):
     docs, benchmark = made_up_tables(spark)
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "so What is  17 * 24? you ask"), (2, "what is 17 * 23?"), (3, "Paris"), (4, "comparison"),
+                                  (5, "in paris."), (6, "parisian or paris"), (7, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 17 * 24?"), (2, "paris"), (3, " ")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(1, 1), (3, 2), (5, 2), (6, 2)]

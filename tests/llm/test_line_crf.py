@@ -28,7 +28,7 @@ def test_held_out_documents_are_told_apart(spark, data_root):
 
 
 def test_odd_texts_have_scores(spark):
-    model = line_crf.fit([(line_crf.line_features("a b\nc")[0], 1), (line_crf.line_features("!!!")[0], 0)])
+    model = line_crf.fit([(line_crf.with_neighbours(line_crf.line_features(t)[0]), y) for t, y in (("a b\nc", 1), ("!!!", 0))])
     rows = [(1, None), (None, ""), (2, "\n\n"), (2, "\n\n"), (3, "x" * 100_000), (4, "漢字😀")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, quality string")
     scores = [r.quality_score for r in line_crf.with_quality(docs, model).collect()]
@@ -36,3 +36,14 @@ def test_odd_texts_have_scores(spark):
     labels = spark.createDataFrame([(1, 1), (3, 1), (4, 0), (None, 1), (9, None)], "doc_id long, quality int")
     assert line_crf.train_quality(docs, labels).weights.any()
     assert not line_crf.train_quality(docs, labels.limit(0)).weights.any()
+
+
+def test_long_lines_count_as_repeats():
+    line = "word " * 400
+    assert line_crf.line_features(f"{line}\n{line}")[0][:, -1].tolist() == [0, 1]
+
+
+def test_training_takes_lines_from_whole_documents():
+    parts = line_crf.stretches(np.arange(1000)[:, None], 40)
+    assert [(int(p[0, 0]), int(p[-1, 0])) for p in parts] == [(0, 9), (330, 339), (660, 669), (990, 999)]
+    assert len(line_crf.stretches(np.arange(40)[:, None], 40)[0]) == 40

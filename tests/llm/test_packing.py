@@ -82,3 +82,13 @@ def test_documents_are_whole_and_sequences_gapless(spark, tokenizers):
         assert end <= 64
     assert len(by_sequence) == best_fit_decreasing([r.length for r in rows], 64)
     assert pack_documents(docs.limit(0), read_definition()).count() == 0
+
+
+def test_long_sequences(spark):
+    docs = spark.createDataFrame([(i, "to be or not to be " * 100 * i) for i in range(1, 40)], "doc_id long, text string")
+    rows = pack_documents(docs, read_definition(), capacity=16_384).collect()
+    used = defaultdict(int)
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used[r.sequence_id]
+        used[r.sequence_id] += r.length
+    assert max(used.values()) <= 16_384 and sum(used.values()) > 0.9 * 16_384 * (len(used) - 1)

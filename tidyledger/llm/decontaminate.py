@@ -11,7 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_ITEM_CHARS = 20
+from tidyledger.session import freeze
+
 BLOCK_CHARS = 5_000_000
 LEAKS = "array<struct<item_id:bigint,distance:int,end:bigint>>"
 
@@ -60,6 +61,12 @@ def edit_search(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either end of the part from ``start`` to ``end``."""
+    before, after = start > 0 and text[start - 1:start + 1].isalnum(), end < len(text) and text[end - 1:end + 1].isalnum()
+    return not before and not after
+
+
 class ItemIndex:
     """An automaton over the pieces of all items."""
 
@@ -85,7 +92,8 @@ class ItemIndex:
                     continue
                 tried.add((number, start))
                 if text.startswith(item.text, max(start, 0)):
-                    found[number] = (0, start + len(item.text))
+                    if item.budget or stands_alone(text, start, start + len(item.text)):
+                        found[number] = (0, start + len(item.text))
                     continue
                 low = max(0, start - item.budget)
                 distance, stop = edit_search(item.text, text[low:start + len(item.text) + item.budget])
@@ -96,12 +104,12 @@ class ItemIndex:
 
 def benchmark_blocks(benchmark: DataFrame, error_rate: float, block_chars: int) -> Iterator[list[Item]]:
     """All items in lists of about ``block_chars`` characters, each small enough to broadcast."""
-    items = benchmark.where(F.length("text") >= MIN_ITEM_CHARS).select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = [(r.item_id, normalized(r.text)) for r in rows]
-        found = [Item(i, t, int(len(t) * error_rate)) for i, t in texts if len(t) >= MIN_ITEM_CHARS]
+        found = [Item(i, t, int(len(t) * error_rate)) for i, t in texts if t]
         if found:
             yield found
 
@@ -129,14 +137,18 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ou
 
     An item of n characters is found wherever the text comes within ``error_rate`` x n edits of it;
     case and the kind and amount of white space are ignored, and ``end`` counts characters of the text
-    so normalised. Each item is listed once per text, at its closest place. Items under
-    ``MIN_ITEM_CHARS`` characters are ordinary phrases and take no part, nor do missing texts.
-    ``benchmark`` has ``item_id`` and ``text`` and is broadcast in blocks of bounded size.
+    so normalised. Each item is listed once per text, at its closest place. Items too short for a single
+    edit are found only as they are, and not inside of longer words. Missing and empty texts take no part.
+    ``benchmark`` has ``item_id`` and ``text`` and is broadcast in blocks of bounded size. Each block but
+    the last has a pass of its own, whose result is written, so that no task holds two blocks.
     """
-    leaks = F.array().cast(LEAKS)
+    searched, before = docs, None
     for block in benchmark_blocks(benchmark, error_rate, block_chars):
-        leaks = F.concat(leaks, _searcher(docs.sparkSession.sparkContext.broadcast(block))(F.col(text_col)))
-    return docs.withColumn(out_col, leaks)
+        if before is not None:
+            searched = freeze(searched.withColumn(out_col, before))
+        leaks = _searcher(docs.sparkSession.sparkContext.broadcast(block))(F.col(text_col))
+        before = leaks if before is None else F.concat(out_col, leaks)
+    return searched.withColumn(out_col, F.array().cast(LEAKS) if before is None else before)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -28,6 +28,7 @@ def _kind(code: int) -> int:
 #: Kinds of the first 12,288 characters (up to the ideographic ones); later ones count as letters.
 KINDS = np.array([_kind(i) for i in range(0x3000)] + [LOWER], np.uint8)
 N_FEATURES = 11
+STRETCHES = 4
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +47,7 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
         n = len(w) or 1
         words[i] = (len(set(w)) / n, sum(map(eq, w, w[1:])) / n, min(len(line) / n, 40) / 10,
                     line[-1:] in ".!?:\"'", line in seen)
-        if len(line) < 1000:
-            seen.add(line)
+        seen.add(line)
     return np.column_stack([np.log1p(lengths) / 10, shares, words]), lengths
 
 
@@ -89,7 +89,7 @@ class LineCrf(NamedTuple):
 
 
 def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 300, decay: float = 1e-4) -> LineCrf:
-    """Fit on documents' line features; a document's label stands for each of its lines.
+    """Fit on rows of ``with_neighbours`` for runs of lines; a document's label stands for each of its lines.
 
     Gradient ascent on the labels' conditional likelihood, all documents side by side: the expected
     counts come from a forward and a backward pass over padded lines.
@@ -101,7 +101,7 @@ def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 300, decay: float
     x = np.zeros((len(documents), length, size))
     mask = np.zeros((len(documents), length))
     for i, (features, _) in enumerate(documents):
-        x[i, :len(features)], mask[i, :len(features)] = with_neighbours(features), 1
+        x[i, :len(features)], mask[i, :len(features)] = features, 1
     y = np.array([label for _, label in documents], float)
     lines, pairs = mask.sum(), max(1.0, mask[:, 1:].sum())
     theta = np.zeros(size + 1)
@@ -132,26 +132,36 @@ def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 300, decay: float
     return LineCrf(theta[:-1], float(theta[-1]))
 
 
+def stretches(rows: np.ndarray, most: int) -> list[np.ndarray]:
+    """All rows, or if there are more than ``most``, evenly spread runs of neighbours, ``most`` rows together."""
+    if len(rows) <= most:
+        return [rows]
+    size = -(-most // STRETCHES)
+    return [rows[start:start + size] for start in np.linspace(0, len(rows) - size, STRETCHES).astype(int)]
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", documents_per_label: int = 1500, lines_per_document: int = 40) -> LineCrf:
-    """Fit on a bounded sample: per label, the documents whose ids have the smallest hashes, each with its
-    first lines. Scoring reads whole texts.
+    """Fit on a bounded sample: per label, the documents whose ids have the smallest hashes. Of a document with
+    more than ``lines_per_document`` lines, ``STRETCHES`` stretches from its beginning to its end are
+    taken, which have so many lines together. Scoring reads whole texts.
 
     Only the sample's ids are sent to the documents, so no text is shuffled. Rows without id, text or
     label are left out; a document with two labels counts for both.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<binary>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(t)[0][:lines_per_document].tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([[part.tobytes() for part in stretches(with_neighbours(line_features(t)[0]), lines_per_document)]
+                         for t in texts.to_pylist()], pa.list_(pa.binary()))
 
     named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     found = []
     for label in (0, 1):
         sample = named.where(F.col("label") == label).distinct().orderBy(F.xxhash64("id"), "id").limit(documents_per_label)
-        found += [(np.frombuffer(r.f).reshape(-1, N_FEATURES), label)
-                  for r in texts.join(F.broadcast(sample), "id").select(features("text").alias("f")).collect()]
+        found += [(np.frombuffer(part).reshape(-1, 3 * N_FEATURES + 1), label)
+                  for r in texts.join(F.broadcast(sample), "id").select(features("text").alias("f")).collect() for part in r.f]
     return fit(found)
 
 

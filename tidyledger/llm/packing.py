@@ -126,7 +126,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         ranks.append(counts.get(length, 0))
         counts[length] = ranks[-1] + n
     placed = sorted(best_fit_runs(counts, capacity))
-    rank_bits = 50
+    rank_bits = 62 - capacity.bit_length()  # length and rank share a number
     plan = pieces.sparkSession.sparkContext.broadcast((
         np.array([r[0] for r in runs], np.int64), np.array(ranks, np.int64),
         np.array([(p[0] << rank_bits) + p[1] for p in placed], np.int64),

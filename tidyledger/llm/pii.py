@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.llm.boosting import BoostedTrees, fit_boosted
+from tidyledger.llm.spans import unused_name, with_kinds_in_place
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Begins only where a run of digits does: if its first digit gives no match, no other one does.
@@ -227,18 +228,6 @@ def redacted(docs: DataFrame, text_col: str = "text", models: dict[str, BoostedT
     Where spans overlap, the whole stretch is replaced under the first one's kind. Missing texts stay
     missing.
     """
-    found = with_personal_data(docs, text_col, "_personal", models)
-
-    @F.arrow_udf("string")
-    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, marks in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            parts, done = [], 0
-            for m in marks or ():
-                if m["start"] >= done:
-                    parts += [text[done:m["start"]], f"[{m['kind'].upper()}]"]
-                done = max(done, m["end"])
-            out.append("".join([*parts, text[done:]]) if parts else text)
-        return pa.array(out, pa.string())
-
-    return found.withColumn(text_col, cover(F.col(text_col), "_personal")).drop("_personal")
+    spans = unused_name(docs, "personal")
+    found = with_personal_data(docs, text_col, spans, models)
+    return found.withColumn(text_col, with_kinds_in_place(text_col, spans)).drop(spans)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.llm.components import component_labels
+from tidyledger.llm.spans import unused_name
 from tidyledger.session import freeze
 
 LEAF = 16
@@ -153,7 +154,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows without id stay only where their group has no other; of fully repeated rows one stays.
     """
     key = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumn("_key", key)
-    groups = near_duplicates(keyed.select("_key", F.col(text_col).alias("text")), "_key", "text", radius, shingle_words)
-    kept = groups.where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
+    name = unused_name(docs, "key")
+    keyed = docs.withColumn(name, key)
+    groups = near_duplicates(keyed.select(F.col(name).alias("key"), F.col(text_col).alias("text")), "key", "text", radius,
+                             shingle_words)
+    kept = groups.where("key = component_id").select(F.col("key").alias(name)).distinct()
+    return keyed.join(kept, name).dropDuplicates([name]).select(docs.columns)
