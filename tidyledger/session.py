@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def delete_output(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller itself wrote, under a path from ``output_path``, in this run."""
+    files, located = _file_system(spark, path)
+    files.delete(located, True)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Delete the working copies made inside the block when it ends, also after an error.
@@ -72,8 +78,7 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_copies.reset(outer)
         for copy in made:
-            files, path = _file_system(spark, copy)
-            files.delete(path, True)
+            delete_output(spark, copy)
 
 
 def finished(df: DataFrame) -> DataFrame:
