@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.llm.boosting import BoostedTrees, fit_boosted
-from tidyledger.llm.spans import unused_name, with_kinds_in_place
+from tidyledger.llm.spans import rewritten, with_kinds_in_place
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Begins only where a run of digits does: if its first digit gives no match, no other one does.
@@ -197,6 +197,12 @@ def learned_spans(text: str, known: list[Span], models: dict[str, BoostedTrees])
     return found
 
 
+def all_spans(text: str, models: dict[str, BoostedTrees]) -> list[Span]:
+    """The spans of the fixed patterns and those that the models add, by start, then kind."""
+    found = pattern_spans(text)
+    return sorted(found + learned_spans(text, found, models), key=lambda s: (s[0], KINDS.index(s[2])))
+
+
 def with_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "personal",
                        models: dict[str, BoostedTrees] | None = None) -> DataFrame:
     """Add ``out_col``: personal data of each whole text as (kind, start, end), by start, then kind.
@@ -212,10 +218,7 @@ def with_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
         for texts in batches:
             out = []
             for text in texts:
-                text = text.as_py() or ""
-                found = pattern_spans(text)
-                found = sorted(found + learned_spans(text, found, shared.value),
-                               key=lambda s: (s[0], KINDS.index(s[2])))
+                found = all_spans(text.as_py() or "", shared.value)
                 out.append([{"kind": k, "start": a, "end": b} for a, b, k in found])
             yield pa.array(out, kind)
 
@@ -228,6 +231,10 @@ def redacted(docs: DataFrame, text_col: str = "text", models: dict[str, BoostedT
     Where spans overlap, the whole stretch is replaced under the first one's kind. Missing texts stay
     missing.
     """
-    spans = unused_name(docs, "personal")
-    found = with_personal_data(docs, text_col, spans, models)
-    return found.withColumn(text_col, with_kinds_in_place(text_col, spans)).drop(spans)
+    shared = docs.sparkSession.sparkContext.broadcast(models or train_finder())
+
+    def prepare() -> Callable[[str], str]:
+        chosen = shared.value
+        return lambda text: with_kinds_in_place(text, all_spans(text, chosen))
+
+    return docs.withColumn(text_col, rewritten(text_col, prepare))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.llm.spans import unused_name, with_kinds_in_place
+from tidyledger.llm.spans import rewritten, with_kinds_in_place
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -109,12 +109,12 @@ def guessed_spans(text: str, known: list[Span]) -> list[Span]:
     return found
 
 
-def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets", guesses: bool = True) -> DataFrame:
+def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:
     """Add ``out_col``: the secrets of each whole text as (kind, start, end), by start, then kind.
 
     Positions count characters, the end exclusive. Spans of the fixed patterns are always kept;
-    ``guess`` spans are added where a value reaches beyond them, and may overlap them, unless
-    ``guesses`` is false. Missing and empty texts have none.
+    ``guess`` spans are added where a value reaches beyond them, and may overlap them. Missing and
+    empty texts have none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -125,8 +125,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
             for text in texts:
                 text = text.as_py() or ""
                 found = pattern_spans(text)
-                if guesses:
-                    found = sorted(found + guessed_spans(text, found), key=lambda s: (s[0], KINDS.index(s[2])))
+                found = sorted(found + guessed_spans(text, found), key=lambda s: (s[0], KINDS.index(s[2])))
                 out.append([{"kind": k, "start": a, "end": b} for a, b, k in found])
             yield pa.array(out, kind)
 
@@ -138,6 +137,4 @@ def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Values that are merely hard to guess stay, as some of them are ordinary words.
     """
-    spans = unused_name(docs, "secrets")
-    found = with_secrets(docs, text_col, spans, guesses=False)
-    return found.withColumn(text_col, with_kinds_in_place(text_col, spans)).drop(spans)
+    return docs.withColumn(text_col, rewritten(text_col, lambda: lambda text: with_kinds_in_place(text, pattern_spans(text))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +17,26 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def with_kinds_in_place(text_col: str, spans_col: str) -> Column:
-    """The text with each of its spans (kind, start, end; by start) replaced by its kind, such as ``[EMAIL]``.
+def with_kinds_in_place(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
+    """``text`` with each span (start, end, kind; by start) replaced by its kind in brackets, such as ``[EMAIL]``.
 
-    Where spans overlap, the whole stretch is replaced under the first one's kind. Missing texts stay missing.
+    Where spans overlap, the whole stretch is replaced under the first one's kind.
     """
+    parts, done = [], 0
+    for start, end, kind in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def rewritten(text_col: str, prepare: Callable[[], Callable[[str], str]]) -> Column:
+    """The text as changed by the function that ``prepare`` makes once for each task; missing texts stay missing."""
 
     @F.arrow_udf("string")
-    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, marks in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            parts, done = [], 0
-            for m in marks or ():
-                if m["start"] >= done:
-                    parts += [text[done:m["start"]], f"[{m['kind'].upper()}]"]
-                done = max(done, m["end"])
-            out.append("".join([*parts, text[done:]]) if parts else text)
-        return pa.array(out, pa.string())
-
-    return cover(F.col(text_col), F.col(spans_col))
+    def rewrite(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        change = prepare()
+        for texts in batches:
+            yield pa.array([None if (t := text.as_py()) is None else change(t) for text in texts], pa.string())
+
+    return rewrite(F.col(text_col))
