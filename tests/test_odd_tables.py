@@ -11,7 +11,8 @@ from tests.test_reference_sql import CASES
 
 ODD_CASES = ["load_staff", "load_receipts", "load_visits", "load_service_details", "normalize_export",
              "quarantine_bad_lines", "check_foreign_key", "patient_conflicts", "service_conflicts",
-             "duplicate_landings", "reconcile_receipts"]
+             "duplicate_landings", "reconcile_receipts", "price_deviations", "insurance_claims", "bed_occupancy",
+             "duplicate_patients", "apply_corrections"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
