@@ -6,8 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidyledger import jobs
+from tidyledger.plans import loaders, withdrawal
+from tidyledger.plans.schema import STAFF_ROLES
 
 
 def _plan(df) -> str:
@@ -45,3 +48,22 @@ def test_only_windows_are_over_partition_counts(spark, sf001, name):
     assert windows, name
     for block in windows:
         assert "Input [2]: [_part" in block, block
+
+
+def test_staff_names_get_a_key_once_per_spelling(spark, monkeypatch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def lower(name):
+        worked_out.add(1)
+        return name.lower()
+
+    monkeypatch.setattr(loaders, "name_key", lambda name, _: lower(name))
+    lines = spark.createDataFrame([("Ann", "ann", "Bea", "Cleo")] * 500, list(STAFF_ROLES))
+    staff = spark.createDataFrame([(7, "BEA")], "staff_id bigint, staff_name string")
+    assert [tuple(r) for r in loaders.load_staff(lines, staff).orderBy("staff_id").collect()] == [(8, "Ann"), (9, "Cleo")]
+    assert worked_out.value < 50
+
+
+def test_payment_times_are_parsed_once(spark, sf001):
+    assert "RLIKE" not in _plan(jobs.staff_namesakes(spark, sf001))

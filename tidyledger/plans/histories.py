@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidyledger.functions.dates import SERIAL_EPOCH, parse_payment_time
 from tidyledger.operators.relational import require_values
 from tidyledger.plans.schema import SERVICES, STAFF_ROLES
+from tidyledger.session import freeze
 
 VERSION = SERVICES.column_names[1:]
 
@@ -77,10 +78,12 @@ def staff_namesakes(lines: DataFrame, names: DataFrame, staff: DataFrame) -> Dat
     ``names`` maps spellings to staff keys. Lines are counted per month, department and spelling
     before anything is joined.
     """
-    cells = (lines.select(F.date_trunc("month", parse_payment_time("paid_at_text")).alias("month"), "department",
-                          F.explode(F.array_distinct(F.array(*STAFF_ROLES))).alias("spelling"))
-             .dropna().groupBy("month", "department", "spelling").agg(F.count(F.lit(1)).alias("lines")))
-    keyed = cells.join(names, "spelling")
+    dated = lines.select(F.date_trunc("month", parse_payment_time("paid_at_text")).alias("month"), "department",
+                         F.array_distinct(F.array(*STAFF_ROLES)).alias("_spellings"))
+    # Counts are written before rows without a month are dropped, so that a line's payment text is parsed only once.
+    cells = freeze(dated.select("month", "department", F.explode("_spellings").alias("spelling"))
+                   .groupBy("month", "department", "spelling").agg(F.count(F.lit(1)).alias("lines")))
+    keyed = cells.dropna().join(names, "spelling")
     cell = ["month", "department", "staff_id"]
     shared = keyed.groupBy(*cell).agg(F.count_distinct("spelling").alias("_n")).filter("_n >= 2").select(*cell)
     return (keyed.join(shared, cell).groupBy("staff_id", "spelling")
