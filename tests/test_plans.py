@@ -67,3 +67,16 @@ def test_staff_names_get_a_key_once_per_spelling(spark, monkeypatch):
 
 def test_payment_times_are_parsed_once(spark, sf001):
     assert "RLIKE" not in _plan(jobs.staff_namesakes(spark, sf001))
+
+
+def test_withdrawn_staff_names_get_a_key_once_per_spelling(spark, sf001, monkeypatch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def lower(name):
+        worked_out.add(1)
+        return name.lower()
+
+    monkeypatch.setattr(withdrawal, "name_key", lambda name, _: lower(name))
+    jobs.withdraw_exports(spark, sf001)
+    assert 0 < worked_out.value < jobs.landed_lines(spark, sf001).count()

@@ -31,9 +31,12 @@ def rows_of_one_file(lines: DataFrame, names: DataFrame, stored: Mapping[str, Da
         stored["patients"], "patient_id", "left_anti")
     spelt = lines.select("_file", F.explode(F.array(*STAFF_ROLES)).alias("staff_name")).dropna(subset=["staff_name"])
     spelt = spelt.groupBy("staff_name").agg(F.min("_file").alias("_low"), F.max("_file").alias("_high"))
-    staff = (spelt.withColumn("_key", name_key("staff_name", DEFAULT_COLLATION))
-             .join(stored["staff"].select(name_key("staff_name", DEFAULT_COLLATION).alias("_key")), "_key", "left_anti")
-             .groupBy("_key").agg(F.min("staff_name").alias("staff_name"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    # Stored names are in the groups too, as an anti-join would work out the key of every name on every line.
+    staff = (spelt.withColumn("_new", F.lit(True))
+             .unionByName(stored["staff"].select("staff_name", F.lit(False).alias("_new")), allowMissingColumns=True)
+             .groupBy(name_key("staff_name", DEFAULT_COLLATION).alias("_key"))
+             .agg(F.min("staff_name").alias("staff_name"), F.min("_low").alias("_low"), F.max("_high").alias("_high"),
+                  F.min("_new").alias("_new")).filter("_new")
              .select("staff_name", F.when(F.col("_low") == F.col("_high"), F.col("_low")).alias("owner")))
     old = stored["services"].select(F.struct(*SERVICES.column_names).alias("_row")).distinct()
     services = (_with_owner(lines.filter("service_code is not null"), SERVICES.column_names)
