@@ -80,3 +80,8 @@ def test_withdrawn_staff_names_get_a_key_once_per_spelling(spark, sf001, monkeyp
     monkeypatch.setattr(withdrawal, "name_key", lambda name, _: lower(name))
     jobs.withdraw_exports(spark, sf001)
     assert 0 < worked_out.value < jobs.landed_lines(spark, sf001).count()
+
+
+def test_quarantine_writes_the_lines_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "write_staging", None)
+    assert jobs.quarantine_bad_lines(spark, sf001).count() == 7

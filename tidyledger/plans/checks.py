@@ -77,7 +77,8 @@ def flag_lines(lines: DataFrame, patients: DataFrame, services: DataFrame) -> Da
         & ~F.coalesce(F.array_contains("_catalog", version), F.lit(False)),
         "receipt_conflict": F.col("_receipt_conflict"),
     }
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull())
+    # ``filter`` with a lambda would have every rule interpreted instead of compiled, which parses payment times slowly.
+    reasons = F.array_except(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), F.array(F.lit(None).cast("string")))
     return df.select(*lines.columns, reasons.alias("reasons"))
 
 
