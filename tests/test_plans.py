@@ -85,3 +85,8 @@ def test_withdrawn_staff_names_get_a_key_once_per_spelling(spark, sf001, monkeyp
 def test_quarantine_writes_the_lines_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs, "write_staging", None)
     assert jobs.quarantine_bad_lines(spark, sf001).count() == 7
+
+
+def test_repeated_rows_are_found_without_moving_them(spark, sf001):
+    moved = [b for b in _plan(jobs.duplicate_landings(spark, sf001)).split("\n\n") if ") Exchange" in b]
+    assert moved and all("full_name" not in b for b in moved)
