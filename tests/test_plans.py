@@ -90,3 +90,7 @@ def test_quarantine_writes_the_lines_once(spark, sf001, monkeypatch):
 def test_repeated_rows_are_found_without_moving_them(spark, sf001):
     moved = [b for b in _plan(jobs.duplicate_landings(spark, sf001)).split("\n\n") if ") Exchange" in b]
     assert moved and all("full_name" not in b for b in moved)
+
+
+def test_exports_are_parsed_once(spark, sf001):
+    assert "from_json" not in _plan(jobs.rejected_exports(spark, sf001))
