@@ -94,3 +94,8 @@ def test_repeated_rows_are_found_without_moving_them(spark, sf001):
 
 def test_exports_are_parsed_once(spark, sf001):
     assert "from_json" not in _plan(jobs.rejected_exports(spark, sf001))
+
+
+def test_empty_tables_cost_no_scan(spark, sf001):
+    assert "ExistingRDD" not in _plan(jobs.load_visits(spark, sf001))
+    assert jobs.empty_table(spark, "visits").count() == 0
