@@ -93,3 +93,10 @@ def test_exports_are_parsed_once(spark, sf001):
 def test_empty_tables_cost_no_scan(spark):
     assert "ExistingRDD" not in _plan(jobs.empty_table(spark, "visits"))
     assert jobs.empty_table(spark, "visits").count() == 0
+
+
+def test_validated_load_scans_no_empty_table(spark, sf001, monkeypatch):
+    seen, plain_load = {}, loaders.plain_load
+    monkeypatch.setattr(loaders, "plain_load", lambda lines, stored, *args: seen.update(stored) or plain_load(lines, stored, *args))
+    jobs.normalize_export(spark, sf001)
+    assert "Scan parquet" not in _plan(seen["visits"]) and "Scan parquet" in _plan(seen["patients"])

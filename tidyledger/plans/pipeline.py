@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tidyledger.functions.text import DEFAULT_COLLATION
-from tidyledger.operators.relational import bounded_broadcast
+from tidyledger.operators.relational import bounded_broadcast, known_if_empty
 from tidyledger.plans import loaders
 from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER
 from tidyledger.plans.validation import violation_counts
@@ -34,7 +34,7 @@ class LoadReport:
 def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFAULT_COLLATION) -> LoadReport:
     """Compute all seven new-row sets against the stored tables, validate them all, and append
     them parents first only when no table has a violation. Otherwise nothing is written."""
-    stored = wh.tables()
+    stored = {name: known_if_empty(df) for name, df in wh.tables().items()}
     new, after = loaders.plain_load(lines, stored, collation)
     stats = {t.name: violation_counts(t, new[t.name], stored[t.name], after) for t in LOAD_ORDER}
     counts = {name: n for name, (n, _) in stats.items()}
