@@ -95,6 +95,13 @@ def test_empty_tables_cost_no_scan(spark):
     assert jobs.empty_table(spark, "visits").count() == 0
 
 
+def test_a_load_pools_the_spellings_once(spark, sf001, monkeypatch):
+    pooled, union_roles = [], loaders.union_roles
+    monkeypatch.setattr(loaders, "union_roles", lambda *args: pooled.append(args) or union_roles(*args))
+    new, _ = loaders.plain_load(jobs.staged_lines(spark, sf001), jobs.initial_state(spark, sf001))
+    assert new["receipts"].count() and len(pooled) == 1
+
+
 def test_validated_load_scans_no_empty_table(spark, sf001, monkeypatch):
     seen, plain_load = {}, loaders.plain_load
     monkeypatch.setattr(loaders, "plain_load", lambda lines, stored, *args: seen.update(stored) or plain_load(lines, stored, *args))
