@@ -107,3 +107,11 @@ def test_validated_load_scans_no_empty_table(spark, sf001, monkeypatch):
     monkeypatch.setattr(loaders, "plain_load", lambda lines, stored, *args: seen.update(stored) or plain_load(lines, stored, *args))
     jobs.normalize_export(spark, sf001)
     assert "Scan parquet" not in _plan(seen["visits"]) and "Scan parquet" in _plan(seen["patients"])
+
+
+def test_load_with_writes_scans_no_empty_table(spark, sf001, monkeypatch):
+    seen, load_visits = [], loaders.load_visits
+    monkeypatch.setattr(loaders, "load_visits", lambda lines, names, visits: seen.append(_plan(visits)) or load_visits(lines, names, visits))
+    jobs.rerun_after_stop(spark, sf001, stopped_after=5)
+    first, again = seen
+    assert "Scan parquet" not in first and "Scan parquet" in again

@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidyledger.functions.text import DEFAULT_COLLATION
-from tidyledger.operators.relational import bounded_broadcast, known_if_empty
+from tidyledger.operators.relational import bounded_broadcast, known_if_empty, union_roles
 from tidyledger.plans import loaders
-from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER
+from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER, STAFF_ROLES
 from tidyledger.plans.validation import violation_counts
 from tidyledger.session import freeze
 from tidyledger.sources.tables import Warehouse
@@ -47,9 +48,9 @@ def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFA
 
 
 def _new_rows(table: str, lines: DataFrame, tables: dict[str, DataFrame], collation: str | None,
-              names: DataFrame | None) -> DataFrame:
+              spellings: DataFrame, names: DataFrame | None) -> DataFrame:
     if table == "staff":
-        return loaders.load_staff(lines, tables["staff"], collation)
+        return loaders.new_staff(spellings, tables["staff"], collation)
     if table == "services":
         return loaders.load_services(lines, tables["services"])
     if table == "patients":
@@ -75,14 +76,16 @@ def plain_load_into(wh: Warehouse, lines: DataFrame, collation: str | None = DEF
     table's row count after the append minus before (Parquet counts come from file metadata).
     """
     added: dict[str, int] = {}
-    names = None
+    spellings, names = freeze(union_roles(lines, STAFF_ROLES, "spelling")), None
     for i, spec in enumerate(LOAD_ORDER):
         if stop_after is not None and i >= stop_after:
             break
         tables = wh.tables()
         if spec.name == "receipts":
-            names = bounded_broadcast(freeze(loaders.spelling_map(lines, tables["staff"], collation)))
+            names = bounded_broadcast(freeze(loaders.spelling_keys(spellings, tables["staff"], collation)))
         before = tables[spec.name].count()
-        wh.append(spec.name, _new_rows(spec.name, lines, tables, collation, names))
+        if not before:
+            tables[spec.name] = tables[spec.name].filter(F.lit(False))
+        wh.append(spec.name, _new_rows(spec.name, lines, tables, collation, spellings, names))
         added[spec.name] = wh.read(spec.name).count() - before
     return added
