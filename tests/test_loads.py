@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tidyledger.operators.keys import assign_keys
 from tidyledger.plans import loaders, reports
 from tidyledger.plans.pipeline import plain_load_into, validated_load
 from tidyledger.plans.schema import EXPORT_COLUMNS, REPORT_ORDER, STAGED_COLUMNS, TABLES, struct
+from tidyledger.session import at_once, freeze, path_exists, scratch
 from tidyledger.sources.tables import Warehouse
 
 PAID = "2023-05-01 08:00:00"
@@ -179,3 +181,26 @@ def test_round_trip_names_what_happened_to_each_line(spark, golden):
         (100, "A"): (2, 2, "collapsed,duplicated,altered", "address,cashier,waiver"),
         (100, "B"): (1, 2, "duplicated,altered", "address"),
         (101, "A"): (1, 0, "lost", ""), (102, None): (1, 0, "lost", ""), (103, "C"): (1, 0, "lost", "")}
+
+
+def test_independent_tables_are_computed_at_once(spark):
+    both, made = Barrier(2, timeout=30), []  # either table waits there until the other is being computed too
+
+    def parent(name):
+        both.wait()
+        made.append(name)
+        return name
+
+    tables = loaders.OnDemand({"receipts": lambda: parent("receipts"), "visits": lambda: parent("visits"),
+                               "diagnoses": lambda: tables["visits"] + " with diagnoses"})
+    tables.compute()
+    assert dict(tables) == {"receipts": "receipts", "visits": "visits", "diagnoses": "visits with diagnoses"}
+    assert sorted(made) == ["receipts", "visits"]
+
+
+def test_steps_run_at_once_leave_no_working_copy(spark):
+    with scratch(spark):
+        frozen = at_once(lambda n=n: freeze(spark.range(n)) for n in (3, 5))
+        assert [df.count() for df in frozen] == [3, 5]
+        files = [df.inputFiles()[0] for df in frozen]
+    assert not any(path_exists(spark, file) for file in files)
