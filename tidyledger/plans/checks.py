@@ -13,7 +13,7 @@ from tidyledger.operators import quality
 from tidyledger.operators.relational import bounded_broadcast
 from tidyledger.plans.reports import RECEIPT_HEADER, patient_rows, service_variants
 from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER, SERVICES, TABLES
-from tidyledger.session import freeze
+from tidyledger.session import at_once, freeze
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -64,9 +64,8 @@ def flag_lines(lines: DataFrame, patients: DataFrame, services: DataFrame) -> Da
                     .groupBy("receipt_no").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2")
                     .select("receipt_no", F.lit(True).alias("_receipt_conflict")))
 
-    df = (lines.join(bounded_broadcast(freeze(bad_patients)), "patient_id", "left")
-          .join(bounded_broadcast(freeze(bad_services)), "service_code", "left")
-          .join(bounded_broadcast(freeze(bad_receipts)), "receipt_no", "left"))
+    bad = at_once(lambda keys=keys: bounded_broadcast(freeze(keys)) for keys in (bad_patients, bad_services, bad_receipts))
+    df = lines.join(bad[0], "patient_id", "left").join(bad[1], "service_code", "left").join(bad[2], "receipt_no", "left")
     has_receipt = F.col("receipt_no").isNotNull()
     rules = {
         "paid_at": has_receipt & parse_payment_time("paid_at_text").isNull(),

@@ -18,7 +18,7 @@ from tidyledger.operators.relational import bounded_broadcast, known_if_empty, u
 from tidyledger.plans import loaders
 from tidyledger.plans.schema import LOAD_ORDER, REPORT_ORDER, STAFF_ROLES
 from tidyledger.plans.validation import violation_counts
-from tidyledger.session import freeze
+from tidyledger.session import at_once, freeze
 from tidyledger.sources.tables import Warehouse
 
 
@@ -37,7 +37,8 @@ def validated_load(wh: Warehouse, lines: DataFrame, collation: str | None = DEFA
     them parents first only when no table has a violation. Otherwise nothing is written."""
     stored = {name: known_if_empty(df) for name, df in wh.tables().items()}
     new, after = loaders.plain_load(lines, stored, collation)
-    stats = {t.name: violation_counts(t, new[t.name], stored[t.name], after) for t in LOAD_ORDER}
+    found = at_once(lambda t=t: violation_counts(t, new[t.name], stored[t.name], after) for t in LOAD_ORDER)
+    stats = dict(zip((t.name for t in LOAD_ORDER), found, strict=True))
     counts = {name: n for name, (n, _) in stats.items()}
     bad = {name: b for name, (_, b) in stats.items()}
     written = all(v == 0 for v in bad.values())
