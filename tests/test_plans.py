@@ -115,3 +115,12 @@ def test_load_with_writes_scans_no_empty_table(spark, sf001, monkeypatch):
     jobs.rerun_after_stop(spark, sf001, stopped_after=5)
     first, again = seen
     assert "Scan parquet" not in first and "Scan parquet" in again
+
+
+@pytest.mark.parametrize("name", ["orphan_visits"])
+def test_reports_write_only_the_line_columns_they_need(spark, sf001, monkeypatch, name):
+    written, write_staging = [], jobs.write_staging
+    monkeypatch.setattr(jobs, "write_staging", lambda lines, path: written.append(lines) or write_staging(lines, path))
+    assert getattr(jobs, name)(spark, sf001).columns
+    assert len(written) == 1 and "receptionist" in written[0].columns
+    assert not {"full_name", "service_name", "diagnosis"} & set(written[0].columns)
