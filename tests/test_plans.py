@@ -117,7 +117,7 @@ def test_load_with_writes_scans_no_empty_table(spark, sf001, monkeypatch):
     assert "Scan parquet" not in first and "Scan parquet" in again
 
 
-@pytest.mark.parametrize("name", ["orphan_visits"])
+@pytest.mark.parametrize("name", ["orphan_visits", "inflated_receipts", "reconcile_receipts"])
 def test_reports_write_only_the_line_columns_they_need(spark, sf001, monkeypatch, name):
     written, write_staging = [], jobs.write_staging
     monkeypatch.setattr(jobs, "write_staging", lambda lines, path: written.append(lines) or write_staging(lines, path))
